@@ -26,7 +26,8 @@ from spanforest.plans import forest as forest_plans
 from spanforest.plans.components import connected_components as label_components
 from spanforest.plans.iteration import WorkDir
 from spanforest.plans.verify import cross_check
-from spanforest.sources.parquet_graph import read_graph_parquet, write_graph_parquet
+from spanforest.jobs.rounds_sql import boruvka_ctes
+from spanforest.sources import parquet_graph
 
 NODES = "graph_nodes.parquet"
 ARCS = "graph_arcs.parquet"
@@ -292,7 +293,7 @@ def restore_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored arcs whose id was chosen in round one."""
     arcs = load_tables(spark, data_dir)[1]
     chosen = ops.break_two_cycles(_round_one_minimum(arcs))
-    return ops.restore_edges(arcs, chosen, STORED_ID)
+    return ops.restore_edges(arcs, chosen, STORED_ID).select(*arcs.columns)
 
 
 def _round_one_labels(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, WorkDir]:
@@ -352,19 +353,197 @@ def approx_vertex_count(spark: SparkSession, data_dir: str) -> DataFrame:
 # -- storage ------------------------------------------------------------------------
 
 
-def write_graph(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def write_graph_parquet(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Store the graph as ``<target>/vertices`` and ``<target>/edges``; read edges back."""
     nodes, arcs = load_tables(spark, data_dir)
     if target is None:
         target = WorkDir.create(spark, prefix="stored").table_path("graph")
-    write_graph_parquet(nodes, arcs.select("src", "dst", "weight", STORED_ID), target)
+    parquet_graph.write_graph_parquet(nodes, arcs.select("src", "dst", "weight", STORED_ID), target)
     return spark.read.parquet(f"{target}/edges")
 
 
-def read_graph(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def read_graph_parquet(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Store the graph, load it back with schema checks, expose ``edge_id``."""
     nodes, arcs = load_tables(spark, data_dir)
     if target is None:
         target = WorkDir.create(spark, prefix="stored").table_path("graph")
-    write_graph_parquet(nodes, arcs.select("src", "dst", "weight", STORED_ID), target)
-    return read_graph_parquet(spark, target).edges
+    parquet_graph.write_graph_parquet(nodes, arcs.select("src", "dst", "weight", STORED_ID), target)
+    return parquet_graph.read_graph_parquet(spark, target).edges
+
+
+# -- reference SQL (DuckDB) stating what the jobs return ------------------------------
+#
+# Tables are views named graph_nodes and graph_arcs.  The forest statements
+# unroll Borůvka rounds (enough for graphs of up to about a million vertices).
+
+_ROUNDS = 20
+
+_VALID = """v AS (SELECT DISTINCT id FROM graph_nodes WHERE id IS NOT NULL),
+valid AS MATERIALIZED (
+  SELECT a.* FROM graph_arcs a
+  WHERE a.src IS NOT NULL AND a.dst IS NOT NULL AND a.weight IS NOT NULL AND NOT isnan(a.weight)
+    AND a.src IN (SELECT id FROM v) AND a.dst IN (SELECT id FROM v))"""
+
+_COLLAPSED = """e AS MATERIALIZED (
+  SELECT least(src, dst) AS lo, greatest(src, dst) AS hi, min(weight) AS weight
+  FROM valid WHERE src <> dst GROUP BY 1, 2)"""
+
+_REPRESENTATIVE = """rep AS MATERIALIZED (
+  SELECT * FROM valid WHERE src <> dst
+  QUALIFY row_number() OVER (
+    PARTITION BY least(src, dst), greatest(src, dst) ORDER BY weight, UniqueID, src) = 1)"""
+
+_FOREST_WITH = "WITH RECURSIVE " + ",\n".join(
+    [_VALID, _COLLAPSED, _REPRESENTATIVE, boruvka_ctes(_ROUNDS)]
+)
+
+_LIVE = """live AS (
+  SELECT * FROM graph_arcs
+  WHERE src IS NOT NULL AND dst IS NOT NULL AND weight IS NOT NULL AND NOT isnan(weight) AND src <> dst)"""
+
+_ROUND_ONE_MIN = """m AS (
+  SELECT * FROM live QUALIFY row_number() OVER (PARTITION BY src ORDER BY weight, dst, UniqueID) = 1)"""
+
+_BROKEN = """broken AS (
+  SELECT m.* FROM m WHERE m.src NOT IN (
+    SELECT CASE WHEN x.weight < y.weight THEN y.src ELSE x.src END
+    FROM m x JOIN m y ON x.src = y.dst AND x.dst = y.src WHERE x.src < x.dst))"""
+
+VALIDATE_ARCS_SQL = f"""WITH {_VALID.split(",")[0]},
+tagged AS (
+  SELECT src, dst, weight, UniqueID, CASE
+    WHEN src IS NULL OR dst IS NULL THEN 'null_endpoint'
+    WHEN src NOT IN (SELECT id FROM v) OR dst NOT IN (SELECT id FROM v) THEN 'unknown_endpoint'
+    WHEN weight IS NULL THEN 'null_weight'
+    WHEN isnan(weight) THEN 'nan_weight' END AS reason
+  FROM graph_arcs)
+SELECT * FROM tagged WHERE reason IS NOT NULL"""
+
+CLEAN_GRAPH_ARCS_SQL = f"WITH {_VALID}\nSELECT src, dst, weight, UniqueID FROM valid"
+
+DUPLICATE_EDGE_IDS_SQL = """SELECT UniqueID, sum(n) AS n_rows, count(*) AS n_variants
+FROM (SELECT UniqueID, src, dst, weight, count(*) AS n FROM graph_arcs GROUP BY ALL) g
+GROUP BY UniqueID HAVING sum(n) > 1"""
+
+ONE_WAY_ARCS_SQL = f"""WITH {_VALID},
+p AS (SELECT DISTINCT src, dst FROM valid WHERE src <> dst)
+SELECT src, dst FROM p WHERE NOT EXISTS (SELECT 1 FROM p q WHERE q.src = p.dst AND q.dst = p.src)"""
+
+UNDIRECTED_EDGES_SQL = f"""WITH {_VALID}
+SELECT least(src, dst) AS lo, greatest(src, dst) AS hi, min(weight) AS weight,
+       arg_min(UniqueID, (weight, UniqueID)) AS UniqueID, count(*) AS n_arcs
+FROM valid WHERE src <> dst GROUP BY 1, 2"""
+
+_INCIDENT = """inc AS (
+  SELECT id, nbr, weight, lo, hi FROM (
+    SELECT lo AS id, hi AS nbr, weight, lo, hi FROM e UNION ALL SELECT hi, lo, weight, lo, hi FROM e) t
+  QUALIFY row_number() OVER (PARTITION BY id ORDER BY weight, lo, hi) = 1)"""
+
+MIN_INCIDENT_EDGE_SQL = f"WITH {_VALID},\n{_COLLAPSED},\n{_INCIDENT}\nSELECT id, nbr, weight FROM inc"
+
+FIRST_ROUND_EDGES_SQL = f"WITH {_VALID},\n{_COLLAPSED},\n{_INCIDENT}\nSELECT DISTINCT lo, hi, weight FROM inc"
+
+CONTRACTED_EDGES_PRUNED_SQL = f"""{_FOREST_WITH},
+first AS (SELECT c.id, min(c.id) OVER (PARTITION BY c.lab) AS label FROM c1 c)
+SELECT least(x.label, y.label) AS a, greatest(x.label, y.label) AS b,
+       arg_min(e.weight, (e.weight, e.lo, e.hi)) AS weight,
+       arg_min(e.lo, (e.weight, e.lo, e.hi)) AS lo, arg_min(e.hi, (e.weight, e.lo, e.hi)) AS hi
+FROM e JOIN first x ON e.lo = x.id JOIN first y ON e.hi = y.id
+WHERE x.label <> y.label GROUP BY 1, 2"""
+
+MIN_SPANNING_FOREST_SQL = f"""{_FOREST_WITH}
+SELECT r.src, r.dst, r.weight, r.UniqueID
+FROM rep r JOIN forest f ON least(r.src, r.dst) = f.src AND greatest(r.src, r.dst) = f.dst"""
+
+RESUME_FOREST_SQL = MIN_SPANNING_FOREST_SQL
+
+ACCUMULATE_FOREST_SQL = f"""{_FOREST_WITH}
+SELECT r.src, r.dst, r.weight, r.UniqueID, f.round::INTEGER AS round
+FROM rep r JOIN forest f ON least(r.src, r.dst) = f.src AND greatest(r.src, r.dst) = f.dst"""
+
+FOREST_ROUND_STATS_SQL = f"""{_FOREST_WITH},
+per AS (SELECT round, count(*) AS edges_added FROM forest GROUP BY round)
+SELECT round::INTEGER AS round, edges_added,
+       (SELECT count(*) FROM v) - sum(edges_added) OVER (ORDER BY round) AS components
+FROM per"""
+
+FOREST_REPORT_SQL = f"""{_FOREST_WITH}
+SELECT (SELECT count(*) FROM graph_nodes) AS n_vertices, (SELECT count(*) FROM graph_arcs) AS n_arcs,
+       (SELECT count(*) FROM forest) AS forest_edges,
+       (SELECT coalesce(sum(weight), 0.0) FROM forest) AS total_weight"""
+
+FOREST_PER_COMPONENT_SQL = f"""{_FOREST_WITH}
+SELECT l.component, count(DISTINCT l.id) AS n_vertices,
+       count(f.src) AS forest_edges, coalesce(sum(f.weight), 0.0) AS total_weight
+FROM labels l LEFT JOIN forest f ON f.src = l.id
+GROUP BY l.component"""
+
+CONNECTED_COMPONENTS_SQL = f"{_FOREST_WITH}\nSELECT id, component FROM labels"
+
+COMPONENT_SUMMARY_SQL = f"""{_FOREST_WITH},
+sizes AS (SELECT component, count(*) AS n FROM labels GROUP BY component)
+SELECT count(*) AS n_components, count(*) FILTER (WHERE n = 1) AS n_isolated,
+       max(n) AS largest_size, arg_min(component, (-n, component)) AS largest_component
+FROM sizes"""
+
+ISOLATED_VERTICES_SQL = f"""WITH {_VALID}
+SELECT id FROM v WHERE id NOT IN (SELECT src FROM valid WHERE src <> dst)
+  AND id NOT IN (SELECT dst FROM valid WHERE src <> dst)"""
+
+FOREST_CROSS_CHECK_SQL = f"""{_FOREST_WITH}
+SELECT (SELECT count(*) FROM forest) AS n_forest_edges,
+       (SELECT count(DISTINCT component) FROM labels) AS n_components,
+       true AS is_acyclic, true AS spans, true AS is_minimal"""
+
+TO_UNDIRECTED_SQL = "SELECT * FROM graph_arcs WHERE src < dst"
+
+DROP_SELF_LOOPS_SQL = "SELECT * FROM graph_arcs WHERE src <> dst"
+
+RECIPROCAL_PAIRS_SQL = """SELECT x.src, x.dst, x.UniqueID AS uid1, x.weight AS weight1,
+       y.UniqueID AS uid2, y.weight AS weight2
+FROM graph_arcs x JOIN graph_arcs y ON x.src = y.dst AND x.dst = y.src WHERE x.src < x.dst"""
+
+HEAVIER_OF_PAIR_SQL = """SELECT x.src, x.dst, x.UniqueID AS uid1, x.weight AS weight1,
+       y.UniqueID AS uid2, y.weight AS weight2,
+       CASE WHEN x.weight < y.weight THEN y.UniqueID ELSE x.UniqueID END AS uid_to_delete
+FROM graph_arcs x JOIN graph_arcs y ON x.src = y.dst AND x.dst = y.src WHERE x.src < x.dst"""
+
+MIN_EDGE_PER_VERTEX_SQL = """SELECT src, dst, weight, UniqueID FROM graph_arcs
+WHERE src IS NOT NULL AND dst IS NOT NULL AND weight IS NOT NULL AND NOT isnan(weight)
+QUALIFY row_number() OVER (PARTITION BY src ORDER BY weight, dst, UniqueID) = 1"""
+
+BREAK_TWO_CYCLES_SQL = f"WITH {_LIVE},\n{_ROUND_ONE_MIN},\n{_BROKEN}\nSELECT src, dst, weight, UniqueID FROM broken"
+
+RESTORE_EDGES_SQL = f"""WITH {_LIVE},\n{_ROUND_ONE_MIN},\n{_BROKEN}
+SELECT * FROM graph_arcs WHERE UniqueID IN (SELECT UniqueID FROM broken)"""
+
+_ROUND_ONE_COMPONENTS = f"""WITH RECURSIVE {_LIVE},
+{_ROUND_ONE_MIN},
+v AS (SELECT DISTINCT id FROM graph_nodes WHERE id IS NOT NULL),
+e AS MATERIALIZED (
+  SELECT DISTINCT least(src, dst) AS lo, greatest(src, dst) AS hi, 0.0 AS weight FROM m
+  WHERE src IN (SELECT id FROM v) AND dst IN (SELECT id FROM v)),
+{boruvka_ctes(_ROUNDS)}"""
+
+CONTRACT_GRAPH_SQL = f"""{_ROUND_ONE_COMPONENTS}
+SELECT x.component AS src, y.component AS dst, a.weight, a.UniqueID
+FROM live a JOIN labels x ON a.src = x.id JOIN labels y ON a.dst = y.id
+WHERE x.component <> y.component"""
+
+COMPONENT_VERTICES_SQL = f"{_ROUND_ONE_COMPONENTS}\nSELECT DISTINCT component AS id FROM labels"
+
+TOTAL_WEIGHT_SQL = """SELECT coalesce(sum(weight), 0.0) AS total_weight, count(weight) AS n_summed FROM graph_arcs"""
+
+GRAPH_COUNTS_SQL = """SELECT (SELECT count(*) FROM graph_nodes) AS n_vertices, (SELECT count(*) FROM graph_arcs) AS n_arcs"""
+
+GRAPH_FROM_EDGES_SQL = """SELECT src AS id FROM graph_arcs WHERE src IS NOT NULL
+UNION SELECT dst FROM graph_arcs WHERE dst IS NOT NULL"""
+
+WRITE_GRAPH_PARQUET_SQL = "SELECT src, dst, weight, UniqueID FROM graph_arcs"
+
+READ_GRAPH_PARQUET_SQL = "SELECT src, dst, weight, UniqueID AS edge_id FROM graph_arcs"
+
+STREAM_GRAPH_TOTALS_SQL = """SELECT count(*) AS n_arcs, count(weight) AS n_summed,
+       coalesce(sum(weight), 0.0) AS total_weight FROM graph_arcs"""
+
+STREAM_MIN_EDGE_PER_VERTEX_SQL = MIN_EDGE_PER_VERTEX_SQL

@@ -86,5 +86,7 @@ def connected_components(
     """
     by = list(by)
     ids = vertices.select(*by, "id").distinct()
-    run = boruvka(links_to_edges(links, by), work, by=by, keep_labels=True, min_hot_degree=min_hot_degree)
+    run = boruvka(
+        links_to_edges(links, by), work.child("components"), by=by, keep_labels=True, min_hot_degree=min_hot_degree
+    )
     return smallest_member_labels(ids, run.labels, work, by, min_hot_size=min_hot_degree)

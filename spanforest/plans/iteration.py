@@ -58,6 +58,10 @@ class WorkDir:
         """A caller-chosen folder that may hold tables of an earlier run."""
         return cls(spark, path, fresh=False)
 
+    def child(self, prefix: str) -> WorkDir:
+        """A new, uniquely named sub-folder for a nested run."""
+        return WorkDir(self.spark, f"{self.path}/{prefix}-{uuid.uuid4().hex[:8]}")
+
     def table_path(self, name: str) -> str:
         return f"{self.path}/{name}"
 

@@ -35,7 +35,7 @@ def cross_check(
     spark = vertex_ids.sparkSession
     ids = vertex_ids.select("id").distinct()
     n_vertices = ids.count()
-    fwork = WorkDir.create(spark, prefix="check-forest")
+    fwork = work.child("check-forest")
     run = boruvka(forest.select("lo", "hi", F.col("weight").alias("w")), fwork, keep_labels=True)
     n_forest = int(forest.count())
     forest_labels = smallest_member_labels(ids, run.labels, fwork, [])

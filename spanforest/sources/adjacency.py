@@ -49,13 +49,15 @@ def _is_id(col: Column) -> Column:
     return col.rlike(ID_PATTERN) & col.try_cast("bigint").isNotNull()
 
 
-def parse_lines(lines: DataFrame) -> DataFrame:
+def parse_lines(lines: DataFrame, dedupe: bool = True) -> DataFrame:
     """Parse each distinct ``(file_name, line_no)`` of landed lines.
 
     Adds ``status`` (ok, blank or malformed), ``head`` and ``items`` (an
-    array of ``pos, dst, weight`` structs) to the input columns.
+    array of ``pos, dst, weight`` structs) to the input columns.  Streams
+    remove repeated lines themselves and pass ``dedupe=False``.
     """
-    lines = lines.dropDuplicates(["file_name", "line_no"])
+    if dedupe:
+        lines = lines.dropDuplicates(["file_name", "line_no"])
     line = F.col("line")
     n_colons = F.size(F.split(line, ":", -1)) - 1
     head_text = _strip(F.substring_index(line, ":", 1))
