@@ -17,7 +17,8 @@ One round, all as DataFrame operations:
    per window) finds it; its smaller label becomes the root.  Every other
    label's choice is a forest edge, each edge exactly once.
 3. **Pointer jumping.** ``p := p[p]`` by self-join until nothing moves;
-   logarithmic in the depth of the trees.
+   logarithmic in the depth of the trees.  The steps are cached, not
+   written: their lineage starts at the round's written choices.
 4. **Contract.** Both endpoints are relabelled by their root, internal
    edges dropped, and only the lightest edge per label pair kept, so the
    graph shrinks geometrically.  Hot labels are looked up through a
@@ -33,6 +34,7 @@ from __future__ import annotations
 import time
 from dataclasses import dataclass, field
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -100,10 +102,21 @@ def _choose(edges: DataFrame, by: list[str], hot_degree: int) -> DataFrame:
 
 
 def _jump(parents: DataFrame, by: list[str]) -> DataFrame:
-    """One pointer-jumping step: every label moves to its grandparent."""
-    up = parents.select(*by, F.col("x").alias("p"), F.col("p").alias("pp"))
+    """One pointer-jumping step: every unfinished label moves to its grandparent.
+
+    ``final`` marks rows whose parent is known to be a root.  A row takes
+    its parent's parent and its parent's flag, so the flags stay true
+    statements and the loop ends as soon as every row is final, without a
+    last step that moves nothing.
+    """
+    up = parents.select(
+        *by, F.col("x").alias("p"), F.col("p").alias("pp"), F.col("final").alias("pfinal")
+    )
     return parents.join(up, [*by, "p"]).select(
-        *by, "x", F.col("pp").alias("p"), (F.col("pp") != F.col("p")).alias("moved")
+        *by,
+        "x",
+        F.when(F.col("final"), F.col("p")).otherwise(F.col("pp")).alias("p"),
+        (F.col("final") | F.col("pfinal")).alias("final"),
     )
 
 
@@ -173,8 +186,9 @@ def boruvka(
     pair and no null or NaN weight.  The forest is the unique one for the
     edge order ``(w, lo, hi)``.
 
-    With ``resume=True`` a run picks up after the last round whose
-    progress record is in ``work``; ``stop_after`` ends a run early after
+    With ``resume=True`` every round leaves a progress record in ``work``
+    and a run picks up after the last recorded round; ``stop_after`` ends a
+    run early after
     that many rounds (a planned stop, used to hand work over to a later
     run).  ``keep_labels`` also returns ``labels(by, id, root)`` for every
     vertex that has an edge.
@@ -211,18 +225,20 @@ def boruvka(
         )
         added, n_hot = int(m["added"] or 0), int(m["hot"] or 0)
 
-        parents = picks.select(*by, "x", "p")
-        jumps = 0
+        # Pointer jumping.  Each step is cached rather than written: its
+        # lineage reaches back only to this round's written choices, so a lost
+        # executor recomputes a few joins, never earlier rounds.
+        parents = picks.select(*by, "x", "p", (F.col("p") == F.col("x")).alias("final"))
+        jumps, held = 0, []
         while True:
             jumps += 1
-            parents, moved = work.write(
-                _jump(parents, by),
-                f"jump_r{rnd}_{jumps}",
-                F.sum(F.when(F.col("moved"), 1).otherwise(0)).alias("moved"),
-            )
-            if jumps > 1:
-                work.release(f"jump_r{rnd}_{jumps - 1}")
-            if not moved["moved"]:
+            step = _jump(parents, by).persist(StorageLevel.MEMORY_AND_DISK)
+            open_rows = step.agg(F.sum(F.when(F.col("final"), 0).otherwise(1))).first()[0]
+            for old in held:
+                old.unpersist()
+            held = [step]
+            parents = step
+            if not open_rows:
                 break
         parents = parents.select(*by, "x", "p")
         hot = None
@@ -238,12 +254,14 @@ def boruvka(
         n_edges = int(m["n"])
         if keep_labels:
             work.write(parents, f"label_r{rnd}")
-        work.release(f"jump_r{rnd}_{jumps}")
+        for old in held:
+            old.unpersist()
         stat = RoundStat(rnd, added, n_edges, jumps, time.perf_counter() - t0)
         stats.append(stat)
         # The progress record is written before the round's input is
         # released, so a stop at any point leaves a state a restart can use.
-        _save_progress(work, stat)
+        if resume:
+            _save_progress(work, stat)
         work.release(f"edges_r{rnd}")
         current = nxt
         if on_round is not None:
