@@ -17,8 +17,9 @@ One round, all as DataFrame operations:
    per window) finds it; its smaller label becomes the root.  Every other
    label's choice is a forest edge, each edge exactly once.
 3. **Pointer jumping.** ``p := p[p]`` by self-join until nothing moves;
-   logarithmic in the depth of the trees.  The steps are cached, not
-   written: their lineage starts at the round's written choices.
+   logarithmic in the depth of the trees.  Most steps are cached rather
+   than written (their lineage starts at the round's written choices);
+   every third step is written, which bounds the plan of the chain.
 4. **Contract.** Both endpoints are relabelled by their root, internal
    edges dropped, and only the lightest edge per label pair kept, so the
    graph shrinks geometrically.  Hot labels are looked up through a
@@ -48,6 +49,9 @@ MIN_HOT_DEGREE = 100_000
 MAX_HOT_LABELS = 1024
 # Shuffle salt buckets for the rows of one hot label.
 HOT_SALT_BUCKETS = 64
+# A self-join step refers to its input twice, so a chain of cached steps
+# doubles the plan each time; writing every third step bounds it.
+WRITE_EVERY_JUMPS = 3
 
 
 @dataclass
@@ -229,11 +233,20 @@ def boruvka(
         # lineage reaches back only to this round's written choices, so a lost
         # executor recomputes a few joins, never earlier rounds.
         parents = picks.select(*by, "x", "p", (F.col("p") == F.col("x")).alias("final"))
-        jumps, held = 0, []
+        jumps, held, written = 0, [], None
         while True:
             jumps += 1
-            step = _jump(parents, by).persist(StorageLevel.MEMORY_AND_DISK)
-            open_rows = step.agg(F.sum(F.when(F.col("final"), 0).otherwise(1))).first()[0]
+            step = _jump(parents, by)
+            if jumps % WRITE_EVERY_JUMPS == 0:
+                name = f"jump_r{rnd}_{jumps}"
+                step, m = work.write(step, name, F.sum(F.when(F.col("final"), 0).otherwise(1)).alias("open"))
+                open_rows = m["open"]
+                if written:
+                    work.release(written)
+                written = name
+            else:
+                step = step.persist(StorageLevel.MEMORY_AND_DISK)
+                open_rows = step.agg(F.sum(F.when(F.col("final"), 0).otherwise(1))).first()[0]
             for old in held:
                 old.unpersist()
             held = [step]
@@ -256,6 +269,8 @@ def boruvka(
             work.write(parents, f"label_r{rnd}")
         for old in held:
             old.unpersist()
+        if written:
+            work.release(written)
         stat = RoundStat(rnd, added, n_edges, jumps, time.perf_counter() - t0)
         stats.append(stat)
         # The progress record is written before the round's input is
