@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spanforest.jobs.rounds_sql import boruvka_ctes
 from spanforest.plans.boruvka import boruvka
 from spanforest.plans.components import connected_components
 from spanforest.plans.iteration import WorkDir
@@ -75,3 +76,46 @@ def supplier_part_sparse_components(spark: SparkSession, data_dir: str) -> DataF
     work = WorkDir.create(spark, prefix="sparse")
     links = edges.select(F.col("lo").alias("src"), F.col("hi").alias("dst"))
     return connected_components(vertices, links, work)
+
+
+# -- reference SQL (DuckDB) stating what the jobs return ------------------------------
+#
+# Tables are views named part, supplier and lineitem.
+
+_ROUNDS = 20
+
+
+def _graph_with(weight: str | None, keep: str | None = None) -> str:
+    items = "lineitem" if keep is None else f"(SELECT * FROM lineitem WHERE l_partkey IS NOT NULL AND l_suppkey IS NOT NULL AND {keep})"
+    w = f"min({weight})" if weight else "0.0"
+    wfilter = f" AND {weight} IS NOT NULL" if weight else ""
+    return f"""WITH RECURSIVE items AS (SELECT * FROM {items}),
+v AS (
+  SELECT 2 * p_partkey AS id FROM part UNION SELECT 2 * s_suppkey + 1 FROM supplier
+  UNION SELECT 2 * l_partkey FROM items WHERE l_partkey IS NOT NULL
+  UNION SELECT 2 * l_suppkey + 1 FROM items WHERE l_suppkey IS NOT NULL),
+e AS MATERIALIZED (
+  SELECT least(2 * l_partkey, 2 * l_suppkey + 1) AS lo, greatest(2 * l_partkey, 2 * l_suppkey + 1) AS hi,
+         {w} AS weight
+  FROM items WHERE l_partkey IS NOT NULL AND l_suppkey IS NOT NULL{wfilter} GROUP BY 1, 2),
+{boruvka_ctes(_ROUNDS)}"""
+
+
+SUPPLIER_PART_FOREST_SQL = _graph_with("l_extendedprice") + "\nSELECT src, dst, weight FROM forest"
+
+SUPPLIER_PART_TIES_FOREST_SQL = _graph_with("l_quantity") + "\nSELECT src, dst, weight FROM forest"
+
+SUPPLIER_PART_ROUND_STATS_SQL = _graph_with("l_extendedprice") + """,
+per AS (SELECT round, count(*) AS edges_added FROM forest GROUP BY round)
+SELECT round::INTEGER AS round, edges_added,
+       (SELECT count(*) FROM v) - sum(edges_added) OVER (ORDER BY round) AS components
+FROM per"""
+
+SUPPLIER_PART_GRAPH_COUNTS_SQL = _graph_with("l_extendedprice") + """
+SELECT (SELECT count(*) FROM v) AS n_vertices, (SELECT count(*) FROM e) AS n_edges,
+       2 * (SELECT count(*) FROM e) AS n_arcs, 2 * (SELECT coalesce(sum(weight), 0.0) FROM e) AS total_arc_weight"""
+
+SUPPLIER_PART_SPARSE_COMPONENTS_SQL = (
+    _graph_with(None, "l_partkey % 5 = l_suppkey % 5 AND l_quantity <= 10")
+    + "\nSELECT id, component FROM labels"
+)

@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from spanforest.jobs.rounds_sql import boruvka_ctes
 from spanforest.plans.boruvka import boruvka
 from spanforest.plans.components import connected_components
 from spanforest.plans.iteration import WorkDir
@@ -161,3 +162,109 @@ def text_graph_components(spark: SparkSession, data_dir: str) -> DataFrame:
     vertices, edges = adj.usable_text_edges(parsed)
     links = edges.select("file_name", F.col("lo").alias("src"), F.col("hi").alias("dst"))
     return connected_components(vertices, links, work, by=BY)
+
+
+# -- reference SQL (DuckDB) stating what the jobs return ------------------------------
+#
+# The table is a view named adjacency_lines.
+
+_ROUNDS = 16
+
+_PARSED = r"""lines AS (
+  SELECT * FROM adjacency_lines QUALIFY row_number() OVER (PARTITION BY file_name, line_no ORDER BY line) = 1),
+p AS (
+  SELECT *, regexp_matches(line, '^\s*$') AS blank,
+    length(line) - length(replace(line, ':', '')) AS n_colons,
+    regexp_replace(split_part(line, ':', 1), '^\s+|\s+$', '', 'g') AS head_text,
+    CASE WHEN strpos(line, ':') > 0 THEN substr(line, strpos(line, ':') + 1) ELSE '' END AS rest
+  FROM lines),
+q AS (
+  SELECT *, list_transform(
+      list_filter(string_split(rest, ','), lambda x: NOT regexp_matches(x, '^\s*$')),
+      lambda x: regexp_split_to_array(regexp_replace(regexp_replace(x, '[()]', '', 'g'), '^\s+|\s+$', '', 'g'), '\s+')) AS toks
+  FROM p),
+parsed AS MATERIALIZED (
+  SELECT *, CASE WHEN blank THEN 'blank'
+    WHEN n_colons <= 1 AND regexp_matches(head_text, '^[+-]?[0-9]+$') AND try_cast(head_text AS BIGINT) IS NOT NULL
+      AND coalesce(list_bool_and(list_transform(toks, lambda t: len(t) = 2
+            AND regexp_matches(t[1], '^[+-]?[0-9]+$') AND try_cast(t[1] AS BIGINT) IS NOT NULL
+            AND regexp_matches(t[2], '^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$|^[+-]?Infinity$|^NaN$'))), true)
+    THEN 'ok' ELSE 'malformed' END AS status
+  FROM q),
+items AS MATERIALIZED (
+  SELECT file_name, line_no, CAST(head_text AS BIGINT) AS src, CAST(t.t[1] AS BIGINT) AS dst,
+         CAST(t.t[2] AS DOUBLE) AS weight, t.pos AS pos
+  FROM (SELECT file_name, line_no, head_text, unnest(toks) AS t, generate_subscripts(toks, 1) AS pos
+        FROM parsed WHERE status = 'ok') AS t(file_name, line_no, head_text, t, pos)),
+loops AS MATERIALIZED (
+  SELECT file_name, line_no, CAST(head_text AS BIGINT) AS src, CAST(head_text AS BIGINT) AS dst,
+         0.1::DOUBLE AS weight, 0 AS pos
+  FROM parsed WHERE status = 'ok' AND len(toks) = 0),
+heads AS (SELECT DISTINCT file_name, CAST(head_text AS BIGINT) AS id FROM parsed WHERE status = 'ok')"""
+
+_TEXT_FOREST_WITH = "WITH RECURSIVE " + ",\n".join(
+    [
+        _PARSED,
+        "v AS (SELECT file_name, id FROM heads)",
+        """e AS MATERIALIZED (
+  SELECT i.file_name, least(i.src, i.dst) AS lo, greatest(i.src, i.dst) AS hi, min(i.weight) AS weight
+  FROM items i JOIN heads h ON h.file_name = i.file_name AND h.id = i.dst
+  WHERE NOT isnan(i.weight) AND i.src <> i.dst GROUP BY 1, 2, 3)""",
+        boruvka_ctes(_ROUNDS, key="file_name"),
+    ]
+)
+
+READ_ADJACENCY_EDGES_SQL = f"WITH {_PARSED}\nSELECT file_name, src, dst, weight FROM items"
+
+READ_ADJACENCY_VERTICES_SQL = f"WITH {_PARSED}\nSELECT file_name, id FROM heads"
+
+ISOLATED_VERTEX_LOOPS_SQL = f"WITH {_PARSED}\nSELECT file_name, src, dst, weight FROM loops"
+
+MALFORMED_ADJACENCY_LINES_SQL = f"WITH {_PARSED}\nSELECT file_name, line_no, line FROM parsed WHERE status = 'malformed'"
+
+ASSIGN_EDGE_IDS_SQL = f"""WITH {_PARSED},
+arcs AS (SELECT * FROM items UNION ALL SELECT * FROM loops)
+SELECT file_name, src, dst, weight,
+       row_number() OVER (PARTITION BY file_name ORDER BY src, dst, weight) - 1 AS edge_id
+FROM arcs"""
+
+TEXT_TO_PARQUET_SQL = f"""WITH {_PARSED},
+arcs AS (SELECT * FROM items UNION ALL SELECT * FROM loops)
+SELECT file_name, src, dst, weight,
+       row_number() OVER (PARTITION BY file_name ORDER BY src, dst, weight) - 1 AS UniqueID
+FROM arcs"""
+
+TEXT_GRAPH_COUNTS_SQL = f"""WITH {_PARSED}
+SELECT file_name,
+       count(DISTINCT CASE WHEN status = 'ok' THEN head_text::BIGINT END) AS n_vertices,
+       coalesce(sum(CASE WHEN status = 'ok' THEN greatest(len(toks), 1) END), 0)::BIGINT AS n_arcs,
+       count(*) FILTER (WHERE status = 'malformed') AS n_malformed
+FROM parsed GROUP BY file_name HAVING count(*) FILTER (WHERE status = 'ok') > 0"""
+
+TEXT_GRAPH_FOREST_SQL = f"{_TEXT_FOREST_WITH}\nSELECT file_name, src, dst, weight FROM forest"
+
+TEXT_FOREST_WEIGHTS_SQL = f"""{_TEXT_FOREST_WITH},
+counts AS (
+  SELECT file_name, count(DISTINCT head_text::BIGINT) AS n_vertices,
+         sum(greatest(len(toks), 1))::BIGINT AS n_arcs
+  FROM parsed WHERE status = 'ok' GROUP BY file_name),
+fw AS (SELECT file_name, count(*) AS forest_edges, sum(weight) AS total_weight FROM forest GROUP BY file_name)
+SELECT c.file_name, c.n_vertices, c.n_arcs, coalesce(fw.forest_edges, 0) AS forest_edges,
+       coalesce(fw.total_weight, 0.0) AS total_weight
+FROM counts c LEFT JOIN fw ON fw.file_name = c.file_name"""
+
+TEXT_GRAPH_ROUND_STATS_SQL = f"""{_TEXT_FOREST_WITH},
+per AS (SELECT file_name, round, count(*) AS edges_added FROM forest GROUP BY 1, 2),
+sizes AS (SELECT file_name, count(*) AS n FROM heads GROUP BY 1)
+SELECT per.file_name, per.round::INTEGER AS round, per.edges_added,
+       sizes.n - sum(per.edges_added) OVER (PARTITION BY per.file_name ORDER BY per.round) AS components
+FROM per JOIN sizes ON sizes.file_name = per.file_name"""
+
+TEXT_GRAPH_COMPONENTS_SQL = f"{_TEXT_FOREST_WITH}\nSELECT file_name, id, component FROM labels"
+
+STREAM_TEXT_TO_ARCS_SQL = f"""WITH {_PARSED}
+SELECT file_name, line_no, src, dst, weight FROM items
+UNION ALL SELECT file_name, line_no, src, dst, weight FROM loops"""
+
+STREAM_MALFORMED_LINES_SQL = f"""WITH {_PARSED}
+SELECT file_name, line_no, line, landed_at FROM parsed WHERE status = 'malformed'"""
