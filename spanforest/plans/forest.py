@@ -78,9 +78,10 @@ def spanning_forest(
         valid = valid_arcs(graph, on_invalid)
         collapsed = collapsed_edges(valid, work)
         n_vertices = ids.count()
-        work.write(
-            graph.vertices.sparkSession.createDataFrame([(n_vertices,)], "n bigint"), "vertex_count"
-        )
+        if resume:
+            work.write(
+                graph.vertices.sparkSession.createDataFrame([(n_vertices,)], "n bigint"), "vertex_count"
+            )
     timings["prepare"] = time.perf_counter() - t0
     t0 = time.perf_counter()
     run = boruvka(

@@ -160,3 +160,25 @@ def test_matches_kruskal_and_ignores_partitioning(spark, arcs):
     assert undirected(result) == want
     assert result.forest_edges == len(want)
     assert math.isclose(forest_total(result), sum(w for _, _, w in want), abs_tol=1e-9)
+
+
+def test_hot_label_path_gives_the_same_forest(spark):
+    # A star around vertex 0 plus a ring, so vertex 0's label is hot.
+    arcs = [(0, i, float(i % 7) + 0.5) for i in range(1, 60)] + [(i, i + 1, 3.0) for i in range(1, 59)]
+    graph = make_graph(spark, both_ways(arcs))
+    want = kruskal(range(60), arcs)
+    result = spanning_forest(graph, WorkDir.create(spark), min_hot_degree=2)
+    assert undirected(result) == want
+
+
+def test_components_with_hot_components(spark):
+    from spanforest.plans.components import connected_components
+
+    from .kruskal import components
+
+    links = [(0, i) for i in range(1, 30)] + [(40, 41), (41, 42)]
+    vertices = list(range(50))
+    v = spark.createDataFrame([(x,) for x in vertices], "id bigint")
+    e = spark.createDataFrame(links, "src bigint, dst bigint")
+    got = {r["id"]: r["component"] for r in connected_components(v, e, WorkDir.create(spark), min_hot_degree=2).collect()}
+    assert got == components(vertices, links)
