@@ -252,7 +252,7 @@ def isolated_vertices(spark: SparkSession, data_dir: str) -> DataFrame:
     return graph.vertex_ids().join(vertex_ids_of(valid), "id", "left_anti")
 
 
-# -- the reference's round-one steps, on directed arcs ------------------------------
+# -- round-one steps on directed arcs, each a view of its own ------------------------
 
 
 def _round_one_minimum(arcs: DataFrame) -> DataFrame:
