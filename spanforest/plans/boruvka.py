@@ -71,6 +71,7 @@ class ForestRun:
     rounds: list[RoundStat] = field(default_factory=list)
     labels: DataFrame | None = None
     work: WorkDir | None = None
+    edges: DataFrame | None = None  # the first round's table, when it carries extra columns
 
 
 def _hot_degree(n_edges: int, min_hot_degree: int) -> int:
@@ -188,7 +189,9 @@ def boruvka(
 
     ``edges`` has columns ``*by, lo, hi, w`` with ``lo < hi``, one row per
     pair and no null or NaN weight.  The forest is the unique one for the
-    edge order ``(w, lo, hi)``.
+    edge order ``(w, lo, hi)``.  Any further columns are written once into
+    the first round's table, which is then kept and returned as
+    ``ForestRun.edges`` (the rounds themselves read only the key columns).
 
     With ``resume=True`` every round leaves a progress record in ``work``
     and a run picks up after the last recorded round; ``stop_after`` ends a
@@ -202,9 +205,11 @@ def boruvka(
     start_round = 1
     if resume:
         start_round, stats = _restore_progress(work, by)
+    extra = [c for c in edges.columns if c not in (*by, "lo", "hi", "w")]
+    keep_first = bool(extra)
     if start_round == 1 and not (resume and work.committed("edges_r1")):
         current, counted = work.write(
-            edges.select(*by, F.col("lo").alias("a"), F.col("hi").alias("b"), "w", "lo", "hi"),
+            edges.select(*by, F.col("lo").alias("a"), F.col("hi").alias("b"), "w", "lo", "hi", *extra),
             "edges_r1",
             F.count(F.lit(1)).alias("n"),
         )
@@ -212,6 +217,8 @@ def boruvka(
     else:
         current = work.read(f"edges_r{start_round}")
         n_edges = stats[-1].edges_left if stats else current.count()
+    first = work.read("edges_r1") if keep_first else None
+    current = current.select(*by, "a", "b", "w", "lo", "hi")
 
     rnd = start_round
     while n_edges > 0:
@@ -277,7 +284,8 @@ def boruvka(
         # released, so a stop at any point leaves a state a restart can use.
         if resume:
             _save_progress(work, stat)
-        work.release(f"edges_r{rnd}")
+        if not (rnd == 1 and keep_first):
+            work.release(f"edges_r{rnd}")
         current = nxt
         if on_round is not None:
             on_round(stat)
@@ -285,7 +293,7 @@ def boruvka(
 
     forest = _collect_forest(work, by, [s.round for s in stats], current)
     labels = _compose_labels(work, by, [s.round for s in stats]) if keep_labels else None
-    return ForestRun(forest=forest, rounds=stats, labels=labels, work=work)
+    return ForestRun(forest=forest, rounds=stats, labels=labels, work=work, edges=first)
 
 
 def _collect_forest(

@@ -52,11 +52,6 @@ class ForestResult:
         return spark.createDataFrame(rows, "round int, edges_added bigint, components bigint")
 
 
-def collapsed_edges(valid: DataFrame, work: WorkDir, by: list[str] | None = None) -> DataFrame:
-    """Write the collapsed edges (one row per pair, representative arc kept)."""
-    return work.write(collapse(valid, EDGE_ID, by), "collapsed")[0]
-
-
 def spanning_forest(
     graph: Graph,
     work: WorkDir,
@@ -67,16 +62,22 @@ def spanning_forest(
     stop_after: int | None = None,
     min_hot_degree: int = MIN_HOT_DEGREE,
 ) -> ForestResult:
-    """Minimum spanning forest of ``graph`` as representative stored arcs."""
+    """Minimum spanning forest of ``graph`` as representative stored arcs.
+
+    Validation, collapsing and the first round's input are one job: the
+    collapsed edges, each with its representative stored arc, are written
+    once as the first round's table and joined back at the end.
+    """
     timings: dict = {}
     t0 = time.perf_counter()
     ids = graph.vertex_ids()
-    if resume and work.committed("collapsed") and work.committed("vertex_count"):
-        collapsed = work.read("collapsed")
+    if resume and work.committed("edges_r1") and work.committed("vertex_count"):
+        collapsed = None
         n_vertices = work.read("vertex_count").first()["n"]
     else:
-        valid = valid_arcs(graph, on_invalid)
-        collapsed = collapsed_edges(valid, work)
+        collapsed = collapse(valid_arcs(graph, on_invalid), EDGE_ID).select(
+            "lo", "hi", F.col("weight").alias("w"), "rep"
+        )
         n_vertices = ids.count()
         if resume:
             work.write(
@@ -85,7 +86,7 @@ def spanning_forest(
     timings["prepare"] = time.perf_counter() - t0
     t0 = time.perf_counter()
     run = boruvka(
-        collapsed.select("lo", "hi", F.col("weight").alias("w")),
+        collapsed if collapsed is not None else work.read("edges_r1").select("lo", "hi", "w", "rep"),
         work,
         keep_labels=keep_labels,
         resume=resume,
@@ -93,6 +94,7 @@ def spanning_forest(
         min_hot_degree=min_hot_degree,
     )
     timings["rounds"] = time.perf_counter() - t0
+    collapsed = run.edges.select("lo", "hi", F.col("w").alias("weight"), "rep")
     edges = run.forest.select("lo", "hi", F.col("w").alias("weight"), "round")
     arcs = run.forest.join(collapsed.select("lo", "hi", "rep"), ["lo", "hi"]).select("rep.*", "round")
     return ForestResult(arcs, edges, n_vertices, run.rounds, run, collapsed, timings)
