@@ -58,9 +58,11 @@ def parse_lines(lines: DataFrame, dedupe: bool = True) -> DataFrame:
     """
     if dedupe:
         lines = lines.dropDuplicates(["file_name", "line_no"])
+    cols = lines.columns
     line = F.col("line")
+    # Each stage computes its columns once; the optimizer keeps the stages
+    # apart because merging them would repeat the regular expressions.
     n_colons = F.size(F.split(line, ":", -1)) - 1
-    head_text = _strip(F.substring_index(line, ":", 1))
     rest = F.when(n_colons >= 1, F.expr("substr(line, instr(line, ':') + 1)")).otherwise(F.lit(""))
     raw = F.filter(F.split(rest, ",", -1), lambda x: ~x.rlike(r"^\s*$"))
 
@@ -70,12 +72,17 @@ def parse_lines(lines: DataFrame, dedupe: bool = True) -> DataFrame:
             F.size(tokens).alias("n"), F.get(tokens, 0).alias("d"), F.get(tokens, 1).alias("w")
         )
 
-    tokens = F.transform(raw, item)
+    staged = lines.select(
+        "*",
+        n_colons.alias("_colons"),
+        _strip(F.substring_index(line, ":", 1)).alias("_head"),
+        F.transform(raw, item).alias("_tokens"),
+    )
     well_formed = (
-        (n_colons <= 1)
-        & _is_id(head_text)
+        (F.col("_colons") <= 1)
+        & _is_id(F.col("_head"))
         & F.forall(
-            tokens,
+            "_tokens",
             lambda t: (t["n"] == 2) & _is_id(t["d"]) & t["w"].rlike(WEIGHT_PATTERN),
         )
     )
@@ -84,17 +91,19 @@ def parse_lines(lines: DataFrame, dedupe: bool = True) -> DataFrame:
         .when(well_formed, F.lit(OK))
         .otherwise(F.lit(MALFORMED))
     )
+    checked = staged.select("*", status.alias("status"))
     items = F.transform(
-        tokens,
+        "_tokens",
         lambda t, i: F.struct(
             i.alias("pos"), t["d"].try_cast("bigint").alias("dst"), t["w"].try_cast("double").alias("weight")
         ),
     )
-    return lines.select(
-        "*",
-        status.alias("status"),
-        F.when(status == OK, head_text.try_cast("bigint")).alias("head"),
-        F.when(status == OK, items).alias("items"),
+    ok = F.col("status") == OK
+    return checked.select(
+        *cols,
+        "status",
+        F.when(ok, F.col("_head").try_cast("bigint")).alias("head"),
+        F.when(ok, items).alias("items"),
     )
 
 
