@@ -116,7 +116,7 @@ def contracted_edges_pruned(spark: SparkSession, data_dir: str) -> DataFrame:
     """The graph after round one, contracted and pruned per label pair."""
     graph = load_graph(spark, data_dir)
     work = WorkDir.create(spark, prefix="contract")
-    edges, _ = work.write(ops.collapse(valid_arcs(graph, DROP)).select("lo", "hi", "weight"), "collapsed")
+    edges, _ = work.write(ops.collapse(valid_arcs(graph, DROP, work)).select("lo", "hi", "weight"), "collapsed")
     picks = ops.min_incident_edge(edges).select(F.col("lo").alias("src"), F.col("hi").alias("dst"))
     labels = label_components(graph.vertex_ids(), picks, work)
     la = labels.select(F.col("id").alias("lo"), F.col("component").alias("la"))
@@ -236,7 +236,7 @@ def connected_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every vertex labelled with the smallest id of its component."""
     graph = load_graph(spark, data_dir)
     work = WorkDir.create(spark, prefix="components")
-    links = valid_arcs(graph, DROP).select("src", "dst")
+    links = valid_arcs(graph, DROP, work).select("src", "dst")
     return label_components(graph.vertex_ids(), links, work)
 
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spanforest.graph import Graph
+from spanforest.graph import Graph, vertex_ids_of
 
 NULL_ENDPOINT = "null_endpoint"
 UNKNOWN_ENDPOINT = "unknown_endpoint"
@@ -20,26 +20,45 @@ NAN_WEIGHT = "nan_weight"
 RAISE = "raise"
 DROP = "drop"
 
+# Unknown endpoint ids are broadcast up to this many rows (8 bytes each).
+MAX_BROADCAST_IDS = 2_000_000
+
 
 class InvalidArcsError(ValueError):
     """Raised when arcs fail validation and the job runs in raise mode."""
 
 
-def tag_arcs(graph: Graph) -> DataFrame:
+def unknown_endpoints(graph: Graph) -> DataFrame:
+    """Ids used by arcs that are not vertices.
+
+    Both sides are distinct id sets (the arcs' endpoints are de-duplicated
+    with partial aggregation first), so no key is hot in this join however
+    many arcs a hub vertex has.
+    """
+    return vertex_ids_of(graph.edges).join(graph.vertex_ids(), "id", "left_anti")
+
+
+def tag_arcs(graph: Graph, work=None) -> DataFrame:
     """Every arc with a ``reason`` column, null for valid arcs.
 
-    Membership of both endpoints is tested with two left joins to the
-    distinct vertex ids.  Spark broadcasts the id table when its measured
-    size is below the broadcast threshold; otherwise the joins shuffle, and
-    adaptive execution splits the partition of a hub vertex.
+    Endpoint membership is decided against the (usually tiny) set of
+    unknown endpoint ids rather than against the whole vertex table.  With
+    a ``work`` folder that set is written and counted; when it has at most
+    ``MAX_BROADCAST_IDS`` rows it is broadcast, so the arcs are tagged
+    without any shuffle.  A larger set is joined by key, where adaptive
+    execution splits the partition of a hub vertex.
     """
-    ids = graph.vertex_ids()
-    src_ok = ids.select(F.col("id").alias("src"), F.lit(True).alias("_src_known"))
-    dst_ok = ids.select(F.col("id").alias("dst"), F.lit(True).alias("_dst_known"))
-    tagged = graph.edges.join(src_ok, "src", "left").join(dst_ok, "dst", "left")
+    unknown = unknown_endpoints(graph)
+    if work is not None:
+        unknown, m = work.write(unknown, "unknown_endpoints", F.count(F.lit(1)).alias("n"))
+        if m["n"] <= MAX_BROADCAST_IDS:
+            unknown = F.broadcast(unknown)
+    bad_src = unknown.select(F.col("id").alias("src"), F.lit(True).alias("_src_unknown"))
+    bad_dst = unknown.select(F.col("id").alias("dst"), F.lit(True).alias("_dst_unknown"))
+    tagged = graph.edges.join(bad_src, "src", "left").join(bad_dst, "dst", "left")
     reason = (
         F.when(F.col("src").isNull() | F.col("dst").isNull(), F.lit(NULL_ENDPOINT))
-        .when(F.col("_src_known").isNull() | F.col("_dst_known").isNull(), F.lit(UNKNOWN_ENDPOINT))
+        .when(F.col("_src_unknown").isNotNull() | F.col("_dst_unknown").isNotNull(), F.lit(UNKNOWN_ENDPOINT))
         .when(F.col("weight").isNull(), F.lit(NULL_WEIGHT))
         .when(F.isnan("weight"), F.lit(NAN_WEIGHT))
     )
@@ -51,7 +70,7 @@ def invalid_arcs(graph: Graph) -> DataFrame:
     return tag_arcs(graph).where(F.col("reason").isNotNull())
 
 
-def valid_arcs(graph: Graph, on_invalid: str = RAISE) -> DataFrame:
+def valid_arcs(graph: Graph, on_invalid: str = RAISE, work=None) -> DataFrame:
     """The arcs that pass validation, all columns unchanged.
 
     In ``raise`` mode the job first counts invalid arcs (one extra pass) and
@@ -59,7 +78,7 @@ def valid_arcs(graph: Graph, on_invalid: str = RAISE) -> DataFrame:
     """
     if on_invalid not in (RAISE, DROP):
         raise ValueError(f"on_invalid must be {RAISE!r} or {DROP!r}")
-    tagged = tag_arcs(graph)
+    tagged = tag_arcs(graph, work)
     if on_invalid == RAISE:
         bad = tagged.where(F.col("reason").isNotNull()).groupBy("reason").count().collect()
         if bad:
@@ -75,7 +94,7 @@ def quarantine(graph: Graph, work, on_invalid: str = DROP) -> tuple[DataFrame, D
     plan; in ``raise`` mode the job fails after writing the quarantine, so
     the bad rows can be inspected.
     """
-    tagged = tag_arcs(graph)
+    tagged = tag_arcs(graph, work)
     bad, m = work.write(
         tagged.where(F.col("reason").isNotNull()), "quarantine", F.count(F.lit(1)).alias("n")
     )

@@ -75,7 +75,7 @@ def spanning_forest(
         collapsed = None
         n_vertices = work.read("vertex_count").first()["n"]
     else:
-        collapsed = collapse(valid_arcs(graph, on_invalid), EDGE_ID).select(
+        collapsed = collapse(valid_arcs(graph, on_invalid, work), EDGE_ID).select(
             "lo", "hi", F.col("weight").alias("w"), "rep"
         )
         n_vertices = ids.count()

@@ -41,3 +41,13 @@ def test_choice_is_partially_aggregated(spark):
     )
     plan = plan_of(_choose(edges, [], 10))
     assert "partial_min" in plan
+
+
+def test_validation_broadcasts_the_unknown_ids(spark, data_root):
+    from spanforest.jobs.stored_graph import load_graph
+    from spanforest.operators.validate import DROP, valid_arcs
+    from spanforest.plans.iteration import WorkDir
+
+    graph = load_graph(spark, os.path.join(data_root, "sf0.001"))
+    plan = plan_of(valid_arcs(graph, DROP, WorkDir.create(spark)))
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
