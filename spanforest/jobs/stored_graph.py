@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import time
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spanforest.graph import EDGE_ID, STORED_ID, Graph, vertex_ids_of
@@ -222,6 +222,21 @@ def forest_timings(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def heaviest_forest_edges(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The ``k`` heaviest forest edges: the weakest links of the forest.
+
+    Cutting them splits the forest into the clusters of single-linkage
+    clustering.  Ranked by ``(weight desc, lo, hi)``; the top ``k`` is
+    taken per partition and merged, so only ``k`` rows per task move.
+    """
+    _, result, _ = _forest(spark, data_dir)
+    arcs = forest_plans.forest_arcs(result)
+    order = [F.col("weight").desc(), F.least("src", "dst"), F.greatest("src", "dst")]
+    top = arcs.orderBy(*order).limit(k)
+    ranked = Window.orderBy(*order)
+    return top.select(F.row_number().over(ranked).alias("rank"), "src", "dst", "weight", STORED_ID)
+
+
 def forest_cross_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the computed forest: acyclic, spanning and minimal."""
     graph, result, work = _forest(spark, data_dir)
@@ -457,6 +472,12 @@ FROM rep r JOIN forest f ON least(r.src, r.dst) = f.src AND greatest(r.src, r.ds
 
 RESUME_FOREST_SQL = MIN_SPANNING_FOREST_SQL
 
+HEAVIEST_FOREST_EDGES_SQL = f"""{_FOREST_WITH}
+SELECT row_number() OVER (ORDER BY r.weight DESC, f.src, f.dst)::INTEGER AS rank,
+       r.src, r.dst, r.weight, r.UniqueID
+FROM rep r JOIN forest f ON least(r.src, r.dst) = f.src AND greatest(r.src, r.dst) = f.dst
+ORDER BY r.weight DESC, f.src, f.dst LIMIT 10"""
+
 ACCUMULATE_FOREST_SQL = f"""{_FOREST_WITH}
 SELECT r.src, r.dst, r.weight, r.UniqueID, f.round::INTEGER AS round
 FROM rep r JOIN forest f ON least(r.src, r.dst) = f.src AND greatest(r.src, r.dst) = f.dst"""
