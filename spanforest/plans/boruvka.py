@@ -106,18 +106,57 @@ def _choose(edges: DataFrame, by: list[str], hot_degree: int) -> DataFrame:
     )
 
 
-def _jump(parents: DataFrame, by: list[str]) -> DataFrame:
+def lookup(
+    df: DataFrame,
+    key: str,
+    table: DataFrame,
+    values: list[str],
+    by: list[str],
+    hot_keys: DataFrame | None = None,
+    salt_cols: tuple[str, ...] = ("lo", "hi"),
+) -> DataFrame:
+    """Add ``values`` from ``table`` (unique per ``by + key``) to every row of ``df``.
+
+    ``hot_keys`` (columns ``by + key``, bounded in size by the caller) names
+    keys that carry very many rows of ``df``.  Their table rows are
+    broadcast, and their ``df`` rows get a salt, so the shuffle that serves
+    the other keys spreads them over many partitions instead of sending
+    them all to one task.  Every key of ``df`` must be in ``table``.
+    """
+    if hot_keys is None:
+        return df.join(table.select(*by, key, *values), [*by, key])
+    hot_rows = F.broadcast(
+        table.join(F.broadcast(hot_keys.select(*by, key)), [*by, key], "left_semi").select(
+            *by, key, *[F.col(v).alias(f"_hot_{v}") for v in values], F.lit(True).alias("_hot")
+        )
+    )
+    salt = (
+        F.when(F.col("_hot").isNull(), F.lit(0))
+        .otherwise(F.pmod(F.xxhash64(*salt_cols), F.lit(HOT_SALT_BUCKETS)) + 1)
+    )
+    flagged = df.join(hot_rows, [*by, key], "left").withColumn("_salt", salt)
+    cold = table.select(*by, key, *values).withColumn("_salt", F.lit(0))
+    joined = flagged.join(cold, [*by, key, "_salt"], "left")
+    return joined.select(
+        *df.columns, *[F.coalesce(F.col(f"_hot_{v}"), F.col(v)).alias(v) for v in values]
+    )
+
+
+def _jump(parents: DataFrame, by: list[str], hot_keys: DataFrame | None = None) -> DataFrame:
     """One pointer-jumping step: every unfinished label moves to its grandparent.
 
     ``final`` marks rows whose parent is known to be a root.  A row takes
     its parent's parent and its parent's flag, so the flags stay true
     statements and the loop ends as soon as every row is final, without a
-    last step that moves nothing.
+    last step that moves nothing.  A label's children all chose an edge of
+    that label, so a parent with very many children is a hot label; those
+    are looked up through ``hot_keys``.
     """
     up = parents.select(
         *by, F.col("x").alias("p"), F.col("p").alias("pp"), F.col("final").alias("pfinal")
     )
-    return parents.join(up, [*by, "p"]).select(
+    keys = hot_keys.select(*by, F.col("x").alias("p")) if hot_keys is not None else None
+    return lookup(parents, "p", up, ["pp", "pfinal"], by, keys, salt_cols=("x",)).select(
         *by,
         "x",
         F.when(F.col("final"), F.col("p")).otherwise(F.col("pp")).alias("p"),
@@ -130,36 +169,19 @@ def relabel(
     column: str,
     labels: DataFrame,
     by: list[str],
-    hot: DataFrame | None = None,
+    hot_keys: DataFrame | None = None,
     salt_cols: tuple[str, ...] = ("lo", "hi"),
 ) -> DataFrame:
     """Replace ``column`` of ``edges`` by its label from ``labels(by, x, p)``.
 
-    Every value of ``column`` must have a label.  ``hot`` holds the rows of
-    ``labels`` for keys that carry very many edges; its size is bounded by
-    the caller.  Those keys are looked up through a broadcast, and their
-    edges get a salt so that the shuffle for the other keys spreads them
-    over many partitions instead of one.
+    ``hot_keys(by, x)`` lists labels that carry very many edges (see
+    ``lookup``).
     """
     new = f"_{column}_label"
     table = labels.select(*by, F.col("x").alias(column), F.col("p").alias(new))
-    if hot is None:
-        return edges.join(table, [*by, column]).drop(column).withColumnRenamed(new, column)
-    hot_map = F.broadcast(
-        hot.select(*by, F.col("x").alias(column), F.col("p").alias("_hot_label"))
-    )
-    salt = (
-        F.when(F.col("_hot_label").isNull(), F.lit(0))
-        .otherwise(F.pmod(F.xxhash64(*salt_cols), F.lit(HOT_SALT_BUCKETS)) + 1)
-        .alias("_salt")
-    )
-    flagged = edges.join(hot_map, [*by, column], "left").withColumn("_salt", salt)
-    cold_table = table.withColumn("_salt", F.lit(0))
-    joined = flagged.join(cold_table, [*by, column, "_salt"], "left")
-    return joined.select(
-        *[c for c in edges.columns if c != column],
-        F.coalesce(F.col("_hot_label"), F.col(new)).alias(column),
-    ).select(*edges.columns)
+    keys = hot_keys.select(*by, F.col("x").alias(column)) if hot_keys is not None else None
+    out = lookup(edges, column, table, [new], by, keys, salt_cols)
+    return out.drop(column).withColumnRenamed(new, column).select(*edges.columns)
 
 
 def _contract(edges: DataFrame, labels: DataFrame, by: list[str], hot) -> DataFrame:
@@ -239,11 +261,12 @@ def boruvka(
         # Pointer jumping.  Each step is cached rather than written: its
         # lineage reaches back only to this round's written choices, so a lost
         # executor recomputes a few joins, never earlier rounds.
+        hot = picks.where("hot").select(*by, "x") if n_hot else None
         parents = picks.select(*by, "x", "p", (F.col("p") == F.col("x")).alias("final"))
         jumps, held, written = 0, [], None
         while True:
             jumps += 1
-            step = _jump(parents, by)
+            step = _jump(parents, by, hot)
             if jumps % WRITE_EVERY_JUMPS == 0:
                 name = f"jump_r{rnd}_{jumps}"
                 step, m = work.write(step, name, F.sum(F.when(F.col("final"), 0).otherwise(1)).alias("open"))
@@ -261,11 +284,6 @@ def boruvka(
             if not open_rows:
                 break
         parents = parents.select(*by, "x", "p")
-        hot = None
-        if n_hot:
-            hot = parents.join(
-                picks.filter("hot").select(*by, "x"), [*by, "x"], "left_semi"
-            )
         nxt, m = work.write(
             _contract(current, parents, by, hot),
             f"edges_r{rnd + 1}",

@@ -60,10 +60,8 @@ def smallest_member_labels(
     total = int(m["n_vertices"] or 0)
     hot_size = max(min_hot_size, -(-total // MAX_HOT_LABELS))
     table = sizes.select(*by, F.col("root").alias("x"), F.col("component").alias("p"))
-    hot = table.join(
-        sizes.where(F.col("n") >= hot_size).select(*by, F.col("root").alias("x")), [*by, "x"], "left_semi"
-    )
-    has_hot = sizes.where(F.col("n") >= hot_size).limit(1).count() > 0
+    hot = sizes.where(F.col("n") >= hot_size).select(*by, F.col("root").alias("x"))
+    has_hot = hot.limit(1).count() > 0
     out = relabel(rooted, "root", table, by, hot if has_hot else None, salt_cols=("id",))
     out, _ = work.write(out.select(*by, "id", F.col("root").alias("component")), name)
     work.release(f"{name}_rooted")
