@@ -237,6 +237,22 @@ def heaviest_forest_edges(spark: SparkSession, data_dir: str, k: int = 10) -> Da
     return top.select(F.row_number().over(ranked).alias("rank"), "src", "dst", "weight", STORED_ID)
 
 
+def single_linkage_clusters(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """Single-linkage clusters: the forest with its ``k - 1`` heaviest edges cut.
+
+    Every vertex is labelled with the smallest id of its cluster.  The cut
+    edges are the top of ``heaviest_forest_edges`` (a bounded set, joined by
+    broadcast); the clusters are the components of the remaining forest.
+    """
+    graph, result, work = _forest(spark, data_dir)
+    edges = result.edges.select("lo", "hi", "weight")
+    cut = edges.orderBy(F.col("weight").desc(), "lo", "hi").limit(max(k - 1, 0)).select("lo", "hi")
+    kept = edges.join(F.broadcast(cut), ["lo", "hi"], "left_anti")
+    links = kept.select(F.col("lo").alias("src"), F.col("hi").alias("dst"))
+    labels = label_components(graph.vertex_ids(), links, work)
+    return labels.select("id", F.col("component").alias("cluster"))
+
+
 def forest_cross_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the computed forest: acyclic, spanning and minimal."""
     graph, result, work = _forest(spark, data_dir)
@@ -472,6 +488,14 @@ FROM rep r JOIN forest f ON least(r.src, r.dst) = f.src AND greatest(r.src, r.ds
 
 RESUME_FOREST_SQL = MIN_SPANNING_FOREST_SQL
 
+SINGLE_LINKAGE_CLUSTERS_SQL = f"""{_FOREST_WITH},
+cut AS (SELECT src, dst FROM forest ORDER BY weight DESC, src, dst LIMIT 9),
+kept AS MATERIALIZED (
+  SELECT src AS lo, dst AS hi, weight FROM forest f
+  WHERE NOT EXISTS (SELECT 1 FROM cut c WHERE c.src = f.src AND c.dst = f.dst)),
+{boruvka_ctes(_ROUNDS, prefix="s_", edges="kept")}
+SELECT id, component AS cluster FROM s_labels"""
+
 HEAVIEST_FOREST_EDGES_SQL = f"""{_FOREST_WITH}
 SELECT row_number() OVER (ORDER BY r.weight DESC, f.src, f.dst)::INTEGER AS rank,
        r.src, r.dst, r.weight, r.UniqueID

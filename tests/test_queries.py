@@ -49,6 +49,8 @@ CASES = [
     (sg.contracted_edges_pruned, sg.CONTRACTED_EDGES_PRUNED_SQL),
     (sg.contract_graph, sg.CONTRACT_GRAPH_SQL),
     (sg.total_weight, sg.TOTAL_WEIGHT_SQL),
+    (sg.heaviest_forest_edges, sg.HEAVIEST_FOREST_EDGES_SQL),
+    (sg.single_linkage_clusters, sg.SINGLE_LINKAGE_CLUSTERS_SQL),
     (tg.read_adjacency_edges, tg.READ_ADJACENCY_EDGES_SQL),
     (tg.malformed_adjacency_lines, tg.MALFORMED_ADJACENCY_LINES_SQL),
     (tg.assign_edge_ids, tg.ASSIGN_EDGE_IDS_SQL),
