@@ -49,6 +49,8 @@ MIN_HOT_DEGREE = 100_000
 MAX_HOT_LABELS = 1024
 # Shuffle salt buckets for the rows of one hot label.
 HOT_SALT_BUCKETS = 64
+# Label maps of this many rounds are composed in one plan before a write.
+COMPOSE_WRITE_EVERY = 8
 # A self-join step refers to its input twice, so a chain of cached steps
 # doubles the plan each time; writing every third step bounds it.
 WRITE_EVERY_JUMPS = 3
@@ -346,7 +348,10 @@ def _compose_labels(work: WorkDir, by: list[str], rounds: list[int]) -> DataFram
         acc = step.join(nxt, [*by, "p"], "left").select(
             *by, "x", F.coalesce("root", "p").alias("root")
         )
-        acc, _ = work.write(acc, f"compose_r{r}")
+        # Each step joins the running map once, so the plan grows linearly;
+        # writing every few steps keeps it short without a job per round.
+        if r % COMPOSE_WRITE_EVERY == 0:
+            acc, _ = work.write(acc, f"compose_r{r}")
     return acc.select(*by, F.col("x").alias("id"), "root")
 
 
