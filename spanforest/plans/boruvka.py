@@ -364,17 +364,20 @@ def _save_progress(work: WorkDir, stat: RoundStat) -> None:
 
 
 def _restore_progress(work: WorkDir, by: list[str]) -> tuple[int, list[RoundStat]]:
-    """Completed rounds of an earlier run in ``work``, in order."""
+    """Completed rounds of an earlier run in ``work``, in order.
+
+    A round's progress record is written after its output edges, and a
+    round's input is released only after its own record, so the output of
+    the last recorded round is always present.
+    """
     stats: list[RoundStat] = []
     r = 1
-    while (
-        work.committed(f"progress_r{r}")
-        and work.committed(f"pick_r{r}")
-        and work.committed(f"edges_r{r + 1}")
-    ):
+    while work.committed(f"progress_r{r}") and work.committed(f"pick_r{r}"):
         row = work.read(f"progress_r{r}").first()
         stats.append(
             RoundStat(row["round"], row["edges_added"], row["edges_left"], row["jumps"], row["seconds"])
         )
         r += 1
-    return r, stats
+    while stats and not work.committed(f"edges_r{len(stats) + 1}"):
+        stats.pop()
+    return len(stats) + 1, stats

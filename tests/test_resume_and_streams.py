@@ -30,6 +30,8 @@ def test_resumed_forest_equals_uninterrupted(spark, scratch):
     assert [r.round for r in first.rounds] == [1, 2]
     again = spanning_forest(graph, WorkDir.at(spark, path), resume=True)
     assert [r.round for r in again.rounds] == [r.round for r in whole.rounds]
+    # The first two rounds come from the saved records, not from a new run.
+    assert [r.seconds for r in again.rounds[:2]] == [r.seconds for r in first.rounds]
     got = sorted(tuple(r) for r in forest_arcs(again, stored=False).collect())
     assert got == want
 
