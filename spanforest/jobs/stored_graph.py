@@ -23,6 +23,8 @@ from spanforest.operators import edges as ops
 from spanforest.operators import summary
 from spanforest.operators.validate import DROP, quarantine, valid_arcs
 from spanforest.plans import forest as forest_plans
+from spanforest.operators.skew import hot_keys
+from spanforest.plans.boruvka import lookup
 from spanforest.plans.components import connected_components as label_components
 from spanforest.plans.iteration import WorkDir
 from spanforest.plans.verify import cross_check
@@ -119,9 +121,9 @@ def contracted_edges_pruned(spark: SparkSession, data_dir: str) -> DataFrame:
     edges, _ = work.write(ops.collapse(valid_arcs(graph, DROP, work)).select("lo", "hi", "weight"), "collapsed")
     picks = ops.min_incident_edge(edges).select(F.col("lo").alias("src"), F.col("hi").alias("dst"))
     labels = label_components(graph.vertex_ids(), picks, work)
-    la = labels.select(F.col("id").alias("lo"), F.col("component").alias("la"))
-    lb = labels.select(F.col("id").alias("hi"), F.col("component").alias("lb"))
-    relabelled = edges.join(la, "lo").join(lb, "hi").where(F.col("la") != F.col("lb"))
+    hot = hot_keys(edges, ["lo", "hi"], work, "endpoints")
+    table = labels.select(F.col("id").alias("x"), F.col("component").alias("label"))
+    relabelled = _label_ends(edges, table, "lo", "hi", hot).where(F.col("la") != F.col("lb"))
     return (
         relabelled.groupBy(F.least("la", "lb").alias("a"), F.greatest("la", "lb").alias("b"))
         .agg(F.min(F.struct("weight", "lo", "hi")).alias("m"))
@@ -327,6 +329,20 @@ def restore_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.restore_edges(arcs, chosen, STORED_ID).select(*arcs.columns)
 
 
+def _label_ends(edges: DataFrame, table: DataFrame, a: str, b: str, hot: DataFrame | None) -> DataFrame:
+    """Add ``la`` and ``lb``, the labels of endpoints ``a`` and ``b``.
+
+    ``table(x, label)`` has one row per vertex; ``hot(x)`` lists vertices
+    with very many edges, looked up by broadcast with their rows salted.
+    """
+    out = edges
+    for col, name in ((a, "la"), (b, "lb")):
+        t = table.select(F.col("x").alias(col), F.col("label").alias(name))
+        keys = hot.select(F.col("x").alias(col)) if hot is not None else None
+        out = lookup(out, col, t, [name], [], keys, salt_cols=(a, b))
+    return out
+
+
 def _round_one_labels(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, WorkDir]:
     nodes, arcs = load_tables(spark, data_dir)
     graph = Graph.from_stored(nodes, arcs)
@@ -344,11 +360,11 @@ def _round_one_labels(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Da
 
 def contract_graph(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live arcs relabelled by their round-one component, inner arcs dropped."""
-    labels, live, _ = _round_one_labels(spark, data_dir)
-    ls = labels.select(F.col("id").alias("src"), F.col("component").alias("a"))
-    ld = labels.select(F.col("id").alias("dst"), F.col("component").alias("b"))
-    out = live.join(ls, "src").join(ld, "dst").where(F.col("a") != F.col("b"))
-    return out.select(F.col("a").alias("src"), F.col("b").alias("dst"), "weight", STORED_ID)
+    labels, live, work = _round_one_labels(spark, data_dir)
+    hot = hot_keys(live, ["src", "dst"], work, "endpoints")
+    table = labels.select(F.col("id").alias("x"), F.col("component").alias("label"))
+    out = _label_ends(live, table, "src", "dst", hot).where(F.col("la") != F.col("lb"))
+    return out.select(F.col("la").alias("src"), F.col("lb").alias("dst"), "weight", STORED_ID)
 
 
 def component_vertices(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from spanforest.graph import EDGE_ID, Graph
 from spanforest.operators.edges import collapse
 from spanforest.operators.validate import RAISE, valid_arcs
-from spanforest.plans.boruvka import MIN_HOT_DEGREE, ForestRun, RoundStat, boruvka
+from spanforest.plans.boruvka import MIN_HOT_DEGREE, ForestRun, RoundStat, boruvka, lookup
 from spanforest.plans.components import smallest_member_labels
 from spanforest.plans.iteration import WorkDir
 
@@ -113,10 +113,16 @@ def component_labels(graph: Graph, result: ForestResult, work: WorkDir) -> DataF
 
 def forest_per_component(graph: Graph, result: ForestResult, work: WorkDir) -> DataFrame:
     """Vertex count, forest edge count and forest weight per component."""
+    from spanforest.operators.skew import hot_keys
+
     labels = component_labels(graph, result, work)
     sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("n_vertices"))
+    forest = result.edges.select("lo", "hi", "weight")
+    hot = hot_keys(forest, ["lo"], work, "forest_ends")
+    table = labels.select(F.col("id").alias("lo"), "component")
+    keys = hot.select(F.col("x").alias("lo")) if hot is not None else None
     weights = (
-        result.edges.join(labels.select(F.col("id").alias("lo"), "component"), "lo")
+        lookup(forest, "lo", table, ["component"], [], keys)
         .groupBy("component")
         .agg(F.count(F.lit(1)).alias("forest_edges"), F.sum("weight").alias("total_weight"))
     )

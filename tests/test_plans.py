@@ -51,3 +51,21 @@ def test_validation_broadcasts_the_unknown_ids(spark, data_root):
     graph = load_graph(spark, os.path.join(data_root, "sf0.001"))
     plan = plan_of(valid_arcs(graph, DROP, WorkDir.create(spark)))
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_hot_keys_and_salted_lookup_agree_with_a_plain_join(spark):
+    from spanforest.operators.skew import hot_keys
+    from spanforest.plans.boruvka import lookup
+    from spanforest.plans.iteration import WorkDir
+
+    # A hub (vertex 1) on most rows, plus a few ordinary keys.
+    rows = [(1, i, float(i)) for i in range(2, 200)] + [(i, i + 1, 1.0) for i in range(300, 320)]
+    edges = spark.createDataFrame(rows, "lo bigint, hi bigint, weight double")
+    table = spark.createDataFrame([(v, v * 10) for v in range(1, 400)], "lo bigint, label bigint")
+    work = WorkDir.create(spark)
+    hot = hot_keys(edges, ["lo", "hi"], work, "t", min_count=50)
+    assert [r["x"] for r in hot.collect()] == [1]
+    salted = lookup(edges, "lo", table, ["label"], [], hot.select(F.col("x").alias("lo")))
+    plain = edges.join(table, "lo")
+    assert sorted(tuple(r) for r in salted.collect()) == sorted(tuple(r) for r in plain.select(*salted.columns).collect())
+    assert hot_keys(edges, ["lo", "hi"], work, "t2", min_count=10_000) is None
