@@ -107,11 +107,22 @@ def text_graph_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     ).where(F.col("_has_ok") == 1).drop("_has_ok")
 
 
+def _graph_keys(parsed: DataFrame, work: WorkDir) -> DataFrame:
+    """``file_name, graph``: a dense long key per file for the rounds to shuffle."""
+    files = parsed.select("file_name").distinct()
+    keyed = dense_ids(files, [], ["file_name"], "graph", work, name="files")
+    return work.write(keyed.select("file_name", "graph"), "graph_keys")[0]
+
+
 def _forest(spark: SparkSession, data_dir: str, prefix: str):
+    """Forests of all files at once, keyed by a long graph id per file."""
     work = WorkDir.create(spark, prefix=prefix)
     parsed = parsed_lines(spark, data_dir, work)
     vertices, edges = adj.usable_text_edges(parsed)
-    run = boruvka(edges, work, by=BY)
+    keys = _graph_keys(parsed, work)
+    keyed = edges.join(keys, "file_name").select("graph", "lo", "hi", "w")
+    run = boruvka(keyed, work, by=["graph"])
+    run.forest = run.forest.join(keys, "graph").drop("graph")
     return parsed, vertices, run, work
 
 
@@ -160,8 +171,11 @@ def text_graph_components(spark: SparkSession, data_dir: str) -> DataFrame:
     work = WorkDir.create(spark, prefix="text-components")
     parsed = parsed_lines(spark, data_dir, work)
     vertices, edges = adj.usable_text_edges(parsed)
-    links = edges.select("file_name", F.col("lo").alias("src"), F.col("hi").alias("dst"))
-    return connected_components(vertices, links, work, by=BY)
+    keys = _graph_keys(parsed, work)
+    links = edges.join(keys, "file_name").select("graph", F.col("lo").alias("src"), F.col("hi").alias("dst"))
+    ids = vertices.join(keys, "file_name").select("graph", "id")
+    labels = connected_components(ids, links, work, by=["graph"])
+    return labels.join(keys, "graph").select("file_name", "id", "component")
 
 
 # -- reference SQL (DuckDB) stating what the jobs return ------------------------------
