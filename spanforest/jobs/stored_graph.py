@@ -468,7 +468,7 @@ SELECT * FROM tagged WHERE reason IS NOT NULL"""
 
 CLEAN_GRAPH_ARCS_SQL = f"WITH {_VALID}\nSELECT src, dst, weight, UniqueID FROM valid"
 
-DUPLICATE_EDGE_IDS_SQL = """SELECT UniqueID, sum(n) AS n_rows, count(*) AS n_variants
+DUPLICATE_EDGE_IDS_SQL = """SELECT UniqueID, sum(n)::BIGINT AS n_rows, count(*) AS n_variants
 FROM (SELECT UniqueID, src, dst, weight, count(*) AS n FROM graph_arcs GROUP BY ALL) g
 GROUP BY UniqueID HAVING sum(n) > 1"""
 
@@ -525,7 +525,7 @@ FROM rep r JOIN forest f ON least(r.src, r.dst) = f.src AND greatest(r.src, r.ds
 FOREST_ROUND_STATS_SQL = f"""{_FOREST_WITH},
 per AS (SELECT round, count(*) AS edges_added FROM forest GROUP BY round)
 SELECT round::INTEGER AS round, edges_added,
-       (SELECT count(*) FROM v) - sum(edges_added) OVER (ORDER BY round) AS components
+       ((SELECT count(*) FROM v) - sum(edges_added) OVER (ORDER BY round))::BIGINT AS components
 FROM per"""
 
 FOREST_REPORT_SQL = f"""{_FOREST_WITH}

@@ -108,7 +108,7 @@ SUPPLIER_PART_TIES_FOREST_SQL = _graph_with("l_quantity") + "\nSELECT src, dst,
 SUPPLIER_PART_ROUND_STATS_SQL = _graph_with("l_extendedprice") + """,
 per AS (SELECT round, count(*) AS edges_added FROM forest GROUP BY round)
 SELECT round::INTEGER AS round, edges_added,
-       (SELECT count(*) FROM v) - sum(edges_added) OVER (ORDER BY round) AS components
+       ((SELECT count(*) FROM v) - sum(edges_added) OVER (ORDER BY round))::BIGINT AS components
 FROM per"""
 
 SUPPLIER_PART_GRAPH_COUNTS_SQL = _graph_with("l_extendedprice") + """

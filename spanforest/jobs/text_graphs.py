@@ -271,7 +271,7 @@ TEXT_GRAPH_ROUND_STATS_SQL = f"""{_TEXT_FOREST_WITH},
 per AS (SELECT file_name, round, count(*) AS edges_added FROM forest GROUP BY 1, 2),
 sizes AS (SELECT file_name, count(*) AS n FROM heads GROUP BY 1)
 SELECT per.file_name, per.round::INTEGER AS round, per.edges_added,
-       sizes.n - sum(per.edges_added) OVER (PARTITION BY per.file_name ORDER BY per.round) AS components
+       (sizes.n - sum(per.edges_added) OVER (PARTITION BY per.file_name ORDER BY per.round))::BIGINT AS components
 FROM per JOIN sizes ON sizes.file_name = per.file_name"""
 
 TEXT_GRAPH_COMPONENTS_SQL = f"{_TEXT_FOREST_WITH}\nSELECT file_name, id, component FROM labels"
