@@ -255,6 +255,23 @@ def single_linkage_clusters(spark: SparkSession, data_dir: str, k: int = 10) ->
     return labels.select("id", F.col("component").alias("cluster"))
 
 
+def threshold_clusters(spark: SparkSession, data_dir: str, max_weight: float = 10.0) -> DataFrame:
+    """Single-linkage clusters at a weight threshold.
+
+    Two vertices share a cluster when a path of arcs no heavier than
+    ``max_weight`` joins them.  By the cut property these are the
+    components of the forest with its edges above the threshold removed,
+    so the work after the forest is one component pass over at most
+    ``|V| - 1`` edges.  Every vertex is labelled with the smallest id of its
+    cluster.
+    """
+    graph, result, work = _forest(spark, data_dir)
+    kept = result.edges.where(F.col("weight") <= F.lit(float(max_weight)))
+    links = kept.select(F.col("lo").alias("src"), F.col("hi").alias("dst"))
+    labels = label_components(graph.vertex_ids(), links, work)
+    return labels.select("id", F.col("component").alias("cluster"))
+
+
 def forest_cross_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the computed forest: acyclic, spanning and minimal."""
     graph, result, work = _forest(spark, data_dir)
@@ -512,6 +529,11 @@ kept AS MATERIALIZED (
 {boruvka_ctes(_ROUNDS, prefix="s_", edges="kept")}
 SELECT id, component AS cluster FROM s_labels"""
 
+THRESHOLD_CLUSTERS_SQL = f"""{_FOREST_WITH},
+kept AS MATERIALIZED (SELECT src AS lo, dst AS hi, weight FROM forest WHERE weight <= 10.0),
+{boruvka_ctes(_ROUNDS, prefix="t_", edges="kept")}
+SELECT id, component AS cluster FROM t_labels"""
+
 HEAVIEST_FOREST_EDGES_SQL = f"""{_FOREST_WITH}
 SELECT row_number() OVER (ORDER BY r.weight DESC, f.src, f.dst)::INTEGER AS rank,
        r.src, r.dst, r.weight, r.UniqueID

@@ -51,6 +51,7 @@ CASES = [
     (sg.total_weight, sg.TOTAL_WEIGHT_SQL),
     (sg.heaviest_forest_edges, sg.HEAVIEST_FOREST_EDGES_SQL),
     (sg.single_linkage_clusters, sg.SINGLE_LINKAGE_CLUSTERS_SQL),
+    (sg.threshold_clusters, sg.THRESHOLD_CLUSTERS_SQL),
     (tg.read_adjacency_edges, tg.READ_ADJACENCY_EDGES_SQL),
     (tg.malformed_adjacency_lines, tg.MALFORMED_ADJACENCY_LINES_SQL),
     (tg.assign_edge_ids, tg.ASSIGN_EDGE_IDS_SQL),
@@ -91,3 +92,37 @@ def test_approx_vertex_count_within_bound(spark, data_root):
     exact = sg.graph_from_edges(spark, data_dir).count()
     assert abs(approx["n_vertices"] - exact) <= 0.06 * exact
     assert approx["n_arcs"] == sg.graph_counts(spark, data_dir).first()["n_arcs"]
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_threshold_clusters_equal_components_of_light_arcs(spark, data_root, folder):
+    """By the cut property the forest's clusters equal a union-find over every light arc."""
+    data_dir = os.path.join(data_root, folder)
+    if not os.path.isdir(data_dir):
+        pytest.skip(f"no {folder} folder")
+    max_weight = 5.0
+    con = duckdb.connect()
+    ids = [r[0] for r in con.sql(f"SELECT DISTINCT id FROM read_parquet('{data_dir}/graph_nodes.parquet') WHERE id IS NOT NULL").fetchall()]
+    arcs = con.sql(
+        f"SELECT src, dst FROM read_parquet('{data_dir}/graph_arcs.parquet') "
+        f"WHERE src IS NOT NULL AND dst IS NOT NULL AND NOT isnan(weight) AND weight <= {max_weight}"
+    ).fetchall()
+    parent = {i: i for i in ids}
+
+    def find(x):
+        while parent[x] != x:
+            parent[x] = parent[parent[x]]
+            x = parent[x]
+        return x
+
+    for a, b in arcs:
+        if a in parent and b in parent:
+            ra, rb = find(a), find(b)
+            if ra != rb:
+                parent[max(ra, rb)] = min(ra, rb)
+    members = {}
+    for i in ids:
+        members.setdefault(find(i), []).append(i)
+    want = {i: min(group) for group in members.values() for i in group}
+    got = {r["id"]: r["cluster"] for r in sg.threshold_clusters(spark, data_dir, max_weight).collect()}
+    assert got == want
