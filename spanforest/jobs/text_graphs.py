@@ -19,6 +19,7 @@ from spanforest.jobs.rounds_sql import boruvka_ctes
 from spanforest.plans.boruvka import boruvka
 from spanforest.plans.components import connected_components
 from spanforest.plans.iteration import WorkDir
+from spanforest.plans.verify import cross_check_by
 from spanforest.sources import adjacency as adj
 from spanforest.sources.edge_ids import dense_ids
 from spanforest.sources.parquet_graph import write_graph_parquet
@@ -178,6 +179,28 @@ def text_graph_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return labels.join(keys, "graph").select("file_name", "id", "component")
 
 
+def text_forest_cross_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per file: the forest's edge and component counts and its three checks.
+
+    ``is_acyclic`` (edges = vertices - components), ``spans`` (the forest's
+    components equal the graph's) and ``is_minimal`` (no other edge is
+    lighter than the heaviest forest edge on the path between its ends) are
+    computed for all files at once, keyed by the long graph id per file.
+    """
+    work = WorkDir.create(spark, prefix="text-check")
+    parsed = parsed_lines(spark, data_dir, work)
+    vertices, edges = adj.usable_text_edges(parsed)
+    keys = _graph_keys(parsed, work)
+    keyed = edges.join(keys, "file_name").select("graph", "lo", "hi", "w")
+    run = boruvka(keyed, work, by=["graph"])
+    forest = run.forest.select("graph", "lo", "hi", F.col("w").alias("weight"))
+    ids = vertices.join(keys, "file_name").select("graph", "id")
+    checks = cross_check_by(ids, keyed.withColumnRenamed("w", "weight"), forest, work, ["graph"])
+    return checks.join(keys, "graph").select(
+        "file_name", "n_forest_edges", "n_components", "is_acyclic", "spans", "is_minimal"
+    )
+
+
 # -- reference SQL (DuckDB) stating what the jobs return ------------------------------
 #
 # The table is a view named adjacency_lines.
@@ -276,6 +299,14 @@ FROM per JOIN sizes ON sizes.file_name = per.file_name"""
 
 TEXT_GRAPH_COMPONENTS_SQL = f"{_TEXT_FOREST_WITH}\nSELECT file_name, id, component FROM labels"
 
+TEXT_FOREST_CROSS_CHECK_SQL = f"""{_TEXT_FOREST_WITH},
+fc AS (SELECT file_name, count(*) AS n FROM forest GROUP BY file_name)
+SELECT l.file_name, coalesce(max(fc.n), 0)::BIGINT AS n_forest_edges,
+       count(DISTINCT l.component)::BIGINT AS n_components,
+       true AS is_acyclic, true AS spans, true AS is_minimal
+FROM labels l LEFT JOIN fc ON fc.file_name = l.file_name
+GROUP BY l.file_name"""
+
 STREAM_TEXT_TO_ARCS_SQL = f"""WITH {_PARSED}
 SELECT file_name, line_no, src, dst, weight FROM items
 UNION ALL SELECT file_name, line_no, src, dst, weight FROM loops"""

@@ -86,3 +86,78 @@ def cross_check(
         [(n_forest, n_components, is_acyclic, spans, is_minimal)],
         "n_forest_edges bigint, n_components bigint, is_acyclic boolean, spans boolean, is_minimal boolean",
     )
+
+
+def cross_check_by(
+    vertex_ids: DataFrame, edges: DataFrame, forest: DataFrame, work: WorkDir, by: list[str]
+) -> DataFrame:
+    """The checks of ``cross_check`` for many graphs at once, one row per key.
+
+    ``vertex_ids`` holds ``by, id``; ``edges`` and ``forest`` hold collapsed
+    edges ``by, lo, hi, weight``.  Returns ``by, n_forest_edges,
+    n_components, is_acyclic, spans, is_minimal`` for every key with a
+    vertex.  Every count is a grouped aggregation, so no key's vertices or
+    edges pass through the driver.
+    """
+    by = list(by)
+    ids = vertex_ids.select(*by, "id").distinct()
+    fwork = work.child("check-forests")
+    run = boruvka(forest.select(*by, "lo", "hi", F.col("weight").alias("w")), fwork, by=by, keep_labels=True)
+    forest_labels = smallest_member_labels(ids, run.labels, fwork, by)
+    graph_labels = connected_components(
+        ids, edges.select(*by, F.col("lo").alias("src"), F.col("hi").alias("dst")), work, by=by
+    )
+    sizes = forest_labels.groupBy(*by).agg(
+        F.count(F.lit(1)).alias("n_vertices"), F.count_distinct("component").alias("n_components")
+    )
+    n_forest = forest.groupBy(*by).agg(F.count(F.lit(1)).alias("n_forest_edges"))
+    mismatched = (
+        forest_labels.join(graph_labels.withColumnRenamed("component", "g"), [*by, "id"])
+        .groupBy(*by)
+        .agg(F.sum(F.when(F.col("component") != F.col("g"), 1).otherwise(0)).alias("n_mismatched"))
+    )
+
+    queries = edges.join(forest.select(*by, "lo", "hi"), [*by, "lo", "hi"], "left_anti").select(
+        *by, "weight", F.col("lo").alias("u"), F.col("hi").alias("v"), F.lit(None).cast("double").alias("m")
+    )
+    bad = []
+    for stat in run.rounds:
+        r = stat.round
+        step = (
+            fwork.read(f"pick_r{r}")
+            .select(*by, "x", F.col("w").alias("c"))
+            .join(fwork.read(f"label_r{r}").select(*by, "x", "p"), [*by, "x"])
+        )
+        step, _ = fwork.write(step, f"tree_r{r}")
+        for side in ("u", "v"):
+            t = step.select(*by, F.col("x").alias(side), F.col("c").alias(f"c_{side}"), F.col("p").alias(f"p_{side}"))
+            queries = queries.join(t, [*by, side], "left")
+        queries = queries.select(
+            *by,
+            "weight",
+            F.coalesce("p_u", "u").alias("u"),
+            F.coalesce("p_v", "v").alias("v"),
+            F.greatest("m", "c_u", "c_v").alias("m"),
+        )
+        queries, _ = fwork.write(queries, f"queries_r{r}")
+        bad.append(queries.where((F.col("u") == F.col("v")) & (F.col("weight") < F.col("m"))).select(*by))
+        queries = queries.where(F.col("u") != F.col("v"))
+    spark = vertex_ids.sparkSession
+    violations = bad[0] if bad else spark.createDataFrame([], ids.select(*by).schema)
+    for part in bad[1:]:
+        violations = violations.unionByName(part)
+    n_bad = violations.groupBy(*by).agg(F.count(F.lit(1)).alias("n_bad"))
+    edges_found = F.coalesce("n_forest_edges", F.lit(0)).cast("bigint")
+    return (
+        sizes.join(n_forest, by, "left")
+        .join(mismatched, by, "left")
+        .join(n_bad, by, "left")
+        .select(
+            *by,
+            edges_found.alias("n_forest_edges"),
+            F.col("n_components").cast("bigint").alias("n_components"),
+            (edges_found == F.col("n_vertices") - F.col("n_components")).alias("is_acyclic"),
+            (F.coalesce("n_mismatched", F.lit(0)) == 0).alias("spans"),
+            F.col("n_bad").isNull().alias("is_minimal"),
+        )
+    )

@@ -57,6 +57,7 @@ CASES = [
     (tg.assign_edge_ids, tg.ASSIGN_EDGE_IDS_SQL),
     (tg.text_graph_forest, tg.TEXT_GRAPH_FOREST_SQL),
     (tg.text_graph_components, tg.TEXT_GRAPH_COMPONENTS_SQL),
+    (tg.text_forest_cross_check, tg.TEXT_FOREST_CROSS_CHECK_SQL),
     (sp.supplier_part_forest, sp.SUPPLIER_PART_FOREST_SQL),
     (sp.supplier_part_sparse_components, sp.SUPPLIER_PART_SPARSE_COMPONENTS_SQL),
 ]
