@@ -63,19 +63,24 @@ class ChunkEncoder:
 
     def encode(self, text: str) -> bytes:
         """All ids of a whole text, without an end id."""
-        chunks, found = self._chunks, []
-        for chunk in text.replace("\n", " ").split(" "):
-            if chunk:
-                known = chunks.get(chunk)
+        chunks = text.replace("\n", " ").split(" ")
+        found = list(map(self._chunks.get, chunks))
+        if None in found:
+            for i, known in enumerate(found):
                 if known is None:
-                    if len(chunks) >= CACHE_LIMIT:
-                        chunks.clear()
-                    known = self._encode_chunk(chunk)
-                    if len(chunk) < 100:
-                        chunks[chunk] = known
-                found.append(known)
+                    found[i] = self._new_chunk(chunks[i])
         return b"".join(found)
 
+    def _new_chunk(self, chunk: str) -> bytes:
+        known = self._chunks.get(chunk)
+        if known is None:
+            if len(self._chunks) >= CACHE_LIMIT:
+                self._chunks.clear()
+            known = self._encode_chunk(chunk) if chunk else b""
+            if len(chunk) < 100:
+                self._chunks[chunk] = known
+        return known
+
 
 _ENCODERS: dict[str, ChunkEncoder] = {}
 
