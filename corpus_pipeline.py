@@ -12,6 +12,7 @@ from spanforest.llm.common import read_table
 from spanforest.llm.exact_dedup import drop_exact_copies
 from spanforest.llm.langid import drop_unidentified
 from spanforest.llm.packing import pack_for_training
+from spanforest.llm.shared_passages import drop_repeated_passages
 from spanforest.llm.simhash import drop_near_copies
 from spanforest.plans.iteration import WorkDir
 
@@ -19,6 +20,7 @@ STAGES = [
     ("language", drop_unidentified),
     ("exact_dedup", drop_exact_copies),
     ("near_dedup", drop_near_copies),
+    ("shared_passages", drop_repeated_passages),
     ("packing", pack_for_training),
 ]
 
