@@ -14,18 +14,23 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from spanforest.llm.common import read_table, texts, whole_text
+from spanforest.llm.common import read_table, texts
 from spanforest.llm.suffixes import Entries, SuffixLevels, runs_of, slices, unsettled_bands, windows_of
 from spanforest.plans.iteration import WorkDir
 
 _ENTRY = "gram long, tail long, doc_id long, start long, shape int"
-_REST = T.StructType([T.StructField("kept", T.BinaryType()), T.StructField("n_removed", T.LongType()), T.StructField("n_spans", T.LongType())])
+_REST = T.StructType(
+    [
+        T.StructField("passage_rest", T.BinaryType()),
+        T.StructField("passage_removed", T.LongType()),
+        T.StructField("passage_spans", T.LongType()),
+    ]
+)
 _SPAN = "key long, doc_id long, start long, size int"
 
 
@@ -142,42 +147,48 @@ def repeated_spans(documents: DataFrame, work: WorkDir) -> DataFrame:
     return spans.select("doc_id", F.col("spans.start").alias("passage_starts"), F.col("spans.size").alias("passage_sizes"))
 
 
-@F.pandas_udf(_REST)
-def _remaining(text: pd.Series, starts: pd.Series, sizes: pd.Series) -> pd.DataFrame:
-    out = []
-    for whole, start, size in zip(text, starts, sizes):
-        data = whole.encode()
-        if start is None:
-            out.append((data, 0, 0))
-            continue
-        _, start, size = joined_spans(np.zeros(len(start), np.int64), np.asarray(start), np.asarray(size, np.int64))
-        edges = [0, *np.stack([start, start + size], 1).ravel().tolist(), len(data)]
-        kept = b"".join([data[a:b] for a, b in zip(edges[::2], edges[1::2])])
-        out.append((kept, int(size.sum()), len(start)))
-    return pd.DataFrame(out, columns=["kept", "n_removed", "n_spans"])
-
-
-@F.pandas_udf(T.StringType())
-def _whole_characters(kept: pd.Series) -> pd.Series:
-    return kept.map(lambda data: data.decode(errors="ignore"))
+def _remaining(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace the last two columns, a document's spans, by what is left of its text."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, 500):
+            part = batch.slice(at, 500)
+            kept, n_removed, n_spans = [], [], []
+            for text, start, size in zip(part.column("text"), *part.columns[-2:]):
+                data = text.as_buffer().to_pybytes() if text.is_valid else b""
+                if start.is_valid:
+                    start, size = start.values.to_numpy(), size.values.to_numpy().astype(np.int64)
+                    _, start, size = joined_spans(np.zeros(len(start), np.int64), start, size)
+                    edges = [0, *np.stack([start, start + size], 1).ravel().tolist(), len(data)]
+                    kept.append(b"".join([data[a:b] for a, b in zip(edges[::2], edges[1::2])]))
+                    n_removed.append(int(size.sum()))
+                    n_spans.append(len(start))
+                else:
+                    kept.append(data)
+                    n_removed.append(0)
+                    n_spans.append(0)
+            new = [pa.array(kept, pa.binary()), pa.array(n_removed, pa.int64()), pa.array(n_spans, pa.int64())]
+            names = [*part.schema.names[:-2], "passage_rest", "passage_removed", "passage_spans"]
+            yield pa.RecordBatch.from_arrays([*part.columns[:-2], *new], names)
 
 
 def remove_repeated_passages(documents: DataFrame, work: WorkDir) -> DataFrame:
-    """``documents`` with ``passages``: the ``kept`` bytes, ``n_removed`` and ``n_spans``.
-
-    A byte goes if a 50-byte string that covers it also starts in a document with
-    a smaller ``doc_id``, judged on the input.  ``n_spans`` counts maximal removed
-    runs.  A null text counts as empty.  Rows that repeat a ``doc_id`` are one
-    document to each other; with a null ``doc_id`` nothing is removed or
-    compared.  An empty table gives an empty result.
+    """``documents`` with ``passage_rest``, ``passage_removed`` and ``passage_spans``.
+
+    ``passage_rest`` holds the bytes that stay.  A byte goes if a 50-byte string
+    that covers it also starts in a document with a smaller ``doc_id``, judged on
+    the input.  ``passage_removed`` counts the bytes removed, ``passage_spans``
+    their maximal runs.  A null text counts as empty.  Rows that repeat a
+    ``doc_id`` are one document to each other; with a null ``doc_id`` nothing is
+    removed or compared.  An empty table gives an empty result.
     """
-    rest = _remaining(whole_text(), F.col("passage_starts"), F.col("passage_sizes")).alias("passages")
-    columns: list[Column] = [F.col(name) for name in documents.columns]
+    columns = [F.col(name) for name in documents.columns]
+    spans = [F.col("passage_starts"), F.col("passage_sizes")]
     known = documents.where("doc_id is not null").join(repeated_spans(documents, work), "doc_id", "left")
     nameless = documents.where("doc_id is null").withColumns(
         {"passage_starts": F.lit(None).cast("array<long>"), "passage_sizes": F.lit(None).cast("array<int>")}
     )
-    return known.select(*columns, rest).unionByName(nameless.select(*columns, rest))
+    schema = T.StructType([*documents.schema.fields, *_REST.fields])
+    return known.select(*columns, *spans).unionByName(nameless.select(*columns, *spans)).mapInArrow(_remaining, schema)
 
 
 def passages_removed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -187,9 +198,9 @@ def passages_removed(spark: SparkSession, data_dir: str) -> DataFrame:
     return left.select(
         "doc_id",
         F.octet_length("text").cast("long").alias("n_bytes"),
-        "passages.n_removed",
-        "passages.n_spans",
-        F.sha2("passages.kept", 256).alias("kept_sha256"),
+        F.col("passage_removed").alias("n_removed"),
+        F.col("passage_spans").alias("n_spans"),
+        F.sha2("passage_rest", 256).alias("kept_sha256"),
     )
 
 
@@ -197,11 +208,12 @@ def drop_repeated_passages(spark: SparkSession, documents: DataFrame, data_dir:
     """``documents`` without passages of earlier ones; a document with nothing left goes.
 
     ``n_chars`` follows the new text.  A character that a removed span cuts in
-    two goes as a whole.
+    two goes as a whole, and so do replacement characters in a changed text.
     """
     left = remove_repeated_passages(documents, WorkDir.create(spark, prefix="passages"))
-    changed = F.col("passages.n_removed") > 0
-    text = F.when(changed, _whole_characters(F.col("passages.kept"))).otherwise(F.col("text"))
+    changed = F.col("passage_removed") > 0
+    valid = F.make_valid_utf8(F.col("passage_rest").cast("string"))
+    text = F.when(changed, F.replace(valid, F.lit("\ufffd"), F.lit(""))).otherwise(F.col("text"))
     n_chars = F.when(changed, F.char_length("text")).otherwise(F.col("n_chars"))
     return (
         left.withColumn("text", text)

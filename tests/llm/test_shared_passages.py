@@ -43,7 +43,7 @@ def made_up_texts():
 def test_removal_matches_brute_force(spark, partitions):
     texts = made_up_texts()
     left = remove_repeated_passages(documents(spark, texts, partitions=partitions), WorkDir.create(spark))
-    got = {r.doc_id: (bytes(r.passages.kept), r.passages.n_removed, r.passages.n_spans) for r in left.collect()}
+    got = {r.doc_id: (bytes(r.passage_rest), r.passage_removed, r.passage_spans) for r in left.collect()}
     assert [got[i] for i in range(len(texts))] == remaining(texts)
 
 
@@ -81,4 +81,4 @@ def test_stage_and_odd_rows(spark):
     assert drop_repeated_passages(spark, documents(spark, []), "").count() == 0
     nulls = spark.createDataFrame([(None, long), (1, long), (1, long), (2, long)], "doc_id long, text string")
     got = remove_repeated_passages(nulls, WorkDir.create(spark)).collect()
-    assert sorted((str(r.doc_id), r.passages.n_spans) for r in got) == [("1", 0), ("1", 0), ("2", 1), ("None", 0)]
+    assert sorted((str(r.doc_id), r.passage_spans) for r in got) == [("1", 0), ("1", 0), ("2", 1), ("None", 0)]
