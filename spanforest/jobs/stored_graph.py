@@ -13,6 +13,7 @@ them by default.
 
 from __future__ import annotations
 
+import hashlib
 import time
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -177,18 +178,28 @@ def forest_per_component(spark: SparkSession, data_dir: str) -> DataFrame:
     return forest_plans.forest_per_component(graph, result, work)
 
 
+def _input_version(spark: SparkSession, data_dir: str) -> str:
+    """A name for the stored graph's files as they are now."""
+    found = []
+    for table in ("graph_nodes", "graph_arcs"):
+        path = spark._jvm.org.apache.hadoop.fs.Path(f"{data_dir.rstrip('/')}/{table}.parquet")
+        for status in path.getFileSystem(spark._jsc.hadoopConfiguration()).listStatus(path):
+            found.append(f"{status.getPath()} {status.getLen()} {status.getModificationTime()}")
+    return hashlib.sha256("\n".join(sorted(found)).encode()).hexdigest()[:24]
+
+
 def resume_forest(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """The forest by a run that can stop after any round and be resumed.
 
     Every completed round is recorded in ``work_dir`` (by default a fixed
-    folder below the shared work root, named after the data folder), and a
-    new call continues after the last completed round.
+    folder below the shared work root, named after the input's files, their
+    sizes and times), and a new call continues after the last completed round.
+    Changed input therefore starts a new run.
     """
     if work_dir is None:
         from spanforest.plans.iteration import resolve_work_root
 
-        tag = "".join(ch if ch.isalnum() else "_" for ch in data_dir.rstrip("/"))[-80:]
-        work_dir = f"{resolve_work_root(spark)}/spanforest-resume-{tag}"
+        work_dir = f"{resolve_work_root(spark)}/spanforest-resume-{_input_version(spark, data_dir)}"
     work = WorkDir.at(spark, work_dir)
     _, result, _ = _forest(spark, data_dir, work=work, resume=True)
     return forest_plans.forest_arcs(result)

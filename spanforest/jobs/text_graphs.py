@@ -92,7 +92,9 @@ def text_to_parquet(
     adj.malformed_lines(parsed).select("file_name", "line_no", "line").write.mode(mode).parquet(
         f"{target}/malformed"
     )
-    return spark.read.parquet(f"{target}/edges").select("file_name", "src", "dst", "weight", "UniqueID")
+    # With a given schema, folder names that look like numbers stay strings.
+    stored = spark.read.schema(edges.schema).parquet(f"{target}/edges")
+    return stored.select("file_name", "src", "dst", "weight", "UniqueID")
 
 
 def text_graph_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,20 +2,30 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Relative standard error asked of the distinct-count sketch (HyperLogLog++).
 APPROX_RSD = 0.01
 
 
+def weight_sum(column: str) -> Column:
+    """Sum of the non-null weights; NaN if one is NaN, else +Infinity if one is.
+
+    NaN ranks above +Infinity, so the largest weight tells which case holds.  A
+    plain sum would turn +Infinity and -Infinity into NaN.
+    """
+    largest = F.max(column)
+    return F.when(F.isnan(largest) | (largest == float("inf")), largest).otherwise(F.sum(column))
+
+
 def total_weight(edges: DataFrame) -> DataFrame:
     """``total_weight, n_summed`` over arcs with a non-null weight.
 
-    A NaN weight makes the total NaN; an infinite one makes it infinite.
+    A NaN weight makes the total NaN; otherwise +Infinity makes it +Infinity.
     """
     return edges.agg(
-        F.coalesce(F.sum("weight"), F.lit(0.0)).alias("total_weight"),
+        F.coalesce(weight_sum("weight"), F.lit(0.0)).alias("total_weight"),
         F.count("weight").alias("n_summed"),
     )
 

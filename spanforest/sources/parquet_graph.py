@@ -8,6 +8,7 @@ so nulls, NaN and ids above 2^53 survive exactly.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from spanforest.graph import ARC_COLUMNS, STORED_ID, VERTEX_COLUMNS, Graph, check_columns
@@ -32,7 +33,8 @@ def write_graph_parquet(
 
     ``edges`` uses the stored column name ``UniqueID``.  With the default
     mode the call fails if ``path`` already exists; ``partition_by`` (for
-    example a graph key) writes one sub-directory per graph.
+    example a graph key) writes one sub-directory per graph, whose rows are
+    gathered first, so that small graphs are not scattered over many files.
     """
     check_columns(vertices, VERTEX_COLUMNS, "vertices")
     check_columns(edges, {**ARC_COLUMNS, STORED_ID: T.LongType()}, "edges")
@@ -40,6 +42,8 @@ def write_graph_parquet(
     if mode in (ERROR_IF_EXISTS, "error") and _exists(spark, path):
         raise FileExistsError(f"graph directory already exists: {path}")
     for name, df in (("vertices", vertices), ("edges", edges)):
+        if partition_by:  # rebalancing splits a large graph over several tasks
+            df = df.hint("rebalance", *[F.col(name) for name in partition_by])
         writer = df.write.mode(mode)
         if partition_by:
             writer = writer.partitionBy(*partition_by)

@@ -8,10 +8,10 @@ stop neither loses nor repeats rows:
   earlier attempt (idempotent, exactly-once with the checkpoint);
 * file sinks use Spark's own commit log.
 
-Repeated landed lines are removed with ``dropDuplicatesWithinWatermark`` on
-``(file_name, line_no)`` against an event-time watermark on ``landed_at``,
-so deduplication state is bounded; the delay is chosen longer than files
-ever land late.
+Repeated landed lines are removed exactly, however late a copy or a file lands:
+within each micro-batch, then against the keys of earlier batches.  Those are
+stored by bucket of the file name, and a batch reads only the buckets of its own
+files.  A replayed batch never sees the keys of its own earlier attempt.
 """
 
 from __future__ import annotations
@@ -22,10 +22,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from spanforest.operators.summary import weight_sum
 from spanforest.sources import adjacency as adj
 
-# Longer than any file lands late, so late files are never dropped.
-DEDUP_DELAY = "7 days"
+KEY_BUCKETS = 256
 
 
 @dataclass
@@ -43,19 +43,33 @@ class StreamOutput:
 
 
 def read_table_stream(spark: SparkSession, data_dir: str, file_name: str, max_files: int | None = None) -> DataFrame:
-    """A file stream over ``data_dir`` limited to files named ``file_name``."""
-    schema = spark.read.parquet(f"{data_dir.rstrip('/')}/{file_name}").schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", file_name)
+    """A file stream over the table ``file_name``, be it one file or a folder of part files."""
+    table = f"{data_dir.rstrip('/')}/{file_name}"
+    reader = spark.readStream.schema(spark.read.parquet(table).schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(data_dir)
+    path = spark._jvm.org.apache.hadoop.fs.Path(table)
+    if path.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(path).isDirectory():
+        return reader.parquet(table)
+    return reader.option("pathGlobFilter", file_name).parquet(data_dir)
 
 
-def landing_stream(lines: DataFrame, delay: str = DEDUP_DELAY) -> DataFrame:
-    """Landed lines with repeated ``(file_name, line_no)`` rows removed."""
-    return lines.withWatermark("landed_at", delay).dropDuplicatesWithinWatermark(
-        ["file_name", "line_no"]
+def new_lines(batch: DataFrame, batch_id: int, keys_path: str) -> DataFrame:
+    """The batch's lines whose ``(file_name, line_no)`` no earlier batch had, each once.
+
+    Records the batch's keys under ``keys_path`` before it returns.
+    """
+    spark = batch.sparkSession
+    bucket = F.pmod(F.xxhash64("file_name"), F.lit(KEY_BUCKETS)).cast("int")
+    lines = batch.dropDuplicates(["file_name", "line_no"]).withColumn("bucket", bucket)
+    keys = lines.select("file_name", "line_no", "bucket")
+    keys.write.mode("overwrite").partitionBy("bucket").parquet(f"{keys_path}/batch={batch_id:010d}")
+    buckets = [r.bucket for r in keys.select("bucket").distinct().collect()]  # at most KEY_BUCKETS
+    schema = "file_name string, line_no bigint, batch bigint, bucket int"
+    earlier = (
+        spark.read.schema(schema).parquet(keys_path).where((F.col("batch") < batch_id) & F.col("bucket").isin(buckets))
     )
+    return lines.join(earlier, ["file_name", "line_no"], "left_anti").select(batch.columns)
 
 
 def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
@@ -71,13 +85,14 @@ def start_text_to_arcs(lines: DataFrame, out: StreamOutput, available_now: bool
     arcs_path, bad_path = out.table("arcs"), out.table("malformed")
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        parsed = adj.parse_lines(batch, dedupe=False).persist()
+        fresh = new_lines(batch, batch_id, out.table("keys"))
+        parsed = adj.parse_lines(fresh, dedupe=False).persist()
         arcs = adj.all_arcs(parsed).select("file_name", "line_no", "src", "dst", "weight")
         _write_batch(arcs, arcs_path, batch_id)
         _write_batch(adj.malformed_lines(parsed), bad_path, batch_id)
         parsed.unpersist()
 
-    writer = landing_stream(lines).writeStream.foreachBatch(sink).option("checkpointLocation", out.checkpoint)
+    writer = lines.writeStream.foreachBatch(sink).option("checkpointLocation", out.checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
@@ -93,14 +108,14 @@ def read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 
 def start_malformed_lines(lines: DataFrame, out: StreamOutput, available_now: bool = True) -> StreamingQuery:
-    """Quarantine unparseable lines, with their ``landed_at``, in a file sink."""
-    parsed = adj.parse_lines(landing_stream(lines), dedupe=False)
-    bad = adj.malformed_lines(parsed).select("file_name", "line_no", "line", "landed_at")
-    writer = (
-        bad.writeStream.format("parquet")
-        .option("path", out.table("malformed"))
-        .option("checkpointLocation", out.checkpoint)
-    )
+    """Quarantine unparseable lines, with their ``landed_at``, in an appended table."""
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        parsed = adj.parse_lines(new_lines(batch, batch_id, out.table("keys")), dedupe=False)
+        bad = adj.malformed_lines(parsed).select("file_name", "line_no", "line", "landed_at")
+        _write_batch(bad, out.table("malformed"), batch_id)
+
+    writer = lines.writeStream.foreachBatch(sink).option("checkpointLocation", out.checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
@@ -110,7 +125,7 @@ def start_graph_totals(arcs: DataFrame, out: StreamOutput, available_now: bool =
     totals = arcs.agg(
         F.count(F.lit(1)).alias("n_arcs"),
         F.count("weight").alias("n_summed"),
-        F.sum("weight").alias("total_weight"),
+        weight_sum("weight").alias("total_weight"),
     )
     path = out.table("totals")
 

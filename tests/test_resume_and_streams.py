@@ -4,6 +4,9 @@ import datetime as dt
 import os
 
 from spanforest import Graph, WorkDir, spanning_forest
+from spanforest.jobs.stored_graph import resume_forest
+from spanforest.jobs.text_graphs import text_to_parquet
+from spanforest.operators.summary import total_weight
 from spanforest.plans.forest import forest_arcs
 from spanforest.streaming import jobs as st
 
@@ -99,3 +102,59 @@ def test_totals_stream(spark, scratch):
     row = st.totals_table(spark, out).first()
     assert (row["n_arcs"], row["n_summed"], row["total_weight"]) == (3, 2, 3.5)
     assert st.totals_table(spark, st.StreamOutput(os.path.join(scratch, "none"))).first()["n_arcs"] == 0
+
+
+def test_late_files_and_late_copies_of_a_folder_table(spark, scratch):
+    """Made-up files: one lands 20 days behind the others, one line is copied 20 days later."""
+    table = os.path.join(scratch, "adjacency_lines.parquet")
+
+    def day(n):
+        return dt.datetime(2026, 1, n)
+
+    outs = [st.StreamOutput(os.path.join(scratch, name)) for name in ("arcs", "bad")]
+    landed = [
+        [("new.adj", 1, "1:2 (1.0)", day(27)), ("new.adj", 2, "x", day(27))],
+        [("old.adj", 1, "3:4 (2.0)", day(7)), ("old.adj", 2, "y", day(7))],
+        [("new.adj", 1, "1:2 (1.0)", day(7)), ("old.adj", 2, "y", day(27))],
+    ]
+    for rows in landed:
+        land(spark, table, rows)
+        lines = st.read_table_stream(spark, scratch, "adjacency_lines.parquet")
+        st.start_text_to_arcs(lines, outs[0]).awaitTermination()
+        st.start_malformed_lines(lines, outs[1]).awaitTermination()
+    arcs = st.read_batches(spark, outs[0].table("arcs"), "file_name string").collect()
+    assert sorted((r.file_name, r.src, r.dst) for r in arcs) == [("new.adj", 1, 2), ("old.adj", 3, 4)]
+    for out in outs:
+        bad = st.read_batches(spark, out.table("malformed"), "file_name string").collect()
+        assert sorted((r.file_name, r.line_no) for r in bad) == [("new.adj", 2), ("old.adj", 2)]
+
+
+def test_replayed_batch_ignores_its_own_keys(spark, scratch):
+    batch = spark.createDataFrame([("a", 1, "1:", None), ("a", 1, "1:", None)], LINE_SCHEMA)
+    keys = os.path.join(scratch, "keys")
+    assert [st.new_lines(batch, i, keys).count() for i in (0, 0, 1)] == [1, 1, 0]
+
+
+def test_changed_weight_gives_a_new_resumed_forest(spark, scratch):
+    for weight in (5.0, 7.0):
+        arcs = [(1, 2, weight, 0), (2, 1, weight, 1)]
+        spark.createDataFrame(arcs, "src long, dst long, weight double, UniqueID long").write.mode("overwrite").parquet(
+            f"{scratch}/graph_arcs.parquet"
+        )
+        nodes = spark.createDataFrame([(1, "a"), (2, None)], "id long, label string")
+        nodes.write.mode("overwrite").parquet(f"{scratch}/graph_nodes.parquet")
+        assert [r.weight for r in resume_forest(spark, scratch).collect()] == [weight]
+
+
+def test_infinite_weights_of_both_signs(spark):
+    inf = float("inf")
+    sums = [total_weight(spark.createDataFrame([(x,) for x in w], "weight double")).first() for w in ([inf, -inf, None], [-inf, 1.0], [])]
+    assert [tuple(r) for r in sums] == [(inf, 2), (-inf, 2), (0.0, 0)]
+
+
+def test_numeric_file_names_stay_strings_in_few_files(spark, scratch):
+    rows = [(f"{i:03d}", n, f"{n}:{n + 1} (1.0)", None) for i in (1, 2) for n in range(50)]
+    spark.createDataFrame(rows, LINE_SCHEMA).repartition(8).write.parquet(f"{scratch}/adjacency_lines.parquet")
+    stored = text_to_parquet(spark, scratch, target=f"{scratch}/graphs")
+    assert {r.file_name for r in stored.select("file_name").distinct().collect()} == {"001", "002"}
+    assert len(spark.read.parquet(f"{scratch}/graphs/vertices").inputFiles()) == 2
