@@ -15,7 +15,7 @@ import regex
 from tokenizers import Tokenizer
 
 END = 2
-CACHE_LIMIT = 500_000
+CACHE_LIMIT = 600_000  # frequent words come early, so a full cache keeps what it has
 _PLAIN = regex.compile(r"[!-~¡-ÿ]+")
 
 
@@ -55,9 +55,9 @@ class ChunkEncoder:
         for part in self._words.findall(chunk.lower()):
             known = self._parts.get(part)
             if known is None:
-                if len(self._parts) >= CACHE_LIMIT:
-                    self._parts.clear()
-                known = self._parts[part] = self._encode_part(part)
+                known = self._encode_part(part)
+                if len(self._parts) < CACHE_LIMIT:
+                    self._parts[part] = known
             ids.append(known)
         return b"".join(ids)
 
@@ -74,10 +74,8 @@ class ChunkEncoder:
     def _new_chunk(self, chunk: str) -> bytes:
         known = self._chunks.get(chunk)
         if known is None:
-            if len(self._chunks) >= CACHE_LIMIT:
-                self._chunks.clear()
             known = self._encode_chunk(chunk) if chunk else b""
-            if len(chunk) < 100:
+            if len(chunk) < 100 and len(self._chunks) < CACHE_LIMIT:
                 self._chunks[chunk] = known
         return known
 
