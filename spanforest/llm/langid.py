@@ -9,14 +9,15 @@ names the language.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from spanforest.llm.common import read_table, texts, without
+from spanforest.llm.common import read_table
 
 UNDETERMINED = "und"
 PROFILE = 400
@@ -110,8 +111,10 @@ def learn_profiles(labelled: DataFrame, size: int = PROFILE) -> dict[str, np.nda
     return {lang: np.array(grams, np.int64) for lang, grams in profiles.items()}
 
 
-def identify(documents: DataFrame, profiles: dict[str, np.ndarray], size: int = PROFILE) -> DataFrame:
-    """``doc_id, lang_pred, score`` for every document, from its whole text alone.
+def identify(
+    documents: DataFrame, profiles: dict[str, np.ndarray], size: int = PROFILE, columns: Sequence[str] = ("doc_id",)
+) -> DataFrame:
+    """``columns``, ``lang_pred`` and ``score`` of every document, from its whole text alone.
 
     ``lang_pred`` is the language of the nearest profile, ties to the first in
     alphabetical order; ``und`` if the text is null, has no letter, or nothing
@@ -137,17 +140,21 @@ def identify(documents: DataFrame, profiles: dict[str, np.ndarray], size: int =
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [nearest(text.as_py()) for text in batch.column("text")]
-            yield pa.RecordBatch.from_arrays(
-                [
-                    batch.column("doc_id"),
-                    pa.array([x for x, _ in found], pa.string()),
-                    pa.array([x for _, x in found], pa.float64()),
-                ],
-                ["doc_id", "lang_pred", "score"],
-            )
+            for at in range(0, batch.num_rows, 500):
+                part = batch.slice(at, 500)
+                found = [nearest(text.as_py()) for text in part.column("text")]
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        *(part.column(name) for name in columns),
+                        pa.array([x for x, _ in found], pa.string()),
+                        pa.array([x for _, x in found], pa.float64()),
+                    ],
+                    [*columns, "lang_pred", "score"],
+                )
 
-    return documents.select("doc_id", "text").mapInArrow(scan, "doc_id long, lang_pred string, score double")
+    new = [T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType())]
+    schema = T.StructType([*documents.select(*columns).schema.fields, *new])
+    return documents.select(*dict.fromkeys([*columns, "text"])).mapInArrow(scan, schema)
 
 
 def held_out() -> Column:
@@ -163,6 +170,9 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def drop_unidentified(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
-    """``documents`` without those whose language cannot be told: no text, or no letter in it."""
-    found = identify(documents, learn_profiles(documents.where(~held_out())))
-    return without(documents, found.where(F.col("lang_pred") == UNDETERMINED))
+    """``documents`` without those whose language cannot be told: no text, or no letter in it.
+
+    Where no label was there to learn from, every text with a letter stays.
+    """
+    found = identify(documents, learn_profiles(documents.where(~held_out())), columns=documents.columns)
+    return found.where((F.col("lang_pred") != UNDETERMINED) | F.col("text").rlike(r"\p{L}")).select(documents.columns)

@@ -51,3 +51,9 @@ def test_stage_drops_only_what_has_no_language(spark):
     kept = drop_unidentified(spark, docs, "")
     assert kept.columns == docs.columns and sorted(r.doc_id for r in kept.collect()) == [0, 3, 4]
     assert drop_unidentified(spark, documents(spark, []), "").count() == 0
+
+
+def test_stage_keeps_texts_when_no_label_was_learned(spark):
+    rows = [(i, text, None, "made up", 0, "x", 1) for i, text in enumerate(["the of and", None, "12 %", "日本語", "é"])]
+    kept = drop_unidentified(spark, spark.createDataFrame(rows, DOCUMENTS), "")
+    assert sorted(r.doc_id for r in kept.collect()) == [0, 3, 4]
