@@ -29,6 +29,22 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-def without(documents: DataFrame, dropped: DataFrame) -> DataFrame:
-    """``documents`` whose ``doc_id`` is not in ``dropped``; all columns stay."""
-    return documents.join(dropped.select("doc_id").distinct(), "doc_id", "left_anti").select(documents.columns)
+def row_key(digest: Column | None = None) -> Column:
+    """What a row is known by: its ``doc_id``, null after all others, and the SHA-256 of its whole text.
+
+    ``digest`` is that hash as lowercase hex, where it is at hand.
+    """
+    return F.struct(
+        F.col("doc_id").isNull().alias("nameless"),
+        F.coalesce("doc_id", F.lit(0)).alias("doc_id"),
+        (F.sha2(whole_text(), 256) if digest is None else digest).alias("digest"),
+    )
+
+
+def only(documents: DataFrame, kept: DataFrame) -> DataFrame:
+    """One row of ``documents`` for each ``row_key`` in ``kept``; all columns stay.
+
+    Of rows that repeat both id and text, any one stays.
+    """
+    keyed = documents.withColumn("row_key", row_key())
+    return keyed.join(kept.select("row_key"), "row_key", "left_semi").dropDuplicates(["row_key"]).select(documents.columns)

@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spanforest.llm.common import read_table, texts, without
+from spanforest.llm.common import only, read_table, row_key, texts
 from spanforest.llm.cuckoo import CuckooIndex
 
 _PARTIAL = "digest binary, doc_id long, n long, retired boolean"
@@ -98,4 +98,4 @@ def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def drop_exact_copies(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
     """``documents`` with one row per distinct text: the one with the largest ``doc_id``."""
-    return without(documents, exact_groups(documents).where(~F.col("kept")))
+    return only(documents, exact_groups(documents).where("kept").select(row_key(F.col("text_sha256")).alias("row_key")))

@@ -24,8 +24,9 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from spanforest.llm.common import read_table, texts, without
+from spanforest.llm.common import only, read_table, row_key, whole_text
 from spanforest.plans.components import connected_components
 from spanforest.plans.iteration import WorkDir
 
@@ -62,8 +63,8 @@ def majority_bits(hashes: np.ndarray) -> int:
     return fingerprint
 
 
-def fingerprints(documents: DataFrame, words: int = 3) -> DataFrame:
-    """``doc_id, bits``: the SimHash of every whole text, as a signed long."""
+def fingerprints(documents: DataFrame, words: int = 3, name: str = "doc_id") -> DataFrame:
+    """``bits``, the SimHash of every whole text as a signed long, beside the column ``name``."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -71,9 +72,10 @@ def fingerprints(documents: DataFrame, words: int = 3) -> DataFrame:
                 majority_bits(np.array(shingle_hashes(text.as_py(), words), np.uint64)) for text in batch.column("text")
             ]
             signed = pa.array(np.array(bits, np.uint64).view(np.int64))
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), signed], ["doc_id", "bits"])
+            yield pa.RecordBatch.from_arrays([batch.column(name), signed], [name, "bits"])
 
-    return texts(documents).mapInArrow(scan, "doc_id long, bits long")
+    named = documents.select(name, whole_text())
+    return named.mapInArrow(scan, T.StructType([named.schema[name], T.StructField("bits", T.LongType())]))
 
 
 def _turned(bits: Column, places: int) -> Column:
@@ -169,6 +171,14 @@ def near_links(prints: DataFrame, work: WorkDir, max_bits: int = 2, large_bucket
     return small.unionByName(large).distinct()
 
 
+def linked_prints(prints: DataFrame, work: WorkDir, max_bits: int = 2) -> DataFrame:
+    """``bits, component``: the smallest ``id`` among the ``prints`` that links connect with each one."""
+    links, _ = work.write(near_links(prints, work, max_bits), "links")
+    linked = links.select(F.col("src").alias("id")).union(links.select("dst"))
+    components = connected_components(linked, links, work)
+    return prints.join(components, "id", "left").select("bits", F.coalesce("component", "id").alias("component"))
+
+
 def near_groups(documents: DataFrame, work: WorkDir, words: int = 3, max_bits: int = 2) -> DataFrame:
     """``doc_id, fingerprint, component_id`` for every document.
 
@@ -184,11 +194,7 @@ def near_groups(documents: DataFrame, work: WorkDir, words: int = 3, max_bits: i
     prints, _ = work.write(
         marked.where("doc_id is not null").groupBy("bits").agg(F.min("doc_id").alias("id")), "distinct_fingerprints"
     )
-    links, _ = work.write(near_links(prints, work, max_bits), "links")
-    linked = links.select(F.col("src").alias("id")).union(links.select("dst"))
-    components = connected_components(linked, links, work)
-    grouped = prints.join(components, "id", "left").select("bits", F.coalesce("component", "id").alias("component"))
-    return marked.join(grouped, "bits", "left").select(
+    return marked.join(linked_prints(prints, work, max_bits), "bits", "left").select(
         "doc_id",
         F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"),
         F.when(F.col("doc_id").isNotNull(), F.col("component")).alias("component_id"),
@@ -201,6 +207,13 @@ def simhash_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def drop_near_copies(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
-    """``documents`` with one row per near-duplicate group: its smallest ``doc_id``."""
-    groups = near_groups(documents, WorkDir.create(spark, prefix="simhash"))
-    return without(documents, groups.where("doc_id != component_id"))
+    """``documents`` with one row per near-duplicate group: its smallest ``doc_id``.
+
+    Fingerprints are linked by themselves, so texts that share an id, or have
+    none, are told apart.
+    """
+    work = WorkDir.create(spark, prefix="simhash")
+    marked = fingerprints(documents.withColumn("row_key", row_key()), name="row_key")
+    first, _ = work.write(marked.groupBy("bits").agg(F.min("row_key").alias("row_key")), "distinct_fingerprints")
+    groups = linked_prints(first.select("bits", F.col("bits").alias("id")), work)
+    return only(documents, first.join(groups, "bits").groupBy("component").agg(F.min("row_key").alias("row_key")))

@@ -36,6 +36,12 @@ def test_stage_keeps_columns_and_one_row_per_text(spark):
     assert sorted(r.doc_id for r in left.collect()) == [3, 4, 5, 7, 8, 9]
 
 
+def test_stage_tells_rows_apart_by_id_and_text(spark):
+    rows = [(1, "a"), (1, "a"), (2, "b"), (2, "c"), (3, "b"), (None, "a"), (None, "d"), (None, "d")]
+    left = drop_exact_copies(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
+    assert sorted(map(tuple, left.collect()), key=str) == sorted([(1, "a"), (2, "c"), (3, "b"), (None, "d")], key=str)
+
+
 def test_empty_table_and_null_ids(spark):
     assert exact_groups(documents(spark, [])).count() == 0
     odd = spark.createDataFrame([(None, "a"), (1, "a"), (1, "a"), (None, "b")], "doc_id long, text string")

@@ -75,3 +75,10 @@ def test_stage_keeps_the_smallest_id_and_empty_input(spark):
     nulls = spark.createDataFrame([(None, "a"), (1, "a"), (1, "a"), (2, None)], "doc_id long, text string")
     got = near_groups(nulls, WorkDir.create(spark)).collect()
     assert sorted((str(r.doc_id), str(r.component_id)) for r in got) == [("1", "1"), ("1", "1"), ("2", "2"), ("None", "None")]
+
+
+def test_stage_tells_rows_apart_by_id_and_text(spark):
+    one, two, three = "one two three four", "five six seven", "eight nine ten"
+    rows = [(1, one), (1, one), (2, one.upper()), (2, two), (None, two.upper()), (None, three), (None, three.upper())]
+    left = drop_near_copies(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
+    assert sorted(((r.doc_id, r.text.lower()) for r in left), key=str) == [(1, one), (2, two), (None, three)]
