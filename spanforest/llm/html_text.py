@@ -6,12 +6,15 @@ of each group: these costs are the capacities from the content terminal and to
 the boilerplate terminal.  Groups that follow each other, or that share much of
 their path in the page's tree, are linked by smoothness edges.  The minimum cut
 is the labelling of least total cost; blocks on the content side are the text.
+
+A class word such as "sidebar", or a form, marks a section as boilerplate.  Some
+pages have one around everything, where it says nothing; see ``wrappers``.
 """
 
 from __future__ import annotations
 
 import re
-from collections import deque
+from collections import Counter, deque
 from collections.abc import Iterator
 from html import unescape
 from typing import NamedTuple
@@ -38,7 +41,7 @@ INLINE = frozenset(
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # A start tag that ends an open element of these kinds.
 ENDS = {"li": {"li", "p"}, "dt": {"dt", "dd", "p"}, "dd": {"dt", "dd", "p"}, "tr": {"tr", "td", "th", "p"}, "td": {"td", "th", "p"}, "th": {"td", "th", "p"}}
-FURNITURE = frozenset("nav aside footer form button menu dialog head".split())
+FURNITURE = frozenset("nav aside footer button menu dialog head".split())
 MAIN = frozenset("article main".split())
 
 _WORD_START = r"(?:^|[\s_-])"
@@ -55,9 +58,12 @@ class Block(NamedTuple):
     text: str
     linked: int  # characters inside links
     path: tuple[int, ...]  # numbers of the open elements
-    furniture: bool  # inside navigation, a form, a footer and the like
+    furniture: bool  # inside navigation, a footer and the like
     main: bool  # inside the page's article
-    named: int  # class and id words: content over 0, boilerplate under 0
+    named: bool  # the nearest telling class or id word speaks for content
+    signs: tuple[int, ...]  # open elements that are forms or have boilerplate words
+    forms: tuple[int, ...]  # those of them that are forms without such words
+    holder: int  # innermost open element that is an article or named like one, or 0
 
 
 class _Element(NamedTuple):
@@ -65,22 +71,27 @@ class _Element(NamedTuple):
     number: int
     furniture: bool
     main: bool
-    named: int
+    named: bool
+    signs: tuple[int, ...]
+    forms: tuple[int, ...]
+    holder: int
 
 
 def _element(tag: str, rest: str, number: int, parent: _Element) -> _Element:
     names = " ".join("".join(found) for found in _NAMES.findall(rest)) if "=" in rest else ""
     boilerplate = bool(names and BOILERPLATE_NAMES.search(names)) and tag not in ("html", "body", *MAIN)
-    named = -1 if boilerplate else 1 if names and CONTENT_NAMES.search(names) else parent.named
-    furniture = parent.furniture or tag in FURNITURE or boilerplate or tag == "header" and not parent.main
-    if rest and _HIDDEN.search(rest):
-        furniture, named = True, -1
-    return _Element(tag, number, furniture, (parent.main or tag in MAIN) and not furniture, named)
+    content = not boilerplate and bool(names and CONTENT_NAMES.search(names))
+    furniture = parent.furniture or tag in FURNITURE or tag == "header" and not parent.main or bool(rest and _HIDDEN.search(rest))
+    signs = (*parent.signs, number) if boilerplate or tag == "form" else parent.signs
+    forms = (*parent.forms, number) if tag == "form" and not boilerplate else parent.forms
+    holder = number if tag in MAIN or content and tag not in ("html", "body", "form") else parent.holder
+    main = (parent.main or tag in MAIN) and not furniture
+    return _Element(tag, number, furniture, main, content or parent.named and not boilerplate, signs, forms, holder)
 
 
 def blocks_of(html: str) -> list[Block]:
     """Text blocks in page order, white space inside each turned into one space."""
-    stack = [_Element("", 0, False, False, 0)]
+    stack = [_Element("", 0, False, False, False, (), (), 0)]
     out: list[Block] = []
     parts: list[str] = []
     linked, in_link, number, at = 0, 0, 0, 0
@@ -90,7 +101,7 @@ def blocks_of(html: str) -> list[Block]:
         text = " ".join(unescape("".join(parts)).split()) if parts else ""
         if text:
             top = stack[-1]
-            out.append(Block(text, linked, tuple([e.number for e in stack]), top.furniture, top.main, top.named))
+            out.append(Block(text, linked, tuple([e.number for e in stack]), *top[2:]))
         parts.clear()
         linked = 0
 
@@ -131,13 +142,40 @@ def blocks_of(html: str) -> list[Block]:
     return out
 
 
+def wrappers(blocks: list[Block]) -> set[int]:
+    """Signs of boilerplate that stand around the page's text instead of beside it.
+
+    The text is what the article with most unlinked text holds outside of signs
+    of its own, or the whole page if no element is an article or named like one.
+    A sign around over half of it is a wrapper, unless more text stands free of
+    signs; so is a form around over half of the page.
+    """
+    held: Counter[int] = Counter()
+    around: dict[int, Counter[int]] = {}
+    for block in blocks:
+        if block.furniture:
+            continue
+        size = max(0, len(block.text) - block.linked)
+        for holder in {0, block.holder}:
+            if not holder or not block.signs or block.signs[-1] <= holder:
+                held[holder] += size
+                around.setdefault(holder, Counter()).update(dict.fromkeys(block.signs, size))
+    text = max((x for x in held if x and held[x]), key=held.__getitem__, default=0)
+    forms = {form for block in blocks for form in block.forms}
+    found = {sign for sign, size in around.get(0, {}).items() if sign in forms and 2 * size > held[0]}
+    free = sum(max(0, len(b.text) - b.linked) for b in blocks if not b.furniture and found.issuperset(b.signs))
+    if held[text] > free:
+        found |= {sign for sign, size in around[text].items() if 2 * size > held[text]}
+    return found
+
+
 def label_costs(group: list[Block]) -> tuple[float, float]:
     """What it costs to call a group boilerplate, and what to call it content."""
     first, length = group[0], sum(len(b.text) for b in group)
     links = sum(b.linked for b in group) / length
     sentences = sum(b.text[-1] in ".!?…:\"'»”。！？" for b in group) / len(group)
-    content = min(length, 2000) / 400 * (1 - links) + sentences + 6 * first.main + 2 * (first.named > 0)
-    boilerplate = 0.5 + 4 * links + 1000 * first.furniture + 3 * (first.named < 0)
+    content = min(length, 2000) / 400 * (1 - links) + sentences + 6 * first.main + 2 * first.named
+    boilerplate = 0.5 + 4 * links + 1000 * first.furniture
     return content, boilerplate
 
 
@@ -176,7 +214,11 @@ def minimum_cut(costs: list[tuple[float, float]], edges: list[tuple[int, int, fl
 def main_text(html: str | None) -> str:
     """The article's blocks in page order, joined by line breaks; empty if there are none."""
     groups: list[list[Block]] = []
-    for block in blocks_of(html or ""):
+    blocks = blocks_of(html or "")
+    around = wrappers(blocks) if any(block.signs for block in blocks) else set()
+    for block in blocks:
+        if not around.issuperset(block.signs):
+            block = block._replace(furniture=True)
         last = groups[-1][-1] if groups else None
         if last and last.path[:-1] == block.path[:-1] and last[3:] == block[3:]:
             groups[-1].append(block)

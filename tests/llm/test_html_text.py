@@ -23,6 +23,17 @@ def test_page_without_semantic_elements():
     assert main_text(page) == f"{LONG.strip()}\nEnd\n{LONG.strip()}"
 
 
+def test_wrappers_round_the_page_do_not_hide_its_article():
+    side = f'<div class="sidebar"><p>{LONG}</p></div><div id="comments"><article><p>A made up reply.</p></article></div>'
+    for start, end in [
+        ('<div class="content-sidebar-wrap"><main>', f"</main>{side}</div>"),
+        ('<div class="site has-sidebar"><article>', f"</article>{side}</div>"),
+        ('<form id="aspnetForm"><div>', f"</div>{side}</form>"),
+        ('<div class="site has-sidebar"><form><div class="entry-content">', f"</div></form>{side}</div>"),
+    ]:
+        assert main_text(f"<body>{start}<p>{LONG}</p><p>{LONG}</p>{end}</body>") == f"{LONG.strip()}\n{LONG.strip()}", start
+
+
 def test_cut_is_the_cheapest_labelling():
     rng = random.Random(3)
     for _ in range(200):
