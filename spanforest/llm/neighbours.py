@@ -72,13 +72,18 @@ class HashTables:
 
 
 def usable(vectors: DataFrame) -> DataFrame:
-    """``vec_id, vector`` in double precision, without null, zero, null-holding or non-finite vectors."""
+    """``vec_id, vector`` in double precision, without null, zero, null-holding or non-finite vectors.
+
+    Every id has one row; where its vectors differ, the smallest in array order counts.
+    """
     x = F.col("vector")
     finite = F.forall(x, lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < float("inf")))
     return (
         vectors.where("vec_id is not null and embedding is not null")
         .select("vec_id", F.col("embedding").cast("array<double>").alias("vector"))
         .where(finite & F.exists(x, lambda v: v != 0))
+        .groupBy("vec_id")
+        .agg(F.min("vector").alias("vector"))
     )
 
 
@@ -120,7 +125,7 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10) -> D
     """
     spark = vectors.sparkSession
     schema = "query_id long, rank int, vec_id long, score double"
-    vectors, queries = usable(vectors), usable(queries).dropDuplicates(["vec_id"])
+    vectors, queries = usable(vectors), usable(queries)
     sample = vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE).collect()
     if not sample:
         return spark.createDataFrame([], schema)

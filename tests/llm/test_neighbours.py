@@ -45,3 +45,11 @@ def test_few_odd_and_repeated_vectors(spark):
         assert mine == exact(vectors, query, 10)
     assert {r.query_id for r in got} == {0, 1, 2, 8, 9}
     assert nearest_neighbours(data.limit(0), data.limit(0)).count() == 0
+
+
+def test_rows_that_repeat_an_id_take_one_place(spark):
+    vectors = [[1, i / 10] for i in range(15)]
+    data = table(spark, vectors)
+    stored = data.union(data.where("vec_id = 1").crossJoin(spark.range(12)).select(data.columns))
+    got = nearest_neighbours(stored, data.where("vec_id = 0")).orderBy("rank").collect()
+    assert [(r.score, r.vec_id) for r in got] == exact(vectors, 0, 10)
