@@ -44,7 +44,8 @@ def row_key(digest: Column | None = None) -> Column:
 def only(documents: DataFrame, kept: DataFrame) -> DataFrame:
     """One row of ``documents`` for each ``row_key`` in ``kept``; all columns stay.
 
-    Of rows that repeat both id and text, any one stays.
+    Of rows that repeat both id and text, any one stays.  Columns of ``documents``
+    may have any name.
     """
-    keyed = documents.withColumn("row_key", row_key())
-    return keyed.join(kept.select("row_key"), "row_key", "left_semi").dropDuplicates(["row_key"]).select(documents.columns)
+    keyed = documents.select(F.struct("*").alias("row"), row_key().alias("row_key"))
+    return keyed.join(kept.select("row_key"), "row_key", "left_semi").dropDuplicates(["row_key"]).select("row.*")

@@ -97,5 +97,8 @@ def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def drop_exact_copies(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
-    """``documents`` with one row per distinct text: the one with the largest ``doc_id``."""
+    """``documents`` with one row per distinct text: the one with the largest ``doc_id``.
+
+    Null and empty texts are equal, so one of them stays; an empty table stays empty.
+    """
     return only(documents, exact_groups(documents).where("kept").select(row_key(F.col("text_sha256")).alias("row_key")))

@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 from spanforest.llm.common import read_table
 
 UNDETERMINED = "und"
+FOREIGN_SCORE = 0.2  # a text that scores less shares next to no n-grams with any learned language
 PROFILE = 400
 LONGEST = 3
 SLICE = 1 << 20
@@ -169,10 +170,19 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", held_out().alias("held_out"), "lang_pred", "score")
 
 
-def drop_unidentified(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
-    """``documents`` without those whose language cannot be told: no text, or no letter in it.
+def drop_unidentified(
+    spark: SparkSession, documents: DataFrame, data_dir: str, least_score: float = FOREIGN_SCORE
+) -> DataFrame:
+    """``documents`` in a language that the labelled ones are written in.
 
-    Where no label was there to learn from, every text with a letter stays.
+    A document goes if its text is null or has no letter, or if even the nearest
+    profile is so far away that the score stays under ``least_score``: another
+    script, encoded data, random letters.  Where no label was there to learn from,
+    every text with a letter stays.  An empty table stays empty.
     """
-    found = identify(documents, learn_profiles(documents.where(~held_out())), columns=documents.columns)
-    return found.where((F.col("lang_pred") != UNDETERMINED) | F.col("text").rlike(r"\p{L}")).select(documents.columns)
+    profiles = learn_profiles(documents.where(~held_out()))
+    rows = documents.select(F.struct("*").alias("row"), "text")
+    found = identify(rows, profiles, columns=["row"])
+    known = F.col("lang_pred") != UNDETERMINED
+    kept = known & (F.col("score") >= least_score) if profiles else F.col("row.text").rlike(r"\p{L}")
+    return found.where(kept).select("row.*")

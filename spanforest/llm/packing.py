@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spanforest.llm.common import read_table, texts, tokenizer_file
-from spanforest.llm.wordbpe import END, encoder
+from spanforest.llm.wordbpe import CACHE_LIMIT, END, encoder
 
 WORD = 4  # bytes of an id
 CAPACITY = 4096
@@ -94,14 +94,18 @@ class Packer:
 
 
 def pack(
-    documents: DataFrame, vocabulary: str, capacity: int = CAPACITY, open_windows: int = OPEN_WINDOWS
+    documents: DataFrame,
+    vocabulary: str,
+    capacity: int = CAPACITY,
+    open_windows: int = OPEN_WINDOWS,
+    cache: int = CACHE_LIMIT,
 ) -> DataFrame:
     """Cut all documents into pieces and pack these into sequences of ``capacity`` ids.
 
     A document's ids are those of its whole text, then the end id; a null or
     empty text has the end id only.  Every id lies in exactly one piece.  Each
     Spark partition packs its own rows as they come, so nothing is shuffled
-    and memory holds ``open_windows`` sequences.
+    and memory holds ``open_windows`` sequences and the ids of ``cache`` words.
 
     Returns per piece: ``doc_id``, ``start`` (the document's ids before it),
     ``ids`` (little-endian unsigned 32-bit), ``doc_tokens``, ``sequence_id`` and
@@ -110,7 +114,7 @@ def pack(
     """
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder(vocabulary).encode
+        encode = encoder(vocabulary, cache).encode
         end = END.to_bytes(WORD, "little")
         packer = Packer(capacity, open_windows)
         sequence_id = TaskContext.get().partitionId() << 33
@@ -160,5 +164,10 @@ def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pack_for_training(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
-    """The packed pieces with their ids, ready for a training job."""
-    return pack(documents, tokenizer_file("word_bpe_49k.json"))
+    """The packed pieces with their ids, ready for a training job.
+
+    Fewer words are cached than by default, because the workers also serve the
+    stages before this one.  A null or empty text is packed as its end id alone,
+    and an empty table gives no pieces.
+    """
+    return pack(documents, tokenizer_file("word_bpe_49k.json"), cache=CACHE_LIMIT // 4)

@@ -210,7 +210,8 @@ def drop_near_copies(spark: SparkSession, documents: DataFrame, data_dir: str) -
     """``documents`` with one row per near-duplicate group: its smallest ``doc_id``.
 
     Fingerprints are linked by themselves, so texts that share an id, or have
-    none, are told apart.
+    none, are told apart.  Texts without a word form one group, nulls included; an
+    empty table stays empty.
     """
     work = WorkDir.create(spark, prefix="simhash")
     marked = fingerprints(documents.withColumn("row_key", row_key()), name="row_key")

@@ -217,15 +217,19 @@ class SuffixLevels:
         order = np.argsort(key, kind="stable")  # two sorted runs: a linear merge
         self._levels[-2:] = [(key[order], Entries.join([first, second]).take(order))]
 
+    def __len__(self) -> int:
+        return sum(len(key) for key, _ in self._levels)
+
     def entries(self) -> Entries:
         while len(self._levels) > 1:
             self._merge_last()
         return self._levels[0][1] if self._levels else Entries.empty()
 
 
-def unsettled_bands(entries: Entries) -> tuple[np.ndarray, ...]:
+def unsettled_bands(entries: Entries, unfinished: np.uint64 | None = None) -> tuple[np.ndarray, ...]:
     """Parts of runs that may share windows with a different run of another document.
 
+    All parts under the gram ``unfinished`` count, as more of its runs are elsewhere.
     Returns the meeting key, document, first byte and size of each.  Two windows
     that are equal lie in the same band of runs with the same gram.
     """
@@ -241,6 +245,8 @@ def unsettled_bands(entries: Entries) -> tuple[np.ndarray, ...]:
         group = np.cumsum(new) - 1
         docs = entries.doc[rows]
         shared = (np.bincount(group, docs != docs[new][group]) > 0)[group] if len(key) else new
+        if unfinished is not None:
+            shared |= entries.gram[rows] == unfinished
         key, rows = key[shared], rows[shared]
         at, size = entries.shape[rows] // 128, entries.shape[rows] % 128
         first, last = np.maximum(0, at - high), np.minimum(size - WINDOW, at - low)

@@ -22,7 +22,8 @@ _PLAIN = regex.compile(r"[!-~¡-ÿ]+")
 class ChunkEncoder:
     """Ids as little-endian unsigned 32-bit integers."""
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, cache: int = CACHE_LIMIT):
+        self.cache = cache
         self.tokenizer = Tokenizer.from_file(path)
         self._merge = self.tokenizer.model.tokenize
         with open(path, encoding="utf-8") as file:
@@ -56,7 +57,7 @@ class ChunkEncoder:
             known = self._parts.get(part)
             if known is None:
                 known = self._encode_part(part)
-                if len(self._parts) < CACHE_LIMIT:
+                if len(self._parts) < self.cache:
                     self._parts[part] = known
             ids.append(known)
         return b"".join(ids)
@@ -75,16 +76,16 @@ class ChunkEncoder:
         known = self._chunks.get(chunk)
         if known is None:
             known = self._encode_chunk(chunk) if chunk else b""
-            if len(chunk) < 100 and len(self._chunks) < CACHE_LIMIT:
+            if len(chunk) < 100 and len(self._chunks) < self.cache:
                 self._chunks[chunk] = known
         return known
 
 
-_ENCODERS: dict[str, ChunkEncoder] = {}
+_ENCODERS: dict[tuple[str, int], ChunkEncoder] = {}
 
 
-def encoder(path: str) -> ChunkEncoder:
-    """One encoder per file and Python worker; its chunks stay known between tasks."""
-    if path not in _ENCODERS:
-        _ENCODERS[path] = ChunkEncoder(path)
-    return _ENCODERS[path]
+def encoder(path: str, cache: int = CACHE_LIMIT) -> ChunkEncoder:
+    """One encoder per file and Python worker; up to ``cache`` chunks stay known between tasks."""
+    if (path, cache) not in _ENCODERS:
+        _ENCODERS[path, cache] = ChunkEncoder(path, cache)
+    return _ENCODERS[path, cache]

@@ -57,3 +57,19 @@ def test_stage_keeps_texts_when_no_label_was_learned(spark):
     rows = [(i, text, None, "made up", 0, "x", 1) for i, text in enumerate(["the of and", None, "12 %", "日本語", "é"])]
     kept = drop_unidentified(spark, spark.createDataFrame(rows, DOCUMENTS), "")
     assert sorted(r.doc_id for r in kept.collect()) == [0, 3, 4]
+
+
+def test_stage_drops_texts_that_no_learned_language_explains(spark):
+    """Made-up English and French; which of them stays depends on what was learned."""
+    rng = random.Random(3)
+    french = "où déjà même très après être"
+    rows = [(i, made_up(rng, "en", 40), "en", "made up", 0, "x", 1) for i in range(20)]
+    rows += [(100, french, None, "", 0, "x", 1), (101, "日本語 日本語", None, "", 0, "x", 1)]
+    docs = spark.createDataFrame(rows, DOCUMENTS).withColumnRenamed("digest", "score").withColumnRenamed("n", "row")
+    kept = drop_unidentified(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert {r.doc_id for r in kept.collect()} >= set(range(20)) and kept.where("doc_id = 101").count() == 0
+    strict = drop_unidentified(spark, docs, "", least_score=0.45)
+    assert strict.where("doc_id = 100").count() == 0
+    learned = docs.unionByName(docs.where("doc_id = 100").selectExpr("doc_id + 1 as doc_id", "text", "'fr' as lang", "source", "n_chars", "score", "row"))
+    assert drop_unidentified(spark, learned, "", least_score=0.45).where("doc_id = 100").count() == 1

@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 import spanforest.llm.suffixes as suffixes
+import spanforest.llm.shared_passages as passages
 from spanforest.llm.shared_passages import drop_repeated_passages, joined_spans, remove_repeated_passages
 from spanforest.plans.iteration import WorkDir
 
@@ -47,6 +48,34 @@ def test_removal_matches_brute_force(spark, partitions):
     assert [got[i] for i in range(len(texts))] == remaining(texts)
 
 
+def found_removals(spark, texts, **options):
+    docs = documents(spark, texts, partitions=4)
+    spans = passages.repeated_spans(docs, WorkDir.create(spark), **options)
+    return {r.doc_id: joined_spans(np.zeros(len(r[1]), int), np.array(r[1]), np.array(r[2])) for r in spans.collect()}
+
+
+def test_crowded_passages_are_compared_in_many_places(spark):
+    """One passage that very many documents hold, each with other words around it."""
+    rng = random.Random(8)
+    common = "this made up line stands in nearly all of them, word for word."
+    texts = [f"{rng.random()} {common} {rng.random()}" for _ in range(300)] + made_up_texts()
+    want = {i: (n, k) for i, (_, n, k) in enumerate(remaining(texts)) if n}
+    for crowded in (5, 1_000_000):
+        got = found_removals(spark, texts, crowded=crowded)
+        assert {i: (int(size.sum()), len(size)) for i, (_, _, size) in got.items()} == want
+
+
+def test_sorted_rows_are_cut_between_groups(monkeypatch):
+    monkeypatch.setattr(passages, "TOGETHER", 6)
+    values = [1, 1, 2, 3, 3, 3, 3, 3, 3, 3, 3, 3, 3, 3, 3, 3, 3, 4, 5, 5, 6]
+    batches = [passages.pa.RecordBatch.from_arrays([passages.pa.array(values[i : i + 4])], ["x"]) for i in range(0, 21, 4)]
+    pieces = [(batch.column("x").to_pylist(), cut) for batch, cut in passages._groups(iter(batches), "x")]
+    assert [x for piece, _ in pieces for x in piece] == values
+    for value in set(values):
+        homes = [cut for piece, cut in pieces if value in piece]
+        assert len(homes) == 1 or set(homes) == {value}
+
+
 def test_long_texts_are_cut_with_whole_windows():
     text = np.random.default_rng(5).integers(97, 100, 5000, dtype=np.uint8).tobytes()
     rows = [(7, 0, text), (8, 10, b"too short"), (9, 0, text[:60])]
@@ -72,6 +101,38 @@ def test_spans_that_touch_are_one():
     assert [x.tolist() for x in found] == [[0, 0, 1], [0, 60, 0], [50, 50, 100]]
 
 
+def test_small_indexes_give_the_same_answer(spark, monkeypatch):
+    """The texts are made up; every index is dropped after a few runs."""
+    texts = made_up_texts()
+    batches = [passages.pa.RecordBatch.from_pydict({"doc_id": [i], "text": [t or ""]}) for i, t in enumerate(texts)]
+    monkeypatch.setattr(passages, "INDEXED", 50)
+    monkeypatch.setattr(passages, "TOGETHER", 40)
+    runs = passages.pa.Table.from_batches(passages._local(iter(batches)))
+    order = [(name, "ascending") for name in ("gram", "doc_id", "start")]
+    found = passages.pa.Table.from_batches(passages._shard(iter(runs.sort_by(order).to_batches(20))))
+    monkeypatch.undo()  # what meets under one key is compared at once
+    parts = [
+        {"key": x["key"], "doc_id": x["doc_id"], "start": x["start"], "bytes": texts[x["doc_id"]].encode()[x["start"] :][: x["size"]]}
+        for x in found.to_pylist()
+        if x["key"] is not None
+    ]
+    table = passages.pa.Table.from_pylist(sorted(parts, key=lambda x: x["key"]))
+    ready = found.filter(found.column("key").is_null())
+    frames = [part.to_pandas() for part in (ready, *passages._compare(iter(table.to_batches(20))))]
+    doc, start, size = (np.concatenate([f[c].to_numpy().astype(int) for f in frames]) for c in ("doc_id", "start", "size"))
+    doc, _, size = joined_spans(doc, start, size)
+    assert np.bincount(doc, size, len(texts)).astype(int).tolist() == [n for _, n, _ in remaining(texts)]
+
+
+def test_stage_keeps_genuine_characters_and_any_columns(spark):
+    long = "one made up passage that goes on for more than fifty bytes, "
+    rows = [(1, long + "ü", "a", 1.5), (2, "\ufffd " + long + "ö \ufffd", "b", 2.5)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, passage_removed string, row double")
+    left = drop_repeated_passages(spark, docs, "")
+    assert left.columns == docs.columns
+    assert sorted(map(tuple, left.collect())) == [rows[0], (2, "\ufffd  \ufffd", "b", 2.5)]
+
+
 def test_stage_and_odd_rows(spark):
     long = "one made up passage that goes on for more than fifty bytes, é"
     docs = documents(spark, [long, "new " + long, long, None, "short"])
