@@ -41,6 +41,12 @@ def row_key(digest: Column | None = None) -> Column:
     )
 
 
+def unused(documents: DataFrame, *names: str) -> list[str]:
+    """``names``, each lengthened by underscores until no column of ``documents`` has it."""
+    taken = {column.lower() for column in documents.columns}
+    return [next(n for k in range(len(taken) + 1) if (n := name + "_" * k).lower() not in taken) for name in names]
+
+
 def only(documents: DataFrame, kept: DataFrame) -> DataFrame:
     """One row of ``documents`` for each ``row_key`` in ``kept``; all columns stay.
 

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from spanforest.llm.common import read_table
+from spanforest.llm.common import read_table, unused
 
 UNDETERMINED = "und"
 FOREIGN_SCORE = 0.2  # a text that scores less shares next to no n-grams with any learned language
@@ -113,10 +113,16 @@ def learn_profiles(labelled: DataFrame, size: int = PROFILE) -> dict[str, np.nda
 
 
 def identify(
-    documents: DataFrame, profiles: dict[str, np.ndarray], size: int = PROFILE, columns: Sequence[str] = ("doc_id",)
+    documents: DataFrame,
+    profiles: dict[str, np.ndarray],
+    size: int = PROFILE,
+    columns: Sequence[str] = ("doc_id",),
+    names: Sequence[str] = ("lang_pred", "score"),
 ) -> DataFrame:
     """``columns``, ``lang_pred`` and ``score`` of every document, from its whole text alone.
 
+    ``names`` are what the two new columns are called.
+
     ``lang_pred`` is the language of the nearest profile, ties to the first in
     alphabetical order; ``und`` if the text is null, has no letter, or nothing
     was learned.  ``score`` is the share of the largest possible distance that
@@ -150,10 +156,10 @@ def identify(
                         pa.array([x for x, _ in found], pa.string()),
                         pa.array([x for _, x in found], pa.float64()),
                     ],
-                    [*columns, "lang_pred", "score"],
+                    [*columns, *names],
                 )
 
-    new = [T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType())]
+    new = [T.StructField(names[0], T.StringType()), T.StructField(names[1], T.DoubleType())]
     schema = T.StructType([*documents.select(*columns).schema.fields, *new])
     return documents.select(*dict.fromkeys([*columns, "text"])).mapInArrow(scan, schema)
 
@@ -181,8 +187,7 @@ def drop_unidentified(
     every text with a letter stays.  An empty table stays empty.
     """
     profiles = learn_profiles(documents.where(~held_out()))
-    rows = documents.select(F.struct("*").alias("row"), "text")
-    found = identify(rows, profiles, columns=["row"])
-    known = F.col("lang_pred") != UNDETERMINED
-    kept = known & (F.col("score") >= least_score) if profiles else F.col("row.text").rlike(r"\p{L}")
-    return found.where(kept).select("row.*")
+    lang, score = unused(documents, "lang_pred", "score")
+    found = identify(documents, profiles, columns=documents.columns, names=(lang, score))
+    known = (F.col(lang) != UNDETERMINED) & (F.col(score) >= least_score)
+    return found.where(known if profiles else F.col("text").rlike(r"\p{L}")).select(documents.columns)

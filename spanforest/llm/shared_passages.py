@@ -37,8 +37,8 @@ _REST = T.StructType(
     ]
 )
 _SPAN = "key long, doc_id long, start long, size int"
-INDEXED = 400_000  # runs that one index of a task's documents may hold
-TOGETHER = 100_000  # sorted rows that are looked at together
+INDEXED = 200_000  # runs that one index of a task's documents may hold
+TOGETHER = 30_000  # sorted rows that are looked at together
 CROWDED = 5_000  # parts under one key that are compared in one place
 BLOCKS = 64  # parts of the documents that share one window
 MOST_BROADCAST = 1_000_000  # crowded keys sent to every task; beyond, they are joined
@@ -165,8 +165,8 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Every window of every part, by two fingerprints of its bytes."""
-    for batch in batches:
+    """Every window of every part that a document was asked for, by two fingerprints of its bytes."""
+    for batch in _cut_out(batches):
         rows = zip(*(batch.column(name).to_pylist() for name in ("doc_id", "start", "bytes")))
         for piece in slices(rows):
             found = windows_of(*piece)
@@ -174,16 +174,15 @@ def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays(columns, ["one", "two", "doc_id", "start"])
 
 
-def _later_windows(parts: DataFrame, work: WorkDir) -> DataFrame:
+def _later_windows(windows: DataFrame, work: WorkDir) -> DataFrame:
     """``_compare`` for crowded keys: windows that a smaller document has, whatever their number.
 
     The smallest document is found within blocks of documents first and then among
     the blocks' smallest, so no window gathers all its documents in one task.
     """
     block = F.pmod(F.xxhash64("doc_id"), F.lit(BLOCKS))
-    windows = parts.mapInArrow(_windows, "one long, two long, doc_id long, start long").withColumn("block", block)
     near = F.min("doc_id").over(Window.partitionBy("one", "two", "block"))
-    windows, _ = work.write(windows.withColumn("first", near), "crowded_windows")
+    windows, _ = work.write(windows.withColumn("block", block).withColumn("first", near), "crowded_windows")
     firsts = windows.where("doc_id = first").withColumn("first", F.min("doc_id").over(Window.partitionBy("one", "two")))
     later = windows.unionByName(firsts).where("doc_id > first")
     return later.select(F.lit(None).cast("long").alias("key"), "doc_id", "start", F.lit(WINDOW).alias("size"))
@@ -212,14 +211,16 @@ def repeated_spans(documents: DataFrame, work: WorkDir, crowded: int = CROWDED)
     else:
         open_parts = open_parts.withColumn("crowded", F.lit(None).cast("boolean"))
 
-    def cut_out(parts: DataFrame) -> DataFrame:
+    def asked_for(parts: DataFrame) -> DataFrame:
         wanted = parts.groupBy("doc_id").agg(F.collect_list(F.struct("key", "start", "size")).alias("parts"))
-        return known.join(wanted, "doc_id").mapInArrow(_cut_out, "key long, doc_id long, start long, bytes binary")
+        return known.join(wanted, "doc_id")
 
-    compared = cut_out(open_parts.where("crowded is null")).repartition("key").sortWithinPartitions("key").mapInArrow(_compare, _SPAN)
+    pieces = asked_for(open_parts.where("crowded is null")).mapInArrow(_cut_out, "key long, doc_id long, start long, bytes binary")
+    compared = pieces.repartition("key").sortWithinPartitions("key").mapInArrow(_compare, _SPAN)
     every = found.where("key is null").unionByName(compared)
     if m["n"]:
-        every = every.unionByName(_later_windows(cut_out(open_parts.where("crowded")), work))
+        windows = asked_for(open_parts.where("crowded")).mapInArrow(_windows, "one long, two long, doc_id long, start long")
+        every = every.unionByName(_later_windows(windows, work))
     spans = every.groupBy("doc_id").agg(F.collect_list(F.struct("start", "size")).alias("spans"))
     return spans.select("doc_id", F.col("spans.start").alias("passage_starts"), F.col("spans.size").alias("passage_sizes"))
 
@@ -233,7 +234,7 @@ def _remaining(batches: Iterator[pa.RecordBatch], whole_characters: bool = False
         for at in range(0, batch.num_rows, 500):
             part = batch.slice(at, 500)
             kept, n_removed, n_spans = [], [], []
-            for text, start, size in zip(*(part.column(name) for name in ("text", "passage_starts", "passage_sizes"))):
+            for text, start, size in zip(part.column("row").field("text"), *part.columns[1:]):
                 data = text.as_buffer().to_pybytes() if text.is_valid else b""
                 if start.is_valid:
                     start, size = start.values.to_numpy(), size.values.to_numpy().astype(np.int64)
@@ -257,11 +258,11 @@ def _rows_left(documents: DataFrame, work: WorkDir, whole_characters: bool = Fal
     """``row``, a whole row of ``documents``, beside the columns of ``_REST``."""
     spans = repeated_spans(documents, work)
     none = [F.lit(None).cast(kind).alias(name) for name, kind in spans.dtypes if name != "doc_id"]
-    rows = documents.select("doc_id", "text", F.struct("*").alias("row"))
+    rows = documents.select("doc_id", F.struct("*").alias("row"))
     known = rows.where("doc_id is not null").join(spans, "doc_id", "left")
     nameless = rows.where("doc_id is null").select("*", *none)
     schema = T.StructType([rows.schema["row"], *_REST.fields])
-    columns = ["row", "text", "passage_starts", "passage_sizes"]
+    columns = ["row", "passage_starts", "passage_sizes"]
     return (
         known.select(columns).unionByName(nameless.select(columns)).mapInArrow(partial(_remaining, whole_characters=whole_characters), schema)
     )
