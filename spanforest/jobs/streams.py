@@ -9,12 +9,14 @@ a job on the same output folder continues from its checkpoint.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from spanforest.plans.iteration import WorkDir
 from spanforest.streaming import jobs as st
 
 LINES = "adjacency_lines.parquet"
 ARCS = "graph_arcs.parquet"
+NODES = "graph_nodes.parquet"
 
 
 def _output(spark: SparkSession, out_dir: str | None, prefix: str) -> st.StreamOutput:
@@ -51,3 +53,22 @@ def stream_min_edge_per_vertex(spark: SparkSession, data_dir: str, out_dir: str
     out = _output(spark, out_dir, "stream-min-edge")
     st.start_min_edge_per_vertex(st.read_table_stream(spark, data_dir, ARCS), out).awaitTermination()
     return st.min_edge_table(spark, out)
+
+
+def _followed_forest(spark: SparkSession, data_dir: str, out_dir: str | None, prefix: str) -> tuple[DataFrame, st.StreamOutput]:
+    out = _output(spark, out_dir, prefix)
+    nodes = spark.read.parquet(f"{data_dir.rstrip('/')}/{NODES}")
+    st.start_forest(st.read_table_stream(spark, data_dir, ARCS), nodes, out).awaitTermination()
+    return nodes, out
+
+
+def stream_component_counts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Arcs read and components left, as published after the last micro-batch."""
+    nodes, out = _followed_forest(spark, data_dir, out_dir, "stream-components")
+    return st.forest_counts(nodes, out).orderBy(F.desc("batch")).limit(1).select("n_arcs", "n_components")
+
+
+def incremental_forest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The minimum spanning forest, updated from each micro-batch and the stored forest alone."""
+    _, out = _followed_forest(spark, data_dir, out_dir, "stream-forest")
+    return st.stored_forest(spark, out)

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spanforest.jobs.rounds_sql import boruvka_ctes
+from spanforest.operators.skew import spread_join
 from spanforest.plans.boruvka import boruvka
 from spanforest.plans.components import connected_components
 from spanforest.plans.iteration import WorkDir
@@ -121,12 +122,18 @@ def _forest(spark: SparkSession, data_dir: str, prefix: str):
     """Forests of all files at once, keyed by a long graph id per file."""
     work = WorkDir.create(spark, prefix=prefix)
     parsed = parsed_lines(spark, data_dir, work)
+    vertices, run = _forests_of(parsed, work)
+    return parsed, vertices, run, work
+
+
+def _forests_of(parsed: DataFrame, work: WorkDir):
+    """Vertices and the forest run of parsed lines, one graph per ``file_name``."""
     vertices, edges = adj.usable_text_edges(parsed)
     keys = _graph_keys(parsed, work)
-    keyed = edges.join(keys, "file_name").select("graph", "lo", "hi", "w")
+    keyed = spread_join(edges, keys, "file_name", ["lo", "hi"]).select("graph", "lo", "hi", "w")
     run = boruvka(keyed, work, by=["graph"])
-    run.forest = run.forest.join(keys, "graph").drop("graph")
-    return parsed, vertices, run, work
+    run.forest = spread_join(run.forest, keys, "graph", ["lo", "hi"]).drop("graph")
+    return vertices, run
 
 
 def text_graph_forest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -169,6 +176,42 @@ def text_graph_round_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+VERSIONS = "adjacency_versions.parquet"
+
+
+def forest_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forest edges that came or went between successive versions of each text graph.
+
+    Every landed version is solved as a graph of its own, all at once.  An edge that
+    only got a new weight has not changed.
+    """
+    work = WorkDir.create(spark, prefix="changes")
+    landed = spark.read.parquet(f"{data_dir.rstrip('/')}/{VERSIONS}")
+    versions = landed.select("file_name", "landed_at").distinct()
+    versions, _ = work.write(dense_ids(versions, [], ["file_name", "landed_at"], "version", work, name="versions"), "version_keys")
+    named = versions.select("file_name", "landed_at", F.col("version").cast("string").alias("name"))
+    lines = landed.select(F.struct("file_name", "landed_at").alias("of"), "line_no", "line")
+    lines = spread_join(lines, named.select(F.struct("file_name", "landed_at").alias("of"), "name"), "of", ["line_no"])
+    parsed, _ = work.write(adj.parse_lines(lines.select(F.col("name").alias("file_name"), "line_no", "line")), "parsed")
+    _, run = _forests_of(parsed, work)
+    forest, _ = work.write(run.forest.select(F.col("file_name").cast("long").alias("version"), "lo", "hi", "w"), "forests")
+
+    # Versions are numbered by file and time: the next number is the next landing, if the file is the same.
+    before = versions.select(F.col("file_name").alias("before"), (F.col("version") + 1).alias("version"))
+    later = versions.join(before, "version").where("file_name = before").select("version", "file_name", "landed_at")
+    sides = forest.select("version", "lo", "hi", "w", F.lit("added").alias("change")).unionByName(
+        forest.select((F.col("version") + 1).alias("version"), "lo", "hi", "w", F.lit("removed").alias("change"))
+    )
+    changed = (
+        sides.groupBy("version", "lo", "hi")
+        .agg(F.count(F.lit(1)).alias("n"), F.first("w").alias("weight"), F.first("change").alias("change"))
+        .where("n = 1")
+    )
+    return spread_join(changed, later, "version", ["lo", "hi"]).select(
+        "file_name", "landed_at", "change", F.col("lo").alias("src"), F.col("hi").alias("dst"), "weight"
+    )
+
+
 def text_graph_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Components of every text graph, labelled by their smallest id."""
     work = WorkDir.create(spark, prefix="text-components")

@@ -16,6 +16,21 @@ from spanforest.plans.boruvka import MAX_HOT_LABELS, MIN_HOT_DEGREE
 from spanforest.plans.iteration import WorkDir
 
 
+# Parts into which ``spread_join`` deals the rows of every key.
+SPREAD = 32
+
+
+def spread_join(rows: DataFrame, small: DataFrame, key: str, by: list[str]) -> DataFrame:
+    """Inner join on ``key`` where a few keys may carry most ``rows``.
+
+    ``small`` has one row per key and is repeated ``SPREAD`` times; the ``rows`` of a
+    key are dealt over the copies by a hash of ``by``.
+    """
+    copies = small.withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))))
+    dealt = rows.withColumn("_part", F.pmod(F.xxhash64(*by), F.lit(SPREAD)).cast("int"))
+    return dealt.join(copies, [key, "_part"]).drop("_part")
+
+
 def hot_keys(
     df: DataFrame, cols: list[str], work: WorkDir, name: str, min_count: int = MIN_HOT_DEGREE
 ) -> DataFrame | None:

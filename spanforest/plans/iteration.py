@@ -108,6 +108,11 @@ class WorkDir:
     def read(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.table_path(name))
 
+    def release_all(self) -> None:
+        """Delete every table that this run wrote and still holds."""
+        for path in list(self._made):
+            self.release(path.removeprefix(f"{self.path}/"))
+
     def release(self, name: str) -> None:
         """Delete table ``name`` if this run wrote it; others are left alone."""
         path = self.table_path(name)

@@ -187,8 +187,11 @@ def usable_text_edges(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
     """
     vertices = adjacency_vertices(parsed)
     arcs = adjacency_arcs(parsed).where(~F.isnan("weight") & (F.col("src") != F.col("dst")))
-    known = vertices.select("file_name", F.col("id").alias("dst"))
-    arcs = arcs.join(known, ["file_name", "dst"], "left_semi")
+    # Most ends are heads.  Both sides of the first join hold an id once, and only
+    # the few ids that are left over meet the arcs, so a hub is no hot key.
+    ends = arcs.select("file_name", F.col("dst").alias("id")).distinct()
+    unknown = ends.join(vertices, ["file_name", "id"], "left_anti").withColumnRenamed("id", "dst")
+    arcs = arcs.join(unknown, ["file_name", "dst"], "left_anti")
     edges = arcs.groupBy(
         "file_name", F.least("src", "dst").alias("lo"), F.greatest("src", "dst").alias("hi")
     ).agg(F.min("weight").alias("w"))

@@ -22,7 +22,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from spanforest.graph import Graph
 from spanforest.operators.summary import weight_sum
+from spanforest.operators.validate import DROP
+from spanforest.plans.forest import forest_arcs, spanning_forest
+from spanforest.plans.iteration import WorkDir
 from spanforest.sources import adjacency as adj
 
 KEY_BUCKETS = 256
@@ -97,10 +101,11 @@ def start_text_to_arcs(lines: DataFrame, out: StreamOutput, available_now: bool
     return writer.start()
 
 
-def read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
+def read_batches(spark: SparkSession, path: str, schema: str, keep_batch: bool = False) -> DataFrame:
     """All batches written to ``path``; empty (with ``schema``) before the first."""
     try:
-        return spark.read.parquet(path).drop("batch")
+        found = spark.read.parquet(path)
+        return found if keep_batch else found.drop("batch")
     except Exception as err:  # no batch written yet
         if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
             return spark.createDataFrame([], schema)
@@ -172,6 +177,61 @@ def min_edge_table(spark: SparkSession, out: StreamOutput) -> DataFrame:
     )
 
 
+FOREST = "src bigint, dst bigint, weight double, UniqueID bigint"
+FOREST_COUNTS = "n_arcs bigint, n_components bigint, forest_edges bigint"
+
+
+def start_forest(arcs: DataFrame, nodes: DataFrame, out: StreamOutput, available_now: bool = True) -> StreamingQuery:
+    """Keep the minimum spanning forest of all arcs read so far, and count its components.
+
+    An edge that is the heaviest of a cycle stays so whatever arrives later.  So each
+    micro-batch needs the stored forest and its own arcs only, at most one edge per
+    vertex besides the batch.  The new forest and counts are stored per batch; a
+    replayed batch starts from the one before it and replaces its own attempt.
+    Invalid arcs are counted and link nothing.
+    """
+    spark = nodes.sparkSession
+    vertices = nodes.select("id").where("id is not null").distinct()
+    n_vertices = vertices.count()
+    stored = WorkDir.at(spark, out.table("forest"))
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        past = read_batches(spark, out.table("counts"), f"{FOREST_COUNTS}, batch bigint", keep_batch=True)
+        last = past.where(F.col("batch") < batch_id).orderBy(F.desc("batch")).first()
+        batch = batch.select("src", "dst", "weight", "UniqueID").persist()
+        known = batch if last is None else batch.unionByName(stored.read(f"batch={last.batch:010d}"))
+        work = WorkDir.create(spark, prefix="forest-batch")
+        result = spanning_forest(Graph.from_stored(vertices, known), work, on_invalid=DROP)
+        stored.write(forest_arcs(result).select("src", "dst", "weight", "UniqueID"), f"batch={batch_id:010d}")
+        n_arcs = batch.count() + (last.n_arcs if last else 0)
+        counts = [(n_arcs, n_vertices - result.forest_edges, result.forest_edges)]
+        _write_batch(spark.createDataFrame(counts, FOREST_COUNTS).coalesce(1), out.table("counts"), batch_id)
+        batch.unpersist()
+        work.release_all()
+        if last:  # the forest before is kept, in case this batch is replayed
+            stored.release(f"batch={last.batch - 1:010d}")
+
+    writer = arcs.writeStream.foreachBatch(sink).option("checkpointLocation", out.checkpoint)
+    writer = writer.trigger(availableNow=True) if available_now else writer
+    return writer.start()
+
+
+def forest_counts(nodes: DataFrame, out: StreamOutput) -> DataFrame:
+    """``batch, n_arcs, n_components, forest_edges`` after every micro-batch, and before the first as batch -1."""
+    spark = nodes.sparkSession
+    start = nodes.agg(F.count_distinct("id").alias("n_components")).select(
+        F.lit(-1).cast("bigint").alias("batch"), F.lit(0).cast("bigint").alias("n_arcs"), "n_components", F.lit(0).cast("bigint").alias("forest_edges")
+    )
+    found = read_batches(spark, out.table("counts"), f"{FOREST_COUNTS}, batch bigint", keep_batch=True)
+    return start.unionByName(found.withColumn("batch", F.col("batch").cast("bigint")))
+
+
+def stored_forest(spark: SparkSession, out: StreamOutput) -> DataFrame:
+    """The forest after the last micro-batch, as stored arcs."""
+    last = read_batches(spark, out.table("counts"), f"{FOREST_COUNTS}, batch bigint", keep_batch=True).agg(F.max("batch")).first()[0]
+    return spark.createDataFrame([], FOREST) if last is None else spark.read.parquet(f"{out.table('forest')}/batch={last:010d}")
+
+
 def totals_table(spark: SparkSession, out: StreamOutput) -> DataFrame:
     empty = spark.createDataFrame([(0, 0, None)], "n_arcs bigint, n_summed bigint, total_weight double")
     t = read_batches(spark, out.table("totals"), "n_arcs bigint, n_summed bigint, total_weight double")
