@@ -6,9 +6,8 @@ UniqueID``).  Each job takes ``(spark, data_dir)`` and returns a DataFrame;
 iterative jobs write their rounds under the session's shared work folder
 (``spark.checkpoint.dir``) and return frames that read the written tables.
 
-Forest jobs run in drop mode: invalid arcs (null or unknown endpoint, null
-or NaN weight) are left out; the library functions they call raise on
-them by default.
+Forest jobs leave out invalid arcs (null or unknown endpoint, null or NaN
+weight) by default; with ``on_invalid="raise"`` they fail on them.
 """
 
 from __future__ import annotations
@@ -22,7 +21,7 @@ from pyspark.sql import functions as F
 from spanforest.graph import EDGE_ID, STORED_ID, Graph, vertex_ids_of
 from spanforest.operators import edges as ops
 from spanforest.operators import summary
-from spanforest.operators.validate import DROP, quarantine, valid_arcs
+from spanforest.operators.validate import DROP, quarantine, stored_unknown_endpoints, valid_arcs
 from spanforest.plans import forest as forest_plans
 from spanforest.operators.skew import hot_keys
 from spanforest.plans.boruvka import lookup
@@ -64,14 +63,15 @@ def _live_arcs(arcs: DataFrame) -> DataFrame:
 # -- validation --------------------------------------------------------------
 
 
-def validate_arcs(spark: SparkSession, data_dir: str) -> DataFrame:
+def validate_arcs(spark: SparkSession, data_dir: str, on_invalid: str = DROP) -> DataFrame:
     """Quarantine of arcs the forest job rejects, with the first reason.
 
     The quarantine and the clean arcs are written apart in the work folder;
-    the returned frame reads the quarantine.
+    the returned frame reads the quarantine.  With ``on_invalid="raise"`` the job
+    fails after that if there are any.
     """
     graph = load_graph(spark, data_dir)
-    bad, _ = quarantine(graph, WorkDir.create(spark, prefix="validate"), on_invalid=DROP)
+    bad, _ = quarantine(graph, WorkDir.create(spark, prefix="validate"), on_invalid)
     return _stored(bad).select("src", "dst", "weight", STORED_ID, "reason")
 
 
@@ -138,13 +138,13 @@ def contracted_edges_pruned(spark: SparkSession, data_dir: str) -> DataFrame:
 def _forest(spark: SparkSession, data_dir: str, **kw) -> tuple[Graph, forest_plans.ForestResult, WorkDir]:
     graph = load_graph(spark, data_dir)
     work = kw.pop("work", None) or WorkDir.create(spark, prefix="forest")
-    result = forest_plans.spanning_forest(graph, work, on_invalid=DROP, **kw)
+    result = forest_plans.spanning_forest(graph, work, on_invalid=kw.pop("on_invalid", DROP), **kw)
     return graph, result, work
 
 
-def min_spanning_forest(spark: SparkSession, data_dir: str) -> DataFrame:
+def min_spanning_forest(spark: SparkSession, data_dir: str, on_invalid: str = DROP) -> DataFrame:
     """The minimum spanning forest as representative stored arcs."""
-    _, result, _ = _forest(spark, data_dir)
+    _, result, _ = _forest(spark, data_dir, on_invalid=on_invalid)
     return forest_plans.forest_arcs(result)
 
 
@@ -162,9 +162,9 @@ def forest_round_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return result.round_stats()
 
 
-def forest_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def forest_report(spark: SparkSession, data_dir: str, on_invalid: str = DROP) -> DataFrame:
     """The whole job in one row: counts, forest size and total weight."""
-    graph, result, _ = _forest(spark, data_dir)
+    graph, result, _ = _forest(spark, data_dir, on_invalid=on_invalid)
     n_vertices, n_arcs = graph.vertices.count(), graph.edges.count()
     return spark.createDataFrame(
         [(n_vertices, n_arcs, result.forest_edges, forest_plans.forest_total(result))],
@@ -375,14 +375,18 @@ def _round_one_labels(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Da
     nodes, arcs = load_tables(spark, data_dir)
     graph = Graph.from_stored(nodes, arcs)
     work = WorkDir.create(spark, prefix="round-one")
-    ids = graph.vertex_ids()
     live = _live_arcs(arcs)
-    picks = ops.min_edge_per_vertex(live, STORED_ID)
-    known_src = ids.select(F.col("id").alias("src"))
-    known_dst = ids.select(F.col("id").alias("dst"))
-    links = picks.join(known_src, "src", "left_semi").join(known_dst, "dst", "left_semi")
-    labels = label_components(ids, links.select("src", "dst"), work)
-    live_known = live.join(known_src, "src", "left_semi").join(known_dst, "dst", "left_semi")
+    unknown = stored_unknown_endpoints(graph, work)
+
+    def between_vertices(found: DataFrame) -> DataFrame:
+        """Without arcs that touch an unknown id; these are few, and no hub is among them."""
+        for end in ("src", "dst"):
+            found = found.join(unknown.withColumnRenamed("id", end), end, "left_anti")
+        return found
+
+    links = between_vertices(ops.min_edge_per_vertex(live, STORED_ID))
+    labels = label_components(graph.vertex_ids(), links.select("src", "dst"), work)
+    live_known = between_vertices(live)
     return labels, live_known, work
 
 

@@ -42,9 +42,9 @@ def parsed_lines(spark: SparkSession, data_dir: str, work: WorkDir | None = None
     return parsed
 
 
-def read_adjacency_edges(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_adjacency_edges(spark: SparkSession, data_dir: str, on_invalid: str = "drop") -> DataFrame:
     """One row per neighbour item: ``file_name, src, dst, weight``."""
-    return adj.adjacency_arcs(parsed_lines(spark, data_dir))
+    return adj.adjacency_arcs(parsed_lines(spark, data_dir, on_invalid=on_invalid))
 
 
 def read_adjacency_vertices(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -38,6 +38,12 @@ def unknown_endpoints(graph: Graph) -> DataFrame:
     return vertex_ids_of(graph.edges).join(graph.vertex_ids(), "id", "left_anti")
 
 
+def stored_unknown_endpoints(graph: Graph, work) -> DataFrame:
+    """``unknown_endpoints``, written once and marked for broadcast where their number allows it."""
+    unknown, m = work.write(unknown_endpoints(graph), "unknown_endpoints", F.count(F.lit(1)).alias("n"))
+    return F.broadcast(unknown) if m["n"] <= MAX_BROADCAST_IDS else unknown
+
+
 def tag_arcs(graph: Graph, work=None) -> DataFrame:
     """Every arc with a ``reason`` column, null for valid arcs.
 
@@ -48,11 +54,7 @@ def tag_arcs(graph: Graph, work=None) -> DataFrame:
     without any shuffle.  A larger set is joined by key, where adaptive
     execution splits the partition of a hub vertex.
     """
-    unknown = unknown_endpoints(graph)
-    if work is not None:
-        unknown, m = work.write(unknown, "unknown_endpoints", F.count(F.lit(1)).alias("n"))
-        if m["n"] <= MAX_BROADCAST_IDS:
-            unknown = F.broadcast(unknown)
+    unknown = stored_unknown_endpoints(graph, work) if work is not None else unknown_endpoints(graph)
     bad_src = unknown.select(F.col("id").alias("src"), F.lit(True).alias("_src_unknown"))
     bad_dst = unknown.select(F.col("id").alias("dst"), F.lit(True).alias("_dst_unknown"))
     tagged = graph.edges.join(bad_src, "src", "left").join(bad_dst, "dst", "left")

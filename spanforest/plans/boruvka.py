@@ -312,7 +312,7 @@ def boruvka(
         rnd += 1
 
     forest = _collect_forest(work, by, [s.round for s in stats], current)
-    labels = _compose_labels(work, by, [s.round for s in stats]) if keep_labels else None
+    labels = _compose_labels(work, by, stats, min_hot_degree) if keep_labels else None
     return ForestRun(forest=forest, rounds=stats, labels=labels, work=work, edges=first)
 
 
@@ -333,21 +333,27 @@ def _collect_forest(
     return out
 
 
-def _compose_labels(work: WorkDir, by: list[str], rounds: list[int]) -> DataFrame | None:
+def _compose_labels(work: WorkDir, by: list[str], stats: list[RoundStat], min_hot: int) -> DataFrame | None:
     """Map each vertex with an edge to its final root.
 
     Composed from the last round backwards, so the work is the sum of the
-    label table sizes, which shrink geometrically.
+    label table sizes, which shrink geometrically.  A root that very many labels
+    joined in one round is looked up apart.
     """
-    if not rounds:
+    if not stats:
         return None
+    rounds, joined = [s.round for s in stats], {s.round: s.edges_added for s in stats}
     acc = work.read(f"label_r{rounds[-1]}").select(*by, "x", F.col("p").alias("root"))
     for r in reversed(rounds[:-1]):
         step = work.read(f"label_r{r}").select(*by, "x", "p")
         nxt = acc.select(*by, F.col("x").alias("p"), F.col("root"))
-        acc = step.join(nxt, [*by, "p"], "left").select(
-            *by, "x", F.coalesce("root", "p").alias("root")
-        )
+        if joined[r] >= min_hot:
+            crowded = F.count(F.lit(1)) >= max(min_hot, -(-2 * joined[r] // MAX_HOT_LABELS))
+            hot, _ = work.write(step.groupBy(*by, "p").agg(crowded.alias("hot")).where("hot").drop("hot"), f"hot_roots_r{r}")
+            found = lookup(step, "p", nxt, ["root"], by, hot, salt_cols=("x",))
+        else:
+            found = step.join(nxt, [*by, "p"], "left")
+        acc = found.select(*by, "x", F.coalesce("root", "p").alias("root"))
         # Each step joins the running map once, so the plan grows linearly;
         # writing every few steps keeps it short without a job per round.
         if r % COMPOSE_WRITE_EVERY == 0:

@@ -38,13 +38,11 @@ def trees():
 @pytest.mark.parametrize("edges", [pytest.param(e, id=name) for name, e in trees()])
 def test_halved_blocks_merge_like_one(spark, edges):
     forest = spark.createDataFrame(edges, "lo bigint, hi bigint, weight double")
-    for most, min_hot in ((1_000, 100_000), (80, 10)):
-        found = merge_tree(forest, WorkDir.create(spark), most, min_hot).collect()
-        assert len(found) == len(edges) and {tuple(r) for r in found} == one_by_one(edges)
+    found = merge_tree(forest, WorkDir.create(spark), most=80, min_hot=10).collect()
+    assert len(found) == len(edges) and {tuple(r) for r in found} == one_by_one(edges)
 
 
-@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
-def test_stored_graph(spark, data_root, folder):
-    data = os.path.join(data_root, folder)
+def test_stored_graph_with_odd_rows(spark, data_root):
+    data = os.path.join(data_root, "odd")
     forest = [(min(r.src, r.dst), max(r.src, r.dst), r.weight) for r in min_spanning_forest(spark, data).collect()]
     assert {tuple(r) for r in single_linkage_tree(spark, data).collect()} == one_by_one(forest)

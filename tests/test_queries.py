@@ -10,6 +10,8 @@ import pytest
 from spanforest.jobs import stored_graph as sg
 from spanforest.jobs import supplier_part as sp
 from spanforest.jobs import text_graphs as tg
+from spanforest.operators.validate import InvalidArcsError
+from spanforest.sources.adjacency import MalformedLineError
 
 TABLES = ["graph_nodes", "graph_arcs", "adjacency_lines", "part", "supplier", "lineitem"]
 
@@ -75,6 +77,44 @@ def test_job_matches_reference_sql(spark, data_root, folder, job, sql):
     assert bag(tuple(r) for r in df.collect()) == bag(want)
 
 
+VIEWS = [
+    (sg.clean_graph_arcs, sg.CLEAN_GRAPH_ARCS_SQL),
+    (sg.first_round_edges, sg.FIRST_ROUND_EDGES_SQL),
+    (sg.isolated_vertices, sg.ISOLATED_VERTICES_SQL),
+    (sg.to_undirected, sg.TO_UNDIRECTED_SQL),
+    (sg.drop_self_loops, sg.DROP_SELF_LOOPS_SQL),
+    (sg.reciprocal_pairs, sg.RECIPROCAL_PAIRS_SQL),
+    (sg.restore_edges, sg.RESTORE_EDGES_SQL),
+    (sg.component_vertices, sg.COMPONENT_VERTICES_SQL),
+    (sg.component_summary, sg.COMPONENT_SUMMARY_SQL),
+    (sg.forest_per_component, sg.FOREST_PER_COMPONENT_SQL),
+    (sg.accumulate_forest, sg.ACCUMULATE_FOREST_SQL),
+    (sg.forest_report, sg.FOREST_REPORT_SQL),
+    (tg.isolated_vertex_loops, tg.ISOLATED_VERTEX_LOOPS_SQL),
+    (tg.read_adjacency_vertices, tg.READ_ADJACENCY_VERTICES_SQL),
+    (tg.text_graph_counts, tg.TEXT_GRAPH_COUNTS_SQL),
+    (tg.text_forest_weights, tg.TEXT_FOREST_WEIGHTS_SQL),
+    (sp.supplier_part_graph_counts, sp.SUPPLIER_PART_GRAPH_COUNTS_SQL),
+]
+
+
+@pytest.mark.parametrize("job, sql", [pytest.param(*case, id=case[0].__name__) for case in VIEWS])
+def test_job_on_odd_rows_matches_reference_sql(spark, data_root, job, sql):
+    data_dir = os.path.join(data_root, "odd")
+    df = job(spark, data_dir)
+    columns, want = run_sql(data_dir, sql)
+    assert df.columns == columns and bag(df.collect()) == bag(want)
+
+
+def test_jobs_fail_on_invalid_rows_when_asked_to(spark, data_root):
+    data_dir = os.path.join(data_root, "odd")
+    for job in (sg.validate_arcs, sg.min_spanning_forest, sg.forest_report):
+        with pytest.raises(InvalidArcsError):
+            job(spark, data_dir, on_invalid="raise")
+    with pytest.raises(MalformedLineError):
+        tg.read_adjacency_edges(spark, data_dir, on_invalid="raise")
+
+
 def test_flagship_answer(spark, data_root):
     df = sp.supplier_part_forest(spark, os.path.join(data_root, "sf0.001"))
     row = df.agg({"weight": "sum", "*": "count"}).first()
