@@ -17,6 +17,7 @@ import re
 from collections import Counter, deque
 from collections.abc import Iterator
 from html import unescape
+from itertools import chain
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -169,18 +170,32 @@ def wrappers(blocks: list[Block]) -> set[int]:
     return found
 
 
-def label_costs(group: list[Block]) -> tuple[float, float]:
-    """What it costs to call a group boilerplate, and what to call it content."""
+def has_article(blocks: list[Block]) -> bool:
+    """Whether elements marked as the page's article hold over half of its unlinked text."""
+    sizes = [(block.main, max(0, len(block.text) - block.linked)) for block in blocks if not block.furniture]
+    return 2 * sum(size for main, size in sizes if main) > sum(size for _, size in sizes)
+
+
+def label_costs(group: list[Block], article: bool = False) -> tuple[float, float]:
+    """What it costs to call a group boilerplate, and what to call it content.
+
+    On a page with an ``article``, text beside it has to be long to count.
+    """
     first, length = group[0], sum(len(b.text) for b in group)
     links = sum(b.linked for b in group) / length
     sentences = sum(b.text[-1] in ".!?…:\"'»”。！？" for b in group) / len(group)
     content = min(length, 2000) / 400 * (1 - links) + sentences + 6 * first.main + 2 * first.named
-    boilerplate = 0.5 + 4 * links + 1000 * first.furniture
+    boilerplate = 0.5 + 4 * links + 3 * (article and not first.main) + 1000 * first.furniture
     return content, boilerplate
 
 
 def minimum_cut(costs: list[tuple[float, float]], edges: list[tuple[int, int, float]]) -> list[bool]:
-    """Which nodes stay on the content side of a minimum cut (shortest augmenting paths)."""
+    """Which nodes stay on the content side of a minimum cut.
+
+    Each round finds every node's distance from the source and then fills all paths
+    that get one step further with each edge (E. Dinitz, 1970), so a long page takes
+    few rounds.
+    """
     n = len(costs)
     source, sink = n, n + 1
     room: list[dict[int, float]] = [{} for _ in range(n + 2)]
@@ -192,23 +207,37 @@ def minimum_cut(costs: list[tuple[float, float]], edges: list[tuple[int, int, fl
         room[i][j] = room[i].get(j, 0) + weight
         room[j][i] = room[j].get(i, 0) + weight
     while True:
-        came, queue = {source: source}, deque([source])
-        while queue and sink not in came:
+        steps, queue = {source: 0}, deque([source])
+        while queue:
             i = queue.popleft()
             for j, left in room[i].items():
-                if left > 1e-9 and j not in came:
-                    came[j] = i
+                if left > 1e-9 and j not in steps:
+                    steps[j] = steps[i] + 1
                     queue.append(j)
-        if sink not in came:
-            return [i in came for i in range(n)]
-        path = [sink]
-        while path[-1] != source:
-            path.append(came[path[-1]])
-        steps = list(zip(path[1:], path))
-        flow = min(room[i][j] for i, j in steps)
-        for i, j in steps:
-            room[i][j] -= flow
-            room[j][i] += flow
+        if sink not in steps:
+            return [i in steps for i in range(n)]
+        untried = {i: iter(list(room[i])) for i in steps}
+        path = [source]
+        while path:
+            i = path[-1]
+            if i == sink:
+                pairs = list(zip(path, path[1:]))
+                flow = min(room[a][b] for a, b in pairs)
+                for a, b in pairs:
+                    room[a][b] -= flow
+                    room[b][a] += flow
+                full = next(k for k, (a, b) in enumerate(pairs) if room[a][b] <= 1e-9)
+                del path[full + 1 :]
+                continue
+            for j in untried[i]:
+                if room[i][j] > 1e-9 and steps.get(j) == steps[i] + 1:
+                    untried[i] = chain([j], untried[i])  # it may carry more later
+                    path.append(j)
+                    break
+            else:
+                path.pop()
+                if path:
+                    next(untried[path[-1]])  # nothing gets through this neighbour any more
 
 
 def main_text(html: str | None) -> str:
@@ -216,6 +245,7 @@ def main_text(html: str | None) -> str:
     groups: list[list[Block]] = []
     blocks = blocks_of(html or "")
     around = wrappers(blocks) if any(block.signs for block in blocks) else set()
+    article = has_article(blocks)
     for block in blocks:
         if not around.issuperset(block.signs):
             block = block._replace(furniture=True)
@@ -235,7 +265,7 @@ def main_text(html: str | None) -> str:
         if container in latest and latest[container] < i - 1:
             edges.append((latest[container], i, 0.5))
         latest[container] = i
-    kept = minimum_cut([label_costs(group) for group in groups], edges)
+    kept = minimum_cut([label_costs(group, article) for group in groups], edges)
     return "\n".join(block.text for group, keep in zip(groups, kept) if keep for block in group)
 
 

@@ -100,8 +100,8 @@ class PieceCoder:
     def code(self, texts: list[str]) -> list[tuple[int, str, str]]:
         """Per whole text: number of ids, the decimal ids joined by commas, the decoded text.
 
-        Words that were not met before are encoded and compared with the
-        library's answer, all of a batch in one call; the library's ids stand.
+        Words that were not met before are compared with the library's answer, all
+        of a batch in one call; a difference is an error.
         """
         chunked = [_CHUNK.findall(f" {text}".replace(" ", SPACE)) if text else [] for text in texts]
         known = self._chunks
@@ -112,7 +112,7 @@ class PieceCoder:
         for chunk, right in zip(new, expected):
             ids = self.encode_chunk(chunk)
             if ids != right and chunk != SPACE:  # the library adds no space to an empty text
-                ids = right
+                raise ValueError(f"merging {chunk!r} gives {ids}, the library gives {right}")
             known[chunk] = (len(ids), ",".join(map(str, ids)), self.decode_bytes(ids))
         out = []
         for chunks in chunked:

@@ -1,7 +1,8 @@
 import itertools
 import random
+import time
 
-from spanforest.llm.html_text import extract_text, main_text, minimum_cut
+from spanforest.llm.html_text import Block, extract_text, label_costs, main_text, minimum_cut
 
 LONG = "A made up sentence that is long enough to be read as part of an article. " * 4
 PAGE = f"""<!DOCTYPE html><html><head><title>No</title><style>p{{}}</style><script>var t="</p>";</script></head><body>
@@ -34,6 +35,24 @@ def test_wrappers_round_the_page_do_not_hide_its_article():
         assert main_text(f"<body>{start}<p>{LONG}</p><p>{LONG}</p>{end}</body>") == f"{LONG.strip()}\n{LONG.strip()}", start
 
 
+def test_place_and_neighbours_decide_where_no_name_helps():
+    # A made-up page without classes, ids or roles.
+    promo, remark = "<div>Buy this now. It is cheap.</div>", "<p>No stop here</p>"
+    page = f"<body><nav><a>Home</a></nav>{promo}<article><h1>Title</h1><p>{LONG}</p></article>{promo}<footer>Somebody</footer></body>"
+    assert main_text(page) == f"Title\n{LONG.strip()}"
+    beside = f"<div><section><p>{LONG}</p></section><section><a>{remark}</a></section><section><p>{LONG}</p></section></div>"
+    linked = [Block("No stop here", 12, (), False, False, False, (), (), 0)]
+    assert label_costs(linked)[0] < label_costs(linked)[1]  # boilerplate by itself
+    assert main_text(beside) == f"{LONG.strip()}\nNo stop here\n{LONG.strip()}"
+
+
+def test_long_pages_take_seconds():
+    rows = "".join(f'<div><p><a href="/{i}">link {i} words</a></p><p>Made up text {i}, with a stop.</p></div>' for i in range(20_000))
+    started = time.perf_counter()
+    assert main_text(f"<body><article>{rows}</article></body>").count("Made up text") == 20_000
+    assert time.perf_counter() - started < 30
+
+
 def test_cut_is_the_cheapest_labelling():
     rng = random.Random(3)
     for _ in range(200):
