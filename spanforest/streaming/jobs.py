@@ -103,6 +103,8 @@ def start_text_to_arcs(lines: DataFrame, out: StreamOutput, available_now: bool
 
 def read_batches(spark: SparkSession, path: str, schema: str, keep_batch: bool = False) -> DataFrame:
     """All batches written to ``path``; empty (with ``schema``) before the first."""
+    if not WorkDir.at(spark, path).exists(""):
+        return spark.createDataFrame([], schema)
     try:
         found = spark.read.parquet(path)
         return found if keep_batch else found.drop("batch")
