@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from spanforest.jobs.stored_graph import load_graph
 from spanforest.operators.validate import DROP
+from spanforest.plans import blocks
 from spanforest.plans.forest import ForestResult, component_labels, spanning_forest
 from spanforest.plans.iteration import WorkDir
 from spanforest.plans.merge_tree import merge_tree
@@ -48,11 +49,17 @@ def single_linkage_tree(spark: SparkSession, data_dir: str) -> DataFrame:
     return merge_tree(result.edges, work)
 
 
-def _paths(spark: SparkSession, data_dir: str, prefix: str) -> tuple[TreePaths, DataFrame, DataFrame, WorkDir]:
-    """Paths over the forest, its edges, the collapsed edges outside it, and the work folder."""
+def _split_edges(spark: SparkSession, data_dir: str, prefix: str) -> tuple[DataFrame, DataFrame, DataFrame, WorkDir]:
+    """Labelled vertices, the forest's edges, the collapsed edges outside it, and the work folder."""
     result, labels, work = _labelled_forest(spark, data_dir, prefix)
     forest, _ = work.write(result.edges.select("lo", "hi", "weight"), "forest")
     others = result.collapsed.select("lo", "hi", "weight").join(forest.select("lo", "hi"), ["lo", "hi"], "left_anti")
+    return labels, forest, others, work
+
+
+def _paths(spark: SparkSession, data_dir: str, prefix: str) -> tuple[TreePaths, DataFrame, DataFrame, WorkDir]:
+    """Paths over the forest, its edges, the collapsed edges outside it, and the work folder."""
+    labels, forest, others, work = _split_edges(spark, data_dir, prefix)
     return TreePaths(labels, forest, work), forest, others, work
 
 
@@ -66,3 +73,24 @@ def bottleneck_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every edge outside the forest, the heaviest forest edge between its ends."""
     paths, _, others, _ = _paths(spark, data_dir, "bottlenecks")
     return heaviest_on_paths(paths, others)
+
+
+def _blocks(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Every edge with its block, and the vertices where blocks meet, both written to the work folder."""
+    labels, forest, others, work = _split_edges(spark, data_dir, "blocks")
+    edges, _ = work.write(blocks.biconnected_blocks(labels, forest, others, work.child("numbering")), "edge_blocks")
+    return edges, work.write(blocks.cut_vertices(edges), "cut_vertices")[0]
+
+
+def biconnected_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every edge with its block, a part that no single vertex's loss can split.
+
+    A block is named by its smallest edge.  The vertices where blocks meet are listed
+    beside the result, as ``cut_vertices`` returns them.
+    """
+    return _blocks(spark, data_dir)[0]
+
+
+def cut_vertices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The network's single points of failure, each with the number of blocks that meet in it."""
+    return _blocks(spark, data_dir)[1]

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from spanforest.graph import EDGE_ID, STORED_ID, Graph, vertex_ids_of
 from spanforest.operators import edges as ops
-from spanforest.operators import summary
+from spanforest.operators import repair, summary
 from spanforest.operators.validate import DROP, quarantine, stored_unknown_endpoints, valid_arcs
 from spanforest.plans import forest as forest_plans
 from spanforest.operators.skew import hot_keys
@@ -80,6 +80,16 @@ def clean_graph_arcs(spark: SparkSession, data_dir: str) -> DataFrame:
     return _stored(valid_arcs(load_graph(spark, data_dir), DROP))
 
 
+def repair_graph(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The arcs of the repaired graph: valid, symmetric, without repeats and numbered anew.
+
+    The repaired graph directory and the quarantined arcs lie in the run's work folder.
+    """
+    work = WorkDir.create(spark, prefix="repair")
+    repaired, _ = repair.repair_graph(load_graph(spark, data_dir), work.table_path("graph"), work)
+    return _stored(repaired.edges).select("src", "dst", "weight", STORED_ID)
+
+
 def duplicate_edge_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Arc ids stored on more than one row, with their content variants."""
     _, arcs = load_tables(spark, data_dir)
@@ -500,6 +510,23 @@ SELECT * FROM tagged WHERE reason IS NOT NULL"""
 
 CLEAN_GRAPH_ARCS_SQL = f"WITH {_VALID}\nSELECT src, dst, weight, UniqueID FROM valid"
 
+REPAIR_GRAPH_SQL = """
+WITH ids AS (SELECT DISTINCT id FROM graph_nodes WHERE id IS NOT NULL),
+pairs AS (
+  SELECT least(src, dst) AS lo, greatest(src, dst) AS hi, min(weight) AS weight
+  FROM graph_arcs
+  WHERE src <> dst AND src IN (SELECT id FROM ids) AND dst IN (SELECT id FROM ids)
+    AND weight IS NOT NULL AND NOT isnan(weight)
+  GROUP BY ALL
+),
+arcs AS (SELECT lo AS src, hi AS dst, weight FROM pairs UNION ALL SELECT hi, lo, weight FROM pairs),
+repaired AS (
+  SELECT * FROM arcs
+  UNION ALL SELECT id, id, 0.1::DOUBLE FROM ids WHERE id NOT IN (SELECT src FROM arcs)
+)
+SELECT src, dst, weight, row_number() OVER (ORDER BY src, dst) - 1 AS "UniqueID" FROM repaired
+"""
+
 DUPLICATE_EDGE_IDS_SQL = """SELECT UniqueID, sum(n)::BIGINT AS n_rows, count(*) AS n_variants
 FROM (SELECT UniqueID, src, dst, weight, count(*) AS n FROM graph_arcs GROUP BY ALL) g
 GROUP BY UniqueID HAVING sum(n) > 1"""

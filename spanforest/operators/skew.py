@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spanforest.plans.boruvka import MAX_HOT_LABELS, MIN_HOT_DEGREE
+from spanforest.plans.boruvka import MAX_HOT_LABELS, MIN_HOT_DEGREE, lookup
 from spanforest.plans.iteration import WorkDir
 
 
@@ -47,3 +47,18 @@ def hot_keys(
     threshold = max(min_count, -(-2 * rows // MAX_HOT_LABELS))
     hot = candidates.where(F.col("n") >= threshold).select("x")
     return hot if hot.limit(1).count() else None
+
+
+def split_lookup(
+    rows: DataFrame, column: str, table: DataFrame, work: WorkDir, name: str, n: int, min_count: int = MIN_HOT_DEGREE
+) -> DataFrame:
+    """``rows`` with what ``table``, one row per ``id``, says of the id in their ``column``.
+
+    Every such id must be in ``table``.  Hot ids are looked up apart; ``n``, the number
+    of ``rows``, saves the search for them where there can be none.
+    """
+    hot = hot_keys(rows, [column], work, name, min_count) if n >= min_count else None
+    keys = hot.withColumnRenamed("x", column) if hot is not None else None
+    values = [c for c in table.columns if c != "id"]
+    spread = tuple(c for c in rows.columns if c != column)
+    return lookup(rows, column, table.withColumnRenamed("id", column), values, [], keys, salt_cols=spread)

@@ -5,7 +5,7 @@ knows its ancestors 1, 2, 4, 8, ... steps up, so a climb of any length takes as
 jumps as it has binary digits, and all pairs climb at the same time.
 
 Pairs may start at one vertex, or reach one ancestor, in very large numbers.  Such
-vertices are counted before each step and looked up apart (see ``lookup``).
+vertices are counted before each step and looked up apart (see ``split_lookup``).
 """
 
 from __future__ import annotations
@@ -13,8 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spanforest.operators.skew import hot_keys
-from spanforest.plans.boruvka import MIN_HOT_DEGREE, boruvka, lookup
+from spanforest.operators.skew import split_lookup
+from spanforest.plans.boruvka import MIN_HOT_DEGREE, boruvka
 from spanforest.plans.iteration import WorkDir
 from spanforest.plans.rooted import root_forest
 
@@ -47,11 +47,7 @@ class TreePaths:
         """``rows`` with what ``table`` says of their ``column``: ``column_enter`` and ``column_leave`` by default."""
         if table is None:
             table = self.places.select("id", F.col("enter").alias(f"{column}_enter"), F.col("leave").alias(f"{column}_leave"))
-        crowded = hot_keys(rows, [column], self.work, name, self.min_hot) if n >= self.min_hot else None
-        keys = crowded.withColumnRenamed("x", column) if crowded is not None else None
-        values = [c for c in table.columns if c != "id"]
-        spread = tuple(c for c in rows.columns if c != column)
-        return lookup(rows, column, table.withColumnRenamed("id", column), values, [], keys, salt_cols=spread)
+        return split_lookup(rows, column, table, self.work, name, n, self.min_hot)
 
     def _doubled(self, above: DataFrame, k: int) -> DataFrame:
         """Ancestors twice as far away; a vertex without one keeps a null."""

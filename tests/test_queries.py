@@ -39,6 +39,7 @@ def run_sql(data_dir, sql):
 
 CASES = [
     (sg.validate_arcs, sg.VALIDATE_ARCS_SQL),
+    (sg.repair_graph, sg.REPAIR_GRAPH_SQL),
     (sg.undirected_edges, sg.UNDIRECTED_EDGES_SQL),
     (sg.min_incident_edge, sg.MIN_INCIDENT_EDGE_SQL),
     (sg.one_way_arcs, sg.ONE_WAY_ARCS_SQL),
