@@ -4,7 +4,8 @@ Encoding starts from single characters.  An agenda holds every adjacent pair
 that forms a piece, best score first and leftmost first on ties; the top pair is
 merged and its new neighbours join the agenda.  A merge can only cover two
 neighbouring characters that some piece has side by side, so a text falls apart
-into fragments that are encoded once and looked up afterwards.
+into fragments that are encoded once and looked up afterwards.  Where no piece mixes
+letters with other characters, words are cut between them.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ import hashlib
 import re
 from collections.abc import Iterator
 from heapq import heapify, heappop, heappush
+from operator import add
 
 import pyarrow as pa
 import sentencepiece
@@ -23,6 +25,11 @@ from spanforest.llm.common import read_table, texts, tokenizer_file
 SPACE = "▁"
 CACHE_LIMIT = 500_000
 _CHUNK = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
+_LETTERS = "A-Za-zÀ-ÖØ-öø-ɏ"
+_LETTER = re.compile(f"[{_LETTERS}]")
+_RUN = re.compile(f"{SPACE}*(?:[{_LETTERS}]+|[^{_LETTERS}{SPACE}]+)|{SPACE}+")
+# Longer runs are cut wherever no piece spans two characters.
+LONG_RUN = 50
 
 
 class PieceCoder:
@@ -30,7 +37,7 @@ class PieceCoder:
 
     def __init__(self, path: str):
         self.library = library = sentencepiece.SentencePieceProcessor(model_file=path)
-        self.scores: dict[str, float] = {}
+        self.costs: dict[str, float] = {}  # negative scores: the agenda takes the smallest first
         self.ids: dict[str, int] = {}
         self.output: list[bytes] = []
         self.byte_ids = [library.unk_id()] * 256
@@ -42,20 +49,23 @@ class PieceCoder:
             elif library.is_control(i) or library.is_unknown(i):
                 self.output.append(b"")
             else:
-                self.ids[piece], self.scores[piece] = i, library.get_score(i)
+                self.ids[piece], self.costs[piece] = i, -library.get_score(i)
                 self.output.append(piece.replace(SPACE, " ").encode())
         self.neighbours = {piece[i : i + 2] for piece in self.ids for i in range(len(piece) - 1)}
         if any(pair[1] == SPACE != pair[0] for pair in self.neighbours):
             raise ValueError("pieces that continue into the next word are not supported")
+        mixed = any(SPACE not in pair and len(_LETTER.findall(pair)) == 1 for pair in self.neighbours)
+        self._runs = (_CHUNK if mixed else _RUN).findall
         self._fragments: dict[str, tuple[int, ...]] = {}
-        self._chunks: dict[str, tuple[int, str, bytes]] = {}
+        self._chunks: dict[str, tuple[str, bytes]] = {}
 
     def merge(self, text: str) -> list[str]:
         """Pieces of a fragment, by the score-ordered agenda."""
         parts: list[str | None] = list(text)
-        scores, end = self.scores, len(parts)
+        cost, end = self.costs.get, len(parts)
         after, before = list(range(1, end + 1)), list(range(-1, end - 1))
-        agenda = [(-scores[pair], i, pair) for i in range(end - 1) if (pair := text[i : i + 2]) in scores]
+        pairs = enumerate(map(add, text, text[1:]))
+        agenda = [(first, i, pair) for i, pair in pairs if (first := cost(pair)) is not None]
         heapify(agenda)
         while agenda:
             _, left, merged = heappop(agenda)
@@ -65,10 +75,10 @@ class PieceCoder:
             after[left] = following = after[right]
             if following < end:
                 before[following] = left
-                if (pair := merged + parts[following]) in scores:
-                    heappush(agenda, (-scores[pair], left, pair))
-            if (previous := before[left]) >= 0 and (pair := parts[previous] + merged) in scores:
-                heappush(agenda, (-scores[pair], previous, pair))
+                if (next_cost := cost(pair := merged + parts[following])) is not None:
+                    heappush(agenda, (next_cost, left, pair))
+            if (previous := before[left]) >= 0 and (next_cost := cost(pair := parts[previous] + merged)) is not None:
+                heappush(agenda, (next_cost, previous, pair))
         return [part for part in parts if part is not None]
 
     def _fragment(self, text: str) -> tuple[int, ...]:
@@ -83,19 +93,22 @@ class PieceCoder:
             if len(self._fragments) >= CACHE_LIMIT:
                 self._fragments.clear()
             known = tuple(ids)
-            if len(text) < 50:
+            if len(text) < LONG_RUN:
                 self._fragments[text] = known
         return known
 
     def encode_chunk(self, chunk: str) -> list[int]:
         """Ids of one word with the spaces before it."""
         ids: list[int] = []
-        start = 0
-        for i in range(1, len(chunk)):
-            if chunk[i - 1 : i + 1] not in self.neighbours:
-                ids += self._fragment(chunk[start:i])
-                start = i
-        return [*ids, *self._fragment(chunk[start:])]
+        for run in self._runs(chunk):
+            start = 0
+            if len(run) >= LONG_RUN:
+                for i in range(1, len(run)):
+                    if run[i - 1 : i + 1] not in self.neighbours:
+                        ids += self._fragment(run[start:i])
+                        start = i
+            ids += self._fragment(run[start:])
+        return ids
 
     def code(self, texts: list[str]) -> list[tuple[int, str, str]]:
         """Per whole text: number of ids, the decimal ids joined by commas, the decoded text.
@@ -113,12 +126,13 @@ class PieceCoder:
             ids = self.encode_chunk(chunk)
             if ids != right and chunk != SPACE:  # the library adds no space to an empty text
                 raise ValueError(f"merging {chunk!r} gives {ids}, the library gives {right}")
-            known[chunk] = (len(ids), ",".join(map(str, ids)), self.decode_bytes(ids))
+            known[chunk] = (",".join(map(str, ids)), self.decode_bytes(ids))
         out = []
         for chunks in chunked:
             found = [known[chunk] for chunk in chunks]
-            decoded = b"".join([x[2] for x in found])[1:].decode(errors="replace")
-            out.append((sum([x[0] for x in found]), ",".join([x[1] for x in found]), decoded))
+            ids = ",".join([x[0] for x in found])
+            decoded = b"".join([x[1] for x in found])[1:].decode(errors="replace")
+            out.append((ids.count(",") + 1 if ids else 0, ids, decoded))
         return out
 
     def decode_bytes(self, ids: list[int]) -> bytes:
