@@ -98,7 +98,8 @@ def duplicate_edge_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def one_way_arcs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid non-loop arcs whose reverse arc is missing."""
-    return ops.one_way_arcs(valid_arcs(load_graph(spark, data_dir), DROP))
+    work = WorkDir.create(spark, prefix="one-way")
+    return ops.one_way_arcs(valid_arcs(load_graph(spark, data_dir), DROP, work))
 
 
 def undirected_edges(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -135,9 +135,11 @@ def min_incident_edge(edges: DataFrame, by: list[str] | None = None) -> DataFram
 
 def one_way_arcs(valid: DataFrame) -> DataFrame:
     """Distinct non-loop ``(src, dst)`` with no arc back."""
-    pairs = valid.where(F.col("src") != F.col("dst")).select("src", "dst").distinct()
-    back = pairs.select(F.col("dst").alias("src"), F.col("src").alias("dst"))
-    return pairs.join(back, ["src", "dst"], "left_anti")
+    upward = F.col("src") < F.col("dst")
+    pairs = valid.where(F.col("src") != F.col("dst")).groupBy(lo().alias("lo"), hi().alias("hi"))
+    one_way = pairs.agg(F.min(upward).alias("up"), F.max(upward).alias("any_up")).where("up = any_up")
+    src, dst = F.when(F.col("up"), F.col("lo")).otherwise(F.col("hi")), F.when(F.col("up"), F.col("hi")).otherwise(F.col("lo"))
+    return one_way.select(src.alias("src"), dst.alias("dst"))
 
 
 def duplicate_edge_ids(edges: DataFrame, id_col: str = EDGE_ID) -> DataFrame:

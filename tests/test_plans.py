@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from spanforest.jobs import stored_graph as sg
 from spanforest.jobs import text_graphs as tg
+from spanforest.operators.edges import one_way_arcs
 from spanforest.plans.boruvka import _choose
 from spanforest.sources import adjacency as adj
 
@@ -69,3 +70,10 @@ def test_hot_keys_and_salted_lookup_agree_with_a_plain_join(spark):
     plain = edges.join(table, "lo")
     assert sorted(tuple(r) for r in salted.collect()) == sorted(tuple(r) for r in plain.select(*salted.columns).collect())
     assert hot_keys(edges, ["lo", "hi"], work, "t2", min_count=10_000) is None
+
+
+def test_one_way_arcs_are_found_in_one_pass(spark):
+    arcs = spark.createDataFrame([(1, 2), (2, 1), (2, 3), (2, 3), (9, 4), (5, 5)], "src bigint, dst bigint")
+    found = one_way_arcs(arcs)
+    assert sorted(map(tuple, found.collect())) == [(2, 3), (9, 4)]
+    assert "Join" not in found._jdf.queryExecution().executedPlan().toString()
