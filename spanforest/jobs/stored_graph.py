@@ -210,7 +210,7 @@ def resume_forest(spark: SparkSession, data_dir: str, work_dir: str | None = Non
     if work_dir is None:
         from spanforest.plans.iteration import resolve_work_root
 
-        work_dir = f"{resolve_work_root(spark)}/spanforest-resume-{_input_version(spark, data_dir)}"
+        work_dir = f"{resolve_work_root(spark)}/spanforest-resumable-{_input_version(spark, data_dir)}"
     work = WorkDir.at(spark, work_dir)
     _, result, _ = _forest(spark, data_dir, work=work, resume=True)
     return forest_plans.forest_arcs(result)

@@ -8,7 +8,7 @@ task before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spanforest.functions.columns import heavier_of_pair as heavier_expr
@@ -110,6 +110,41 @@ def collapse(arcs: DataFrame, id_col: str = EDGE_ID, by: list[str] | None = None
     )
 
 
+def lightest_arcs(arcs: DataFrame, id_col: str = EDGE_ID) -> DataFrame:
+    """``lo, hi, w, arc``: as ``collapse`` for valid arcs, with the stored arc kept short.
+
+    ``arc`` leaves out what the pair and its weight tell already; ``whole_arcs``
+    restores the row.
+    """
+    extra = [c for c in arcs.columns if c not in ("src", "dst", "weight", id_col)]
+    order = F.struct("weight", F.col(id_col), (F.col("src") > F.col("dst")).alias("_back"))
+    first = [F.min(order).alias("_first")]
+    if extra:
+        first = [F.min_by(F.struct(order.alias("_first"), F.struct(*extra).alias("extra")), order).alias("_row")]
+    pairs = arcs.where(F.col("src") != F.col("dst")).groupBy(lo().alias("lo"), hi().alias("hi")).agg(*first)
+    if extra:
+        pairs = pairs.select("lo", "hi", "_row._first", "_row.extra")
+    kept = [F.col(f"_first.{id_col}"), F.col("_first._back"), *[F.col(f"extra.{c}") for c in extra]]
+    return pairs.select("lo", "hi", F.col("_first.weight").alias("w"), F.struct(*kept).alias("arc"))
+
+
+def lightest_weights(arcs: DataFrame) -> DataFrame:
+    """``lo, hi, w``: every connected pair of valid arcs with its smallest weight."""
+    pairs = arcs.where(F.col("src") != F.col("dst")).groupBy(lo().alias("lo"), hi().alias("hi"))
+    return pairs.agg(F.min("weight").alias("w"))
+
+
+def whole_arcs(columns: list[str]) -> list[Column]:
+    """The ``columns`` of stored arcs, from rows with ``lo, hi, w, arc``."""
+    back = F.col("arc._back")
+    known = {
+        "src": F.when(back, F.col("hi")).otherwise(F.col("lo")),
+        "dst": F.when(back, F.col("lo")).otherwise(F.col("hi")),
+        "weight": F.col("w"),
+    }
+    return [known.get(c, F.col(f"arc.{c}")).alias(c) for c in columns]
+
+
 def undirected_edges(valid: DataFrame, id_col: str = EDGE_ID) -> DataFrame:
     """``lo, hi, weight, id, n_arcs`` per connected pair of valid arcs."""
     return collapse(valid, id_col).select(

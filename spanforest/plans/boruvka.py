@@ -73,7 +73,7 @@ class ForestRun:
     rounds: list[RoundStat] = field(default_factory=list)
     labels: DataFrame | None = None
     work: WorkDir | None = None
-    edges: DataFrame | None = None  # the first round's table, when it carries extra columns
+    edges: DataFrame | None = None  # the first round's table, if kept
 
 
 def _hot_degree(n_edges: int, min_hot_degree: int) -> int:
@@ -82,21 +82,28 @@ def _hot_degree(n_edges: int, min_hot_degree: int) -> int:
 
 
 def _choose(edges: DataFrame, by: list[str], hot_degree: int) -> DataFrame:
-    """Each label's lightest edge, its parent pointer and its degree."""
-    cols = ["w", "lo", "hi"]
-    fwd = edges.select(*by, F.col("a").alias("x"), F.col("b").alias("y"), *cols)
-    rev = edges.select(*by, F.col("b").alias("x"), F.col("a").alias("y"), *cols)
+    """Each label's lightest edge, its parent pointer and its degree.
+
+    In the first round (no columns ``a, b``) every vertex is its own label.  The edges
+    of one vertex are then in the order of ``(w, y)``, and the pair follows from ``x, y``.
+    """
+    single = "a" not in edges.columns
+    a, b = ("lo", "hi") if single else ("a", "b")
+    cols = ["w"] if single else ["w", "lo", "hi"]
+    fwd = edges.select(*by, F.col(a).alias("x"), F.col(b).alias("y"), *cols)
+    rev = edges.select(*by, F.col(b).alias("x"), F.col(a).alias("y"), *cols)
+    pair = [F.least("x", "m.y").alias("lo"), F.greatest("x", "m.y").alias("hi")] if single else ["m.lo", "m.hi"]
     best = (
         fwd.unionByName(rev)
         .groupBy(*by, "x")
         .agg(
-            F.min(F.struct("w", "lo", "hi", "y")).alias("m"),
+            F.min(F.struct(*cols, "y")).alias("m"),
             F.count(F.lit(1)).alias("deg"),
         )
-        .select(*by, "x", "m.w", "m.lo", "m.hi", "m.y", "deg")
+        .select(*by, "x", "m.w", *pair, "m.y", "deg")
     )
-    pair = Window.partitionBy(*by, "lo", "hi")
-    mutual = (F.count(F.lit(1)).over(pair) == 2) & (F.col("x") == F.min("x").over(pair))
+    both = Window.partitionBy(*by, "lo", "hi")
+    mutual = (F.count(F.lit(1)).over(both) == 2) & (F.col("x") == F.min("x").over(both))
     return best.select(
         *by,
         "x",
@@ -187,8 +194,15 @@ def relabel(
 
 
 def _contract(edges: DataFrame, labels: DataFrame, by: list[str], hot) -> DataFrame:
-    out = relabel(edges, "a", labels, by, hot)
-    out = relabel(out, "b", labels, by, hot)
+    if "a" in edges.columns:
+        out = relabel(edges, "a", labels, by, hot)
+        out = relabel(out, "b", labels, by, hot)
+    else:  # the first round: ends are their own labels
+        out = edges
+        for end, label in (("lo", "a"), ("hi", "b")):
+            table = labels.select(*by, F.col("x").alias(end), F.col("p").alias(label))
+            keys = hot.select(*by, F.col("x").alias(end)) if hot is not None else None
+            out = lookup(out, end, table, [label], by, keys)
     out = out.filter(F.col("a") != F.col("b"))
     return (
         out.groupBy(*by, F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
@@ -208,6 +222,7 @@ def boruvka(
     resume: bool = False,
     stop_after: int | None = None,
     on_round=None,
+    keep_edges: bool = False,
 ) -> ForestRun:
     """Minimum spanning forest of collapsed edges by Borůvka rounds.
 
@@ -216,6 +231,7 @@ def boruvka(
     edge order ``(w, lo, hi)``.  Any further columns are written once into
     the first round's table, which is then kept and returned as
     ``ForestRun.edges`` (the rounds themselves read only the key columns).
+    ``keep_edges`` keeps that table without further columns, too.
 
     With ``resume=True`` every round leaves a progress record in ``work``
     and a run picks up after the last recorded round; ``stop_after`` ends a
@@ -230,10 +246,10 @@ def boruvka(
     if resume:
         start_round, stats = _restore_progress(work, by)
     extra = [c for c in edges.columns if c not in (*by, "lo", "hi", "w")]
-    keep_first = bool(extra)
+    keep_first = keep_edges or bool(extra)
     if start_round == 1 and not (resume and work.committed("edges_r1")):
         current, counted = work.write(
-            edges.select(*by, F.col("lo").alias("a"), F.col("hi").alias("b"), "w", "lo", "hi", *extra),
+            edges.select(*by, "lo", "hi", "w", *extra),
             "edges_r1",
             F.count(F.lit(1)).alias("n"),
         )
@@ -242,7 +258,7 @@ def boruvka(
         current = work.read(f"edges_r{start_round}")
         n_edges = stats[-1].edges_left if stats else current.count()
     first = work.read("edges_r1") if keep_first else None
-    current = current.select(*by, "a", "b", "w", "lo", "hi")
+    current = current.select(*by, *[c for c in ("a", "b") if c in current.columns], "w", "lo", "hi")
 
     rnd = start_round
     while n_edges > 0:

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spanforest.graph import EDGE_ID, Graph
-from spanforest.operators.edges import collapse
+from spanforest.operators.edges import lightest_arcs, lightest_weights, whole_arcs
 from spanforest.operators.validate import RAISE, valid_arcs
 from spanforest.plans.boruvka import MIN_HOT_DEGREE, ForestRun, RoundStat, boruvka, lookup
 from spanforest.plans.components import smallest_member_labels
@@ -30,7 +30,7 @@ from spanforest.plans.iteration import WorkDir
 class ForestResult:
     """A forest with the facts a report needs."""
 
-    arcs: DataFrame  # representative stored arcs plus ``round``
+    arcs: DataFrame | None  # representative stored arcs plus ``round``
     edges: DataFrame  # lo, hi, weight, round
     n_vertices: int
     rounds: list[RoundStat]
@@ -48,7 +48,7 @@ class ForestResult:
         for r in self.rounds:
             left -= r.edges_added
             rows.append((r.round, r.edges_added, left))
-        spark = self.arcs.sparkSession
+        spark = self.edges.sparkSession
         return spark.createDataFrame(rows, "round int, edges_added bigint, components bigint")
 
 
@@ -61,12 +61,15 @@ def spanning_forest(
     resume: bool = False,
     stop_after: int | None = None,
     min_hot_degree: int = MIN_HOT_DEGREE,
+    stored_arcs: bool = True,
 ) -> ForestResult:
     """Minimum spanning forest of ``graph`` as representative stored arcs.
 
     Validation, collapsing and the first round's input are one job: the
     collapsed edges, each with its representative stored arc, are written
-    once as the first round's table and joined back at the end.
+    once as the first round's table and joined back at the end.  With
+    ``stored_arcs=False`` the forest is known by its edges only: ``arcs`` is
+    ``None`` and the stored arcs' ids and extra columns are never moved.
     """
     timings: dict = {}
     t0 = time.perf_counter()
@@ -75,9 +78,8 @@ def spanning_forest(
         collapsed = None
         n_vertices = work.read("vertex_count").first()["n"]
     else:
-        collapsed = collapse(valid_arcs(graph, on_invalid, work), EDGE_ID).select(
-            "lo", "hi", F.col("weight").alias("w"), "rep"
-        )
+        valid = valid_arcs(graph, on_invalid, work)
+        collapsed = lightest_arcs(valid, EDGE_ID) if stored_arcs else lightest_weights(valid)
         n_vertices = ids.count()
         if resume:
             work.write(
@@ -86,17 +88,20 @@ def spanning_forest(
     timings["prepare"] = time.perf_counter() - t0
     t0 = time.perf_counter()
     run = boruvka(
-        collapsed if collapsed is not None else work.read("edges_r1").select("lo", "hi", "w", "rep"),
+        collapsed if collapsed is not None else work.read("edges_r1"),
         work,
         keep_labels=keep_labels,
         resume=resume,
         stop_after=stop_after,
         min_hot_degree=min_hot_degree,
+        keep_edges=True,
     )
     timings["rounds"] = time.perf_counter() - t0
-    collapsed = run.edges.select("lo", "hi", F.col("w").alias("weight"), "rep")
+    collapsed = run.edges.select("lo", "hi", F.col("w").alias("weight"))
     edges = run.forest.select("lo", "hi", F.col("w").alias("weight"), "round")
-    arcs = run.forest.join(collapsed.select("lo", "hi", "rep"), ["lo", "hi"]).select("rep.*", "round")
+    arcs = None
+    if stored_arcs:
+        arcs = run.forest.join(run.edges.select("lo", "hi", "arc"), ["lo", "hi"]).select(*whole_arcs(graph.edges.columns), "round")
     return ForestResult(arcs, edges, n_vertices, run.rounds, run, collapsed, timings)
 
 

@@ -182,3 +182,15 @@ def test_components_with_hot_components(spark):
     e = spark.createDataFrame(links, "src bigint, dst bigint")
     got = {r["id"]: r["component"] for r in connected_components(v, e, WorkDir.create(spark), min_hot_degree=2).collect()}
     assert got == components(vertices, links)
+
+
+def test_stored_arcs_are_moved_without_repeated_values(spark):
+    arcs = [(2, 1, 1.0), (1, 2, 1.0), (3, 2, 0.5), (1, 3, 2.0)]
+    result = solve(spark, make_graph(spark, arcs))
+    assert result.run.edges.schema.simpleString() == (
+        "struct<lo:bigint,hi:bigint,w:double,arc:struct<edge_id:bigint,_back:boolean>>"
+    )
+    assert sorted(tuple(r)[:4] for r in result.arcs.collect()) == [(2, 1, 1.0, 0), (3, 2, 0.5, 2)]
+    short = solve(spark, make_graph(spark, arcs), stored_arcs=False)
+    assert short.arcs is None and short.run.edges.columns == ["lo", "hi", "w"]
+    assert undirected(short) == undirected(result)
