@@ -22,7 +22,7 @@ def _labelled_forest(spark: SparkSession, data_dir: str, prefix: str) -> tuple[F
     """The forest, every vertex with its ``component``, and the run's work folder."""
     graph = load_graph(spark, data_dir)
     work = WorkDir.create(spark, prefix=prefix)
-    result = spanning_forest(graph, work, on_invalid=DROP, keep_labels=True)
+    result = spanning_forest(graph, work, on_invalid=DROP, keep_labels=True, stored_arcs=False)
     return result, component_labels(graph, result, work), work
 
 
@@ -45,7 +45,7 @@ def rooted_forest(spark: SparkSession, data_dir: str) -> DataFrame:
 def single_linkage_tree(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every merge of single-linkage clustering, from single vertices up to whole components."""
     work = WorkDir.create(spark, prefix="merges")
-    result = spanning_forest(load_graph(spark, data_dir), work, on_invalid=DROP)
+    result = spanning_forest(load_graph(spark, data_dir), work, on_invalid=DROP, stored_arcs=False)
     return merge_tree(result.edges, work)
 
 

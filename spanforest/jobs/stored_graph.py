@@ -169,13 +169,13 @@ def accumulate_forest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forest_round_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Edges added and components left after each productive round."""
-    _, result, _ = _forest(spark, data_dir)
+    _, result, _ = _forest(spark, data_dir, stored_arcs=False)
     return result.round_stats()
 
 
 def forest_report(spark: SparkSession, data_dir: str, on_invalid: str = DROP) -> DataFrame:
     """The whole job in one row: counts, forest size and total weight."""
-    graph, result, _ = _forest(spark, data_dir, on_invalid=on_invalid)
+    graph, result, _ = _forest(spark, data_dir, on_invalid=on_invalid, stored_arcs=False)
     n_vertices, n_arcs = graph.vertices.count(), graph.edges.count()
     return spark.createDataFrame(
         [(n_vertices, n_arcs, result.forest_edges, forest_plans.forest_total(result))],
@@ -185,7 +185,7 @@ def forest_report(spark: SparkSession, data_dir: str, on_invalid: str = DROP) ->
 
 def forest_per_component(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size and forest weight of every component, isolated vertices included."""
-    graph, result, work = _forest(spark, data_dir, keep_labels=True)
+    graph, result, work = _forest(spark, data_dir, keep_labels=True, stored_arcs=False)
     return forest_plans.forest_per_component(graph, result, work)
 
 
@@ -232,7 +232,7 @@ def forest_timings(spark: SparkSession, data_dir: str) -> DataFrame:
     phases.append(("count", None, (time.perf_counter() - t0) * 1e3))
     t0 = time.perf_counter()
     work = WorkDir.create(spark, prefix="timed")
-    result = forest_plans.spanning_forest(graph, work, on_invalid=DROP)
+    result = forest_plans.spanning_forest(graph, work, on_invalid=DROP, stored_arcs=False)
     total = forest_plans.forest_total(result)
     solve_ms = (time.perf_counter() - t0) * 1e3
     phases.append(("prepare", None, result.timings["prepare"] * 1e3))
@@ -268,7 +268,7 @@ def single_linkage_clusters(spark: SparkSession, data_dir: str, k: int = 10) ->
     edges are the top of ``heaviest_forest_edges`` (a bounded set, joined by
     broadcast); the clusters are the components of the remaining forest.
     """
-    graph, result, work = _forest(spark, data_dir)
+    graph, result, work = _forest(spark, data_dir, stored_arcs=False)
     edges = result.edges.select("lo", "hi", "weight")
     cut = edges.orderBy(F.col("weight").desc(), "lo", "hi").limit(max(k - 1, 0)).select("lo", "hi")
     kept = edges.join(F.broadcast(cut), ["lo", "hi"], "left_anti")
@@ -287,7 +287,7 @@ def threshold_clusters(spark: SparkSession, data_dir: str, max_weight: float = 1
     ``|V| - 1`` edges.  Every vertex is labelled with the smallest id of its
     cluster.
     """
-    graph, result, work = _forest(spark, data_dir)
+    graph, result, work = _forest(spark, data_dir, stored_arcs=False)
     kept = result.edges.where(F.col("weight") <= F.lit(float(max_weight)))
     links = kept.select(F.col("lo").alias("src"), F.col("hi").alias("dst"))
     labels = label_components(graph.vertex_ids(), links, work)
@@ -296,7 +296,7 @@ def threshold_clusters(spark: SparkSession, data_dir: str, max_weight: float = 1
 
 def forest_cross_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the computed forest: acyclic, spanning and minimal."""
-    graph, result, work = _forest(spark, data_dir)
+    graph, result, work = _forest(spark, data_dir, stored_arcs=False)
     forest = result.edges.select("lo", "hi", "weight")
     return cross_check(graph.vertex_ids(), result.collapsed.select("lo", "hi", "weight"), forest, work)
 
