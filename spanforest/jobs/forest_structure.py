@@ -14,7 +14,7 @@ from spanforest.plans import blocks
 from spanforest.plans.forest import ForestResult, component_labels, spanning_forest
 from spanforest.plans.iteration import WorkDir
 from spanforest.plans.merge_tree import merge_tree
-from spanforest.plans.rooted import root_forest
+from spanforest.plans.tree_parts import root_in_parts, tree_parts
 from spanforest.plans.tree_paths import TreePaths, heaviest_on_paths, replacement_edges
 
 
@@ -32,7 +32,7 @@ def rooted_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     An isolated vertex is its own root; roots have no parent.
     """
     result, labels, work = _labelled_forest(spark, data_dir, "rooted")
-    rooted = root_forest(result.edges, labels.where("id = component"), work)
+    rooted = root_in_parts(result.edges, labels.where("id = component"), work, tree_parts(result.run, work))
     return labels.join(rooted, "id", "left").select(
         "id",
         F.col("component").alias("root"),
@@ -49,18 +49,18 @@ def single_linkage_tree(spark: SparkSession, data_dir: str) -> DataFrame:
     return merge_tree(result.edges, work)
 
 
-def _split_edges(spark: SparkSession, data_dir: str, prefix: str) -> tuple[DataFrame, DataFrame, DataFrame, WorkDir]:
-    """Labelled vertices, the forest's edges, the collapsed edges outside it, and the work folder."""
+def _split_edges(spark: SparkSession, data_dir: str, prefix: str) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame | None, WorkDir]:
+    """Labelled vertices, the forest's edges, the collapsed edges outside it, the forest's parts, and the work folder."""
     result, labels, work = _labelled_forest(spark, data_dir, prefix)
     forest, _ = work.write(result.edges.select("lo", "hi", "weight"), "forest")
     others = result.collapsed.select("lo", "hi", "weight").join(forest.select("lo", "hi"), ["lo", "hi"], "left_anti")
-    return labels, forest, others, work
+    return labels, forest, others, tree_parts(result.run, work), work
 
 
 def _paths(spark: SparkSession, data_dir: str, prefix: str) -> tuple[TreePaths, DataFrame, DataFrame, WorkDir]:
     """Paths over the forest, its edges, the collapsed edges outside it, and the work folder."""
-    labels, forest, others, work = _split_edges(spark, data_dir, prefix)
-    return TreePaths(labels, forest, work), forest, others, work
+    labels, forest, others, parts, work = _split_edges(spark, data_dir, prefix)
+    return TreePaths(labels, forest, work, parts=parts), forest, others, work
 
 
 def forest_replacement_edges(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,8 +77,8 @@ def bottleneck_paths(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _blocks(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """Every edge with its block, and the vertices where blocks meet, both written to the work folder."""
-    labels, forest, others, work = _split_edges(spark, data_dir, "blocks")
-    edges, _ = work.write(blocks.biconnected_blocks(labels, forest, others, work.child("numbering")), "edge_blocks")
+    labels, forest, others, parts, work = _split_edges(spark, data_dir, "blocks")
+    edges, _ = work.write(blocks.biconnected_blocks(labels, forest, others, work.child("numbering"), parts=parts), "edge_blocks")
     return edges, work.write(blocks.cut_vertices(edges), "cut_vertices")[0]
 
 

@@ -24,7 +24,7 @@ from spanforest.operators.skew import split_lookup
 from spanforest.plans.boruvka import MIN_HOT_DEGREE
 from spanforest.plans.components import connected_components
 from spanforest.plans.iteration import WorkDir
-from spanforest.plans.rooted import root_forest
+from spanforest.plans.tree_parts import root_in_parts
 
 # Ranges of the highest levels are asked for most.  There are fewer than 4 * 2^16 of them.
 BROADCAST_LEVELS = 16
@@ -62,17 +62,18 @@ def range_extremes(values: DataFrame, spans: DataFrame, last: int, broadcast_lev
 
 
 def biconnected_blocks(
-    labels: DataFrame, forest: DataFrame, others: DataFrame, work: WorkDir, min_hot: int = MIN_HOT_DEGREE
+    labels: DataFrame, forest: DataFrame, others: DataFrame, work: WorkDir, min_hot: int = MIN_HOT_DEGREE, parts: DataFrame | None = None
 ) -> DataFrame:
     """``lo, hi, block_lo, block_hi``: every edge with the smallest edge of its block.
 
     ``labels`` holds ``id, component`` for every vertex, the component being the
     smallest id in it.  ``forest`` holds the edges ``lo, hi`` of any spanning forest and
-    ``others`` the remaining ones, no pair twice and no loops.
+    ``others`` the remaining ones, no pair twice and no loops.  With ``parts`` (see
+    ``tree_parts``) a large forest is rooted with far less data moved.
     """
     tree = forest.select("lo", "hi", F.lit(0.0).alias("weight"))
     below, m = work.write(
-        root_forest(tree, labels.where("id = component"), work).select("id", "parent", "enter", "leave"),
+        root_in_parts(tree, labels.where("id = component"), work, parts).select("id", "parent", "enter", "leave"),
         "below_roots",
         F.count(F.lit(1)).alias("n"),
         F.max("leave").alias("last"),

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from spanforest.operators.skew import split_lookup
 from spanforest.plans.boruvka import MIN_HOT_DEGREE, boruvka
 from spanforest.plans.iteration import WorkDir
-from spanforest.plans.rooted import root_forest
+from spanforest.plans.tree_parts import root_in_parts
 
 EDGE = ("weight", "lo", "hi")
 
@@ -25,12 +25,15 @@ class TreePaths:
     """A rooted forest with the ancestors of every vertex at distances that are powers of two.
 
     ``labels`` holds ``id, component`` for every vertex, the component being the
-    smallest id of its tree; ``forest`` holds edges ``lo, hi, weight``.
+    smallest id of its tree; ``forest`` holds edges ``lo, hi, weight``.  With ``parts``
+    (see ``tree_parts``) a large forest is rooted with far less data moved.
     """
 
-    def __init__(self, labels: DataFrame, forest: DataFrame, work: WorkDir, min_hot: int = MIN_HOT_DEGREE):
+    def __init__(
+        self, labels: DataFrame, forest: DataFrame, work: WorkDir, min_hot: int = MIN_HOT_DEGREE, parts: DataFrame | None = None
+    ):
         self.work, self.min_hot = work, min_hot
-        rooted = root_forest(forest, labels.where("id = component"), work)
+        rooted = root_in_parts(forest, labels.where("id = component"), work, parts)
         # Roots have no numbers: every vertex of their tree lies below them.
         places = labels.select("id").join(rooted, "id", "left").select("id", "parent", "depth", "path_weight", "enter", "leave")
         self.places, m = work.write(places, "places", F.count(F.lit(1)).alias("n"), F.max("depth").alias("deepest"))

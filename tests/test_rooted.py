@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 
 from spanforest.jobs.forest_structure import rooted_forest
 from spanforest.jobs.stored_graph import load_tables
+from spanforest.plans.boruvka import boruvka
 from spanforest.plans.iteration import WorkDir
 from spanforest.plans.rooted import root_forest
+from spanforest.plans.tree_parts import root_in_parts, tree_parts
 
 from .kruskal import kruskal
 
@@ -78,6 +80,31 @@ def test_path_of_100000_vertices_and_a_star(spark):
     rooted.unpersist()
 
 
+def test_trees_cut_in_parts_are_rooted_like_whole_ones(spark):
+    rng = random.Random(4)
+    edges = [(i, i + 1, 0.5) for i in range(150)] + [(300, i, 2.0) for i in range(301, 400)] + [(250, 300, 3.0), (900, 901, 7.0)]
+    for first in (1000, 2000):  # the second tree has infinite weights
+        ids = rng.sample(range(first, first + 1000), 200)
+        for i in range(1, len(ids)):
+            u, v = ids[rng.randrange(max(0, i - 9), i)], ids[i]
+            edges.append((min(u, v), max(u, v), rng.choice([1.5, -2.0, math.inf, -math.inf] if first == 2000 and i % 20 == 0 else [0.25, 4.0, 9.5])))
+    want = walked({v for e in edges for v in e[:2]}, edges)
+    forest, roots = frames(spark, edges, {r[0] for r in want.values()} | {5000})
+    work = WorkDir.create(spark)
+    run = boruvka(forest.withColumnRenamed("weight", "w"), work, keep_labels=True)
+    parts = tree_parts(run, work, most=12)
+    sizes = [r["count"] for r in parts.groupBy("part").count().collect()]
+    assert sum(sizes) == len(want) and max(sizes) <= 12 and len(sizes) < len(want)
+    rows = {r.id: r for r in root_in_parts(forest, roots, work, parts, most=12, min_hot=10).collect()}
+    assert set(rows) == {v for v, r in want.items() if r[1] is not None}
+    numbers = [n for r in rows.values() for n in (r.enter, r.leave)]
+    assert len(set(numbers)) == len(numbers) and min(numbers) > 1
+    for v, r in rows.items():
+        assert (r.parent, r.depth) == want[v][1:3] and same(r.path_weight, want[v][3])
+        up = rows.get(r.parent)
+        assert r.enter < r.leave and (up is None or up.enter < r.enter and r.leave < up.leave)
+
+
 def test_stored_graph_with_odd_rows(spark, data_root):
     data = os.path.join(data_root, "odd")
     nodes, arcs = load_tables(spark, data)
