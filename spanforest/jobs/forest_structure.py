@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from spanforest.jobs.stored_graph import load_graph
 from spanforest.operators.validate import DROP
 from spanforest.plans import blocks
+from spanforest.plans.boruvka import ForestRun
 from spanforest.plans.forest import ForestResult, component_labels, spanning_forest
 from spanforest.plans.iteration import WorkDir
 from spanforest.plans.merge_tree import merge_tree
@@ -49,18 +50,18 @@ def single_linkage_tree(spark: SparkSession, data_dir: str) -> DataFrame:
     return merge_tree(result.edges, work)
 
 
-def _split_edges(spark: SparkSession, data_dir: str, prefix: str) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame | None, WorkDir]:
-    """Labelled vertices, the forest's edges, the collapsed edges outside it, the forest's parts, and the work folder."""
+def _split_edges(spark: SparkSession, data_dir: str, prefix: str) -> tuple[DataFrame, DataFrame, DataFrame, ForestRun, WorkDir]:
+    """Labelled vertices, the forest's edges, the collapsed edges outside it, the forest's run, and the work folder."""
     result, labels, work = _labelled_forest(spark, data_dir, prefix)
     forest, _ = work.write(result.edges.select("lo", "hi", "weight"), "forest")
     others = result.collapsed.select("lo", "hi", "weight").join(forest.select("lo", "hi"), ["lo", "hi"], "left_anti")
-    return labels, forest, others, tree_parts(result.run, work), work
+    return labels, forest, others, result.run, work
 
 
 def _paths(spark: SparkSession, data_dir: str, prefix: str) -> tuple[TreePaths, DataFrame, DataFrame, WorkDir]:
     """Paths over the forest, its edges, the collapsed edges outside it, and the work folder."""
-    labels, forest, others, parts, work = _split_edges(spark, data_dir, prefix)
-    return TreePaths(labels, forest, work, parts=parts), forest, others, work
+    labels, forest, others, run, work = _split_edges(spark, data_dir, prefix)
+    return TreePaths(labels, forest, work, run=run), forest, others, work
 
 
 def forest_replacement_edges(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,7 +78,8 @@ def bottleneck_paths(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _blocks(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """Every edge with its block, and the vertices where blocks meet, both written to the work folder."""
-    labels, forest, others, parts, work = _split_edges(spark, data_dir, "blocks")
+    labels, forest, others, run, work = _split_edges(spark, data_dir, "blocks")
+    parts = tree_parts(run, work)
     edges, _ = work.write(blocks.biconnected_blocks(labels, forest, others, work.child("numbering"), parts=parts), "edge_blocks")
     return edges, work.write(blocks.cut_vertices(edges), "cut_vertices")[0]
 

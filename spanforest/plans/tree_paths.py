@@ -4,47 +4,76 @@ A path between two vertices climbs from each of them to where they meet.  Every
 knows its ancestors 1, 2, 4, 8, ... steps up, so a climb of any length takes as many
 jumps as it has binary digits, and all pairs climb at the same time.
 
+Where only the heaviest edge of a path is asked for, no path is followed at all.  The
+rounds that build a forest merge its vertices into ever larger clusters, each along the
+edge that it chose.  This tree of clusters has the same heaviest edges between its leaves
+(V. King, "A simpler minimum spanning tree verification algorithm", 1997) and is only as
+deep as there were rounds.  Pairs that lie between the same two clusters go on as one.
+
 Pairs may start at one vertex, or reach one ancestor, in very large numbers.  Such
 vertices are counted before each step and looked up apart (see ``split_lookup``).
 """
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spanforest.operators.skew import split_lookup
-from spanforest.plans.boruvka import MIN_HOT_DEGREE, boruvka
+from spanforest.plans.boruvka import MIN_HOT_DEGREE, ForestRun, boruvka
 from spanforest.plans.iteration import WorkDir
-from spanforest.plans.tree_parts import root_in_parts
+from spanforest.plans.tree_parts import root_in_parts, tree_parts
 
 EDGE = ("weight", "lo", "hi")
 
 
 class TreePaths:
-    """A rooted forest with the ancestors of every vertex at distances that are powers of two.
+    """A forest to ask about its paths.
 
     ``labels`` holds ``id, component`` for every vertex, the component being the
-    smallest id of its tree; ``forest`` holds edges ``lo, hi, weight``.  With ``parts``
-    (see ``tree_parts``) a large forest is rooted with far less data moved.
+    smallest id of its tree; ``forest`` holds edges ``lo, hi, weight``.  ``run`` is the
+    run that found this very forest, with its labels kept; without one the forest's
+    rounds are run again.
     """
 
     def __init__(
-        self, labels: DataFrame, forest: DataFrame, work: WorkDir, min_hot: int = MIN_HOT_DEGREE, parts: DataFrame | None = None
+        self, labels: DataFrame, forest: DataFrame, work: WorkDir, min_hot: int = MIN_HOT_DEGREE, run: ForestRun | None = None
     ):
-        self.work, self.min_hot = work, min_hot
-        rooted = root_in_parts(forest, labels.where("id = component"), work, parts)
-        # Roots have no numbers: every vertex of their tree lies below them.
-        places = labels.select("id").join(rooted, "id", "left").select("id", "parent", "depth", "path_weight", "enter", "leave")
-        self.places, m = work.write(places, "places", F.count(F.lit(1)).alias("n"), F.max("depth").alias("deepest"))
-        self.n, deepest = m["n"], int(m["deepest"] or 0)
-        children = self.places.where("parent is not null").join(
-            forest.select("lo", "hi", "weight"), [F.least("id", "parent") == F.col("lo"), F.greatest("id", "parent") == F.col("hi")]
-        )
-        first = self.look_up(children.select("id", F.col("parent").alias("up"), F.struct(*EDGE).alias("heaviest")), "up", self.n, "parents")
-        self.above = [work.write(first, "above_0")[0]]
+        self.labels, self.forest, self.work, self.min_hot = labels, forest, work, min_hot
+        self._run = run
+
+    @cached_property
+    def run(self) -> ForestRun:
+        """The rounds that build the forest."""
+        if self._run is not None:
+            return self._run
+        edges = self.forest.select("lo", "hi", F.col("weight").alias("w"))
+        return boruvka(edges, self.work.child("rounds"), keep_labels=True, min_hot_degree=self.min_hot)
+
+    @cached_property
+    def places(self) -> DataFrame:
+        """Every vertex in the rooted forest.  Roots have no numbers: every vertex of their tree lies below them."""
+        parts = tree_parts(self.run, self.work)
+        rooted = root_in_parts(self.forest, self.labels.where("id = component"), self.work, parts, min_hot=self.min_hot)
+        places = self.labels.select("id").join(rooted, "id", "left").select("id", "parent", "depth", "path_weight", "enter", "leave")
+        return self.work.write(places, "places")[0]
+
+    @cached_property
+    def n(self) -> int:
+        return self.places.count()
+
+    @cached_property
+    def above(self) -> list[DataFrame]:
+        """The ancestors of every vertex at distances that are powers of two."""
+        deepest = int(self.places.agg(F.max("depth")).first()[0] or 0)
+        first = self.places.where("parent is not null").select("id", F.col("parent").alias("up"))
+        first = self.look_up(first, "up", self.n, "parents")
+        above = [self.work.write(first, "above_0")[0]]
         for k in range(1, deepest.bit_length()):
-            self.above.append(self._doubled(self.above[-1], k))
+            above.append(self._doubled(above[-1], k))
+        return above
 
     def look_up(self, rows: DataFrame, column: str, n: int, name: str, table: DataFrame | None = None) -> DataFrame:
         """``rows`` with what ``table`` says of their ``column``: ``column_enter`` and ``column_leave`` by default."""
@@ -59,18 +88,18 @@ class TreePaths:
         going = going.select(
             "id",
             F.col("next_up").alias("up"),
-            F.when(F.col("next_up").isNotNull(), F.greatest("heaviest", "next_heaviest")).alias("heaviest"),
             F.col("next_up_enter").alias("up_enter"),
             F.col("next_up_leave").alias("up_leave"),
         )
         none = [F.lit(None).cast(kind).alias(name) for name, kind in above.dtypes if name != "id"]
         return self.work.write(going.unionByName(above.where("up_enter is null").select("id", *none)), f"above_{k}")[0]
 
-    def climb(self, pairs: DataFrame, name: str) -> tuple[list[DataFrame], DataFrame]:
-        """Climb from both ends of ``pairs(weight, lo, hi)`` to just below where they meet.
+    def climb(self, pairs: DataFrame, name: str) -> list[DataFrame]:
+        """Climb from both ends of ``pairs(weight, lo, hi)`` to where they meet.
 
-        Returns the jumps of every distance, each ``id, weight, lo, hi`` with the
-        vertex it started from, and per pair the ``heaviest`` edge on its path.
+        Returns the jumps of every distance, longest first, each ``id, weight, lo, hi``
+        with the vertex it started from.  The last ones cross a single edge, the one
+        below the meeting point.
         """
         pairs, m = self.work.write(pairs.select(*EDGE), f"{name}_pairs", F.count(F.lit(1)).alias("n"))
         both = self.look_up(self.look_up(pairs, "lo", m["n"], f"{name}_lo"), "hi", m["n"], f"{name}_hi")
@@ -79,31 +108,20 @@ class TreePaths:
             for a, b in (("lo", "hi"), ("hi", "lo"))
         ]
         below = F.col("enter").isNotNull() & ~F.coalesce(F.col("other").between(F.col("enter"), F.col("leave")), F.lit(False))
-        kind = self.above[0].schema["heaviest"].dataType if self.above else None
-        climbing = sides[0].unionByName(sides[1]).where(below).select(*EDGE, "at", "other", F.lit(None).cast(kind).alias("heaviest"))
-        climbing, _ = self.work.write(climbing, f"{name}_start")
+        climbing, _ = self.work.write(sides[0].unionByName(sides[1]).where(below).select(*EDGE, "at", "other"), f"{name}_start")
         jumps: list[DataFrame] = []
         passes = F.col("up_enter").isNotNull() & ~F.coalesce(F.col("other").between(F.col("up_enter"), F.col("up_leave")), F.lit(False))
-        for k in [*reversed(range(len(self.above))), None]:  # the last step crosses the edge below the meeting point
-            table = self.above[k or 0].withColumnsRenamed({"heaviest": "passed"})
-            met = self.look_up(climbing, "at", 2 * m["n"], f"{name}_{k}", table)
-            moves = F.lit(True) if k is None else passes
-            met, _ = self.work.write(met.withColumn("moves", moves), f"{name}_step_{k}")
-            jumps.append(met.where("moves").select(F.col("at").alias("id"), *EDGE))
-            climbing = met.select(
-                *EDGE,
-                F.when(F.col("moves"), F.col("up")).otherwise(F.col("at")).alias("at"),
-                "other",
-                F.when(F.col("moves"), F.greatest("heaviest", "passed")).otherwise(F.col("heaviest")).alias("heaviest"),
-            )
-        heaviest = climbing.groupBy(*EDGE).agg(F.max("heaviest").alias("heaviest"))
-        return jumps, heaviest
+        for k in reversed(range(len(self.above))):
+            met = self.look_up(climbing, "at", 2 * m["n"], f"{name}_{k}", self.above[k])
+            met, _ = self.work.write(met.select(*EDGE, "at", "other", F.when(passes, F.col("up")).alias("up")), f"{name}_step_{k}")
+            jumps.append(met.where("up is not null").select(F.col("at").alias("id"), *EDGE))
+            climbing = met.select(*EDGE, F.coalesce("up", "at").alias("at"), "other")
+        return [*jumps, climbing.select(F.col("at").alias("id"), *EDGE)]
 
     def lightest_over(self, pairs: DataFrame, name: str) -> DataFrame:
         """``id, lightest``: the first of the ``pairs``, by weight and ends, whose path crosses the edge above ``id``."""
-        jumps, _ = self.climb(pairs, name)
+        *far, last = self.climb(pairs, name)
         lightest = F.min(F.struct(*EDGE)).alias("lightest")
-        *far, last = jumps
         found = None
         for k, jump in zip(reversed(range(len(far))), far):
             here = jump.groupBy("id").agg(lightest)
@@ -134,6 +152,33 @@ def replacement_edges(paths: TreePaths, forest: DataFrame, others: DataFrame, wo
 
 
 def heaviest_on_paths(paths: TreePaths, pairs: DataFrame) -> DataFrame:
-    """``pairs(lo, hi, weight)`` with ``max_lo, max_hi, max_weight``, the last edge of their path by weight and ends."""
-    _, found = paths.climb(pairs, "paths")
-    return found.select("lo", "hi", "weight", *[F.col(f"heaviest.{name}").alias(f"max_{name}") for name in ("lo", "hi", "weight")])
+    """``pairs(lo, hi, weight)`` with ``max_lo, max_hi, max_weight``, the last edge of their path by weight and ends.
+
+    Both ends of a pair must lie in one tree, and no pair may occur twice.
+    """
+    run, work = paths.run, paths.work
+    between, m = work.write(pairs.select("lo", "hi", "weight"), "between_0", F.count(F.lit(1)).alias("n"))
+    levels: list[DataFrame] = []
+    while m["n"]:
+        r = run.rounds[len(levels)].round
+        chosen = run.work.read(f"pick_r{r}").select("x", F.struct("w", "lo", "hi").alias("edge"))
+        joined = chosen.join(run.work.read(f"label_r{r}").select("x", "p"), "x")
+        joined, _ = work.write(joined, f"joined_{r}")
+        met = between
+        for end in ("lo", "hi"):
+            table = joined.select(F.col("x").alias("id"), F.col("p").alias(f"{end}_in"), F.col("edge").alias(f"{end}_edge"))
+            met = split_lookup(met, end, table, work, f"between_{end}_{r}", m["n"], paths.min_hot)
+        ends = F.least("lo_in", "hi_in").alias("next_lo"), F.greatest("lo_in", "hi_in").alias("next_hi")
+        kept = [c for c in between.columns if c not in ("lo", "hi")]
+        met, _ = work.write(met.select("lo", "hi", *kept, *ends, F.greatest("lo_edge", "hi_edge").alias("edge")), f"met_{r}")
+        levels.append(met)
+        apart = met.where("next_lo != next_hi").select(F.col("next_lo").alias("lo"), F.col("next_hi").alias("hi")).distinct()
+        between, m = work.write(apart, f"between_{r}", F.count(F.lit(1)).alias("n"))
+    if not levels:
+        nothing = [F.lit(None).cast(kind).alias(name) for name, kind in (("max_lo", "long"), ("max_hi", "long"), ("max_weight", "double"))]
+        return between.select("lo", "hi", "weight", *nothing)
+    found = levels.pop()
+    for r in reversed(range(len(levels))):
+        further = found.select(F.col("lo").alias("next_lo"), F.col("hi").alias("next_hi"), F.col("edge").alias("further"))
+        found = levels[r].join(further, ["next_lo", "next_hi"], "left").withColumn("edge", F.greatest("edge", "further")).drop("further")
+    return found.select("lo", "hi", "weight", F.col("edge.lo").alias("max_lo"), F.col("edge.hi").alias("max_hi"), F.col("edge.w").alias("max_weight"))

@@ -8,6 +8,7 @@ import pytest
 
 from spanforest.jobs.forest_structure import bottleneck_paths, forest_replacement_edges
 from spanforest.jobs.stored_graph import undirected_edges
+from spanforest.plans.boruvka import boruvka
 from spanforest.plans.iteration import WorkDir
 from spanforest.plans.tree_paths import TreePaths, heaviest_on_paths, replacement_edges
 
@@ -54,6 +55,21 @@ def test_small_graphs(spark, edges):
     assert len(found) == len(worst) and {tuple(r[:3]): tuple(r[3:]) for r in found} == worst
 
 
+def test_heaviest_edges_come_from_the_rounds_of_the_graph(spark):
+    rng = random.Random(3)
+    edges = {(*pair, float(rng.randrange(9))) for pair in {tuple(sorted(rng.sample(range(40), 2))) for _ in range(120)}}
+    vertices = {v for e in edges for v in e[:2]}
+    forest = kruskal(vertices, edges)
+    schema = "lo bigint, hi bigint, weight double"
+    labels = spark.createDataFrame(sorted(components(vertices, edges).items()), "id bigint, component bigint")
+    work = WorkDir.create(spark)
+    run = boruvka(spark.createDataFrame(sorted(edges), "lo bigint, hi bigint, w double"), work.child("graph"), keep_labels=True)
+    paths = TreePaths(labels, spark.createDataFrame(sorted(forest), schema), work, run=run)
+    found = heaviest_on_paths(paths, spark.createDataFrame(sorted(edges - forest), schema)).collect()
+    assert {tuple(r[:3]): tuple(r[3:]) for r in found} == by_removal(vertices, edges)[1]
+    assert not work.exists("places")  # no path was followed, so nothing had to be rooted
+
+
 def test_stored_graph_with_odd_rows(spark, data_root):
     data = os.path.join(data_root, "odd")
     edges = {(r.lo, r.hi, r.weight) for r in undirected_edges(spark, data).collect()}
