@@ -46,8 +46,8 @@ def rooted_forest(spark: SparkSession, data_dir: str) -> DataFrame:
 def single_linkage_tree(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every merge of single-linkage clustering, from single vertices up to whole components."""
     work = WorkDir.create(spark, prefix="merges")
-    result = spanning_forest(load_graph(spark, data_dir), work, on_invalid=DROP, stored_arcs=False)
-    return merge_tree(result.edges, work)
+    result = spanning_forest(load_graph(spark, data_dir), work, on_invalid=DROP, keep_labels=True, stored_arcs=False)
+    return merge_tree(result.edges, work, run=result.run)
 
 
 def _split_edges(spark: SparkSession, data_dir: str, prefix: str) -> tuple[DataFrame, DataFrame, DataFrame, ForestRun, WorkDir]:

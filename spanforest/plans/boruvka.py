@@ -33,7 +33,9 @@ Only counts reach the driver, through ``DataFrame.observe`` on the writes.
 from __future__ import annotations
 
 import time
+from collections.abc import Callable
 from dataclasses import dataclass, field
+from functools import cached_property, partial
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
@@ -71,9 +73,14 @@ class ForestRun:
 
     forest: DataFrame
     rounds: list[RoundStat] = field(default_factory=list)
-    labels: DataFrame | None = None
     work: WorkDir | None = None
     edges: DataFrame | None = None  # the first round's table, if kept
+    compose: Callable[[], DataFrame | None] | None = None
+
+    @cached_property
+    def labels(self) -> DataFrame | None:
+        """``by, id, root`` for every vertex with an edge, if the rounds' labels were kept."""
+        return self.compose() if self.compose is not None else None
 
 
 def _hot_degree(n_edges: int, min_hot_degree: int) -> int:
@@ -328,8 +335,8 @@ def boruvka(
         rnd += 1
 
     forest = _collect_forest(work, by, [s.round for s in stats], current)
-    labels = _compose_labels(work, by, stats, min_hot_degree) if keep_labels else None
-    return ForestRun(forest=forest, rounds=stats, labels=labels, work=work, edges=first)
+    compose = partial(_compose_labels, work, by, stats, min_hot_degree) if keep_labels else None
+    return ForestRun(forest=forest, rounds=stats, work=work, edges=first, compose=compose)
 
 
 def _collect_forest(

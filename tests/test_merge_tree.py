@@ -5,9 +5,11 @@ import os
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from spanforest.jobs.forest_structure import single_linkage_tree
 from spanforest.jobs.stored_graph import min_spanning_forest
+from spanforest.plans.boruvka import boruvka
 from spanforest.plans.iteration import WorkDir
 from spanforest.plans.merge_tree import merge_tree
 
@@ -42,6 +44,17 @@ def test_halved_blocks_merge_like_one(spark, edges):
     assert len(found) == len(edges) and {tuple(r) for r in found} == one_by_one(edges)
 
 
+def test_merges_come_from_the_rounds_of_the_graph(spark):
+    rng = random.Random(4)
+    edges = [(*pair, float(rng.randrange(30))) for pair in {tuple(sorted(rng.sample(range(300), 2))) for _ in range(700)}]
+    work = WorkDir.create(spark)
+    run = boruvka(spark.createDataFrame(edges, "lo bigint, hi bigint, w double"), work.child("graph"), keep_labels=True)
+    forest = run.forest.select("lo", "hi", F.col("w").alias("weight"))
+    found = merge_tree(forest, work, most=50, min_hot=10, run=run).collect()
+    assert {tuple(r) for r in found} == one_by_one([tuple(r) for r in forest.collect()])
+    assert not work.exists("ranked")  # the edges were not halved again and again
+
+
 def test_stored_graph_with_odd_rows(spark, data_root):
     data = os.path.join(data_root, "odd")
     forest = [(min(r.src, r.dst), max(r.src, r.dst), r.weight) for r in min_spanning_forest(spark, data).collect()]
