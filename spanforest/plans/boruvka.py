@@ -22,7 +22,9 @@ One round, all as DataFrame operations:
    every third step is written, which bounds the plan of the chain.
 4. **Contract.** Both endpoints are relabelled by their root, internal
    edges dropped, and only the lightest edge per label pair kept, so the
-   graph shrinks geometrically.  Hot labels are looked up through a
+   graph shrinks geometrically.  After the first round of a sparse graph few
+   pairs have several edges; they then stay until the second, which saves
+   moving every edge once more.  Hot labels are looked up through a
    broadcast of bounded size and their rows are salted over many shuffle
    partitions.
 5. **Cut lineage.** The next round's edges are written as Parquet.
@@ -33,12 +35,13 @@ Only counts reach the driver, through ``DataFrame.observe`` on the writes.
 from __future__ import annotations
 
 import time
+import uuid
 from collections.abc import Callable
 from dataclasses import dataclass, field
 from functools import cached_property, partial
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spanforest.plans.iteration import WorkDir
@@ -53,6 +56,8 @@ MAX_HOT_LABELS = 1024
 HOT_SALT_BUCKETS = 64
 # Label maps of this many rounds are composed in one plan before a write.
 COMPOSE_WRITE_EVERY = 8
+# With this many label pairs per edge or more, the first round's parallel edges stay.
+SPARSE_PAIRS = 4
 # A self-join step refers to its input twice, so a chain of cached steps
 # doubles the plan each time; writing every third step bounds it.
 WRITE_EVERY_JUMPS = 3
@@ -75,13 +80,21 @@ class ForestRun:
     rounds: list[RoundStat] = field(default_factory=list)
     work: WorkDir | None = None
     edges: DataFrame | None = None  # the first round's table, if kept
-    compose: Callable[[], DataFrame | None] | None = None
+    compose: Callable[..., DataFrame | None] | None = None
 
     @cached_property
     def labels(self) -> DataFrame | None:
         """``by, id, root`` for every vertex with an edge, if the rounds' labels were kept."""
         return self.compose() if self.compose is not None else None
 
+    def light_labels(self, light: Column) -> DataFrame | None:
+        """``by, id, root`` as if the forest had only its ``light`` edges; vertices without one are left out.
+
+        ``light`` is a condition on the weight ``w`` that holds up to some weight.  What
+        a label chose is its lightest way out, so it stays alone if that is too heavy.
+        """
+        return self.compose(light=light)
+
 
 def _hot_degree(n_edges: int, min_hot_degree: int) -> int:
     # Each edge adds 2 to the degree sum, so at most 2|E|/T labels reach T.
@@ -172,12 +185,8 @@ def _jump(parents: DataFrame, by: list[str], hot_keys: DataFrame | None = None)
         *by, F.col("x").alias("p"), F.col("p").alias("pp"), F.col("final").alias("pfinal")
     )
     keys = hot_keys.select(*by, F.col("x").alias("p")) if hot_keys is not None else None
-    return lookup(parents, "p", up, ["pp", "pfinal"], by, keys, salt_cols=("x",)).select(
-        *by,
-        "x",
-        F.when(F.col("final"), F.col("p")).otherwise(F.col("pp")).alias("p"),
-        (F.col("final") | F.col("pfinal")).alias("final"),
-    )
+    moved = lookup(parents.where("not final"), "p", up, ["pp", "pfinal"], by, keys, salt_cols=("x",))
+    return parents.where("final").unionByName(moved.select(*by, "x", F.col("pp").alias("p"), F.col("pfinal").alias("final")))
 
 
 def relabel(
@@ -200,7 +209,7 @@ def relabel(
     return out.drop(column).withColumnRenamed(new, column).select(*edges.columns)
 
 
-def _contract(edges: DataFrame, labels: DataFrame, by: list[str], hot) -> DataFrame:
+def _contract(edges: DataFrame, labels: DataFrame, by: list[str], hot, keep_parallel: bool = False) -> DataFrame:
     if "a" in edges.columns:
         out = relabel(edges, "a", labels, by, hot)
         out = relabel(out, "b", labels, by, hot)
@@ -211,6 +220,8 @@ def _contract(edges: DataFrame, labels: DataFrame, by: list[str], hot) -> DataFr
             keys = hot.select(*by, F.col("x").alias(end)) if hot is not None else None
             out = lookup(out, end, table, [label], by, keys)
     out = out.filter(F.col("a") != F.col("b"))
+    if keep_parallel:
+        return out.select(*by, "a", "b", "w", "lo", "hi")
     return (
         out.groupBy(*by, F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
         .agg(F.min(F.struct("w", "lo", "hi")).alias("m"))
@@ -280,8 +291,10 @@ def boruvka(
             f"pick_r{rnd}",
             F.sum(F.when(F.col("p") != F.col("x"), 1).otherwise(0)).alias("added"),
             F.sum(F.when(F.col("hot"), 1).otherwise(0)).alias("hot"),
+            F.count(F.lit(1)).alias("labels"),
         )
         added, n_hot = int(m["added"] or 0), int(m["hot"] or 0)
+        sparse = (m["labels"] - added) ** 2 // 2 >= SPARSE_PAIRS * n_edges
 
         # Pointer jumping.  Each step is cached rather than written: its
         # lineage reaches back only to this round's written choices, so a lost
@@ -310,7 +323,7 @@ def boruvka(
                 break
         parents = parents.select(*by, "x", "p")
         nxt, m = work.write(
-            _contract(current, parents, by, hot),
+            _contract(current, parents, by, hot, keep_parallel=rnd == 1 and sparse),
             f"edges_r{rnd + 1}",
             F.count(F.lit(1)).alias("n"),
         )
@@ -356,23 +369,30 @@ def _collect_forest(
     return out
 
 
-def _compose_labels(work: WorkDir, by: list[str], stats: list[RoundStat], min_hot: int) -> DataFrame | None:
+def _compose_labels(work: WorkDir, by: list[str], stats: list[RoundStat], min_hot: int, light: Column | None = None) -> DataFrame | None:
     """Map each vertex with an edge to its final root.
 
     Composed from the last round backwards, so the work is the sum of the
     label table sizes, which shrink geometrically.  A root that very many labels
-    joined in one round is looked up apart.
+    joined in one round is looked up apart.  With a condition ``light``, labels move
+    only along choices that meet it.
     """
     if not stats:
         return None
+
+    def moves(r: int) -> DataFrame:
+        step = work.read(f"label_r{r}").select(*by, "x", "p")
+        return step if light is None else step.join(work.read(f"pick_r{r}").where(light).select(*by, "x"), [*by, "x"])
+
+    suffix = "" if light is None else f"_{uuid.uuid4().hex[:8]}"
     rounds, joined = [s.round for s in stats], {s.round: s.edges_added for s in stats}
-    acc = work.read(f"label_r{rounds[-1]}").select(*by, "x", F.col("p").alias("root"))
+    acc = moves(rounds[-1]).withColumnRenamed("p", "root")
     for r in reversed(rounds[:-1]):
-        step = work.read(f"label_r{r}").select(*by, "x", "p")
+        step = moves(r)
         nxt = acc.select(*by, F.col("x").alias("p"), F.col("root"))
         if joined[r] >= min_hot:
             crowded = F.count(F.lit(1)) >= max(min_hot, -(-2 * joined[r] // MAX_HOT_LABELS))
-            hot, _ = work.write(step.groupBy(*by, "p").agg(crowded.alias("hot")).where("hot").drop("hot"), f"hot_roots_r{r}")
+            hot, _ = work.write(step.groupBy(*by, "p").agg(crowded.alias("hot")).where("hot").drop("hot"), f"hot_roots_r{r}{suffix}")
             found = lookup(step, "p", nxt, ["root"], by, hot, salt_cols=("x",))
         else:
             found = step.join(nxt, [*by, "p"], "left")
@@ -380,7 +400,7 @@ def _compose_labels(work: WorkDir, by: list[str], stats: list[RoundStat], min_ho
         # Each step joins the running map once, so the plan grows linearly;
         # writing every few steps keeps it short without a job per round.
         if r % COMPOSE_WRITE_EVERY == 0:
-            acc, _ = work.write(acc, f"compose_r{r}")
+            acc, _ = work.write(acc, f"compose_r{r}{suffix}")
     return acc.select(*by, F.col("x").alias("id"), "root")
 
 

@@ -2,14 +2,18 @@
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from spanforest.jobs import stored_graph as sg
 from spanforest.jobs import text_graphs as tg
 from spanforest.operators.edges import one_way_arcs
-from spanforest.plans.boruvka import _choose
+from spanforest.plans.boruvka import _choose, boruvka
+from spanforest.plans.iteration import WorkDir
 from spanforest.sources import adjacency as adj
 
+from .kruskal import kruskal
+
 
 def plan_of(df):
     return df._jdf.queryExecution().executedPlan().toString()
@@ -77,3 +81,11 @@ def test_one_way_arcs_are_found_in_one_pass(spark):
     found = one_way_arcs(arcs)
     assert sorted(map(tuple, found.collect())) == [(2, 3), (9, 4)]
     assert "Join" not in found._jdf.queryExecution().executedPlan().toString()
+
+
+@pytest.mark.parametrize(("n_pairs", "left"), [(20, 2), (2, 1)])
+def test_parallel_edges_are_merged_after_one_round_only_where_many_are_likely(spark, n_pairs, left):
+    edges = [(2 * i, 2 * i + 1, 1.0) for i in range(n_pairs)] + [(0, 2, 5.0), (1, 3, 4.0)]
+    run = boruvka(spark.createDataFrame(edges, "lo bigint, hi bigint, w double"), WorkDir.create(spark))
+    assert run.rounds[0].edges_left == left
+    assert {(r.lo, r.hi, r.w) for r in run.forest.collect()} == kruskal(range(2 * n_pairs), edges)
