@@ -89,3 +89,8 @@ def test_parallel_edges_are_merged_after_one_round_only_where_many_are_likely(sp
     run = boruvka(spark.createDataFrame(edges, "lo bigint, hi bigint, w double"), WorkDir.create(spark))
     assert run.rounds[0].edges_left == left
     assert {(r.lo, r.hi, r.w) for r in run.forest.collect()} == kruskal(range(2 * n_pairs), edges)
+
+
+def test_arcs_and_placeholder_loops_come_from_one_reading(spark, data_root):
+    parsed = adj.parse_lines(tg.load_lines(spark, os.path.join(data_root, "sf0.001")))
+    assert "Union" not in plan_of(adj.all_arcs(parsed))
