@@ -1,7 +1,9 @@
 """Independent checks of a spanning forest.
 
 * **Acyclic:** a forest has exactly ``vertices - components`` edges.
-* **Spanning:** its components equal the graph's components.
+* **Spanning:** its components equal the graph's components.  If all its edges are
+  the graph's, no edge of the graph may lead from one of them to another, which the
+  walk below shows.  Otherwise the graph's components are found for comparison.
 * **Minimal:** by the cycle property, no non-forest edge may be lighter
   than the heaviest forest edge on the forest path between its ends.
 
@@ -24,6 +26,28 @@ from spanforest.plans.components import connected_components, smallest_member_la
 from spanforest.plans.iteration import WorkDir
 
 
+def _outside(edges: DataFrame, forest: DataFrame, work: WorkDir, by: list[str]) -> tuple[DataFrame, int, int]:
+    """Edges outside the forest, ready to walk, how many forest edges the graph lacks, and how many rows there are."""
+    chosen = forest.select(*by, "lo", "hi", F.lit(True).alias("chosen")).distinct()
+    pairs = edges.select(*by, "lo", "hi", "weight", F.lit(True).alias("known")).join(chosen, [*by, "lo", "hi"], "full_outer")
+    pairs, m = work.write(
+        pairs.where("known is null or chosen is null"),
+        "outside",
+        F.count("chosen").alias("foreign"),
+        F.count("known").alias("outside"),
+    )
+    nothing = F.lit(None).cast("double").alias("m")
+    queries = pairs.where("known").select(*by, "weight", F.col("lo").alias("u"), F.col("hi").alias("v"), nothing)
+    return queries, m["foreign"], m["outside"]
+
+
+def _mismatches(ids: DataFrame, edges: DataFrame, forest_labels: DataFrame, work: WorkDir, by: list[str]) -> DataFrame:
+    """Vertices whose component in the graph is not the one in the forest."""
+    links = edges.select(*by, F.col("lo").alias("src"), F.col("hi").alias("dst"))
+    graph_labels = connected_components(ids, links, work, by=by).withColumnRenamed("component", "g")
+    return forest_labels.join(graph_labels, [*by, "id"]).where(F.col("component") != F.col("g"))
+
+
 def cross_check(
     vertex_ids: DataFrame, edges: DataFrame, forest: DataFrame, work: WorkDir
 ) -> DataFrame:
@@ -42,20 +66,7 @@ def cross_check(
     n_components = forest_labels.select("component").distinct().count()
     is_acyclic = n_forest == n_vertices - n_components
 
-    graph_labels = connected_components(
-        ids, edges.select(F.col("lo").alias("src"), F.col("hi").alias("dst")), work
-    )
-    mismatched = (
-        forest_labels.join(graph_labels.withColumnRenamed("component", "g"), "id")
-        .where(F.col("component") != F.col("g"))
-        .limit(1)
-        .count()
-    )
-    spans = mismatched == 0
-
-    queries = edges.join(forest.select("lo", "hi"), ["lo", "hi"], "left_anti").select(
-        "weight", F.col("lo").alias("u"), F.col("hi").alias("v"), F.lit(None).cast("double").alias("m")
-    )
+    queries, n_foreign, n_apart = _outside(edges, forest, fwork, [])
     violations = 0
     for stat in run.rounds:
         r = stat.round
@@ -78,10 +89,15 @@ def cross_check(
             queries,
             f"queries_r{r}",
             F.sum(F.when((F.col("u") == F.col("v")) & (F.col("weight") < F.col("m")), 1).otherwise(0)).alias("bad"),
+            F.sum(F.when(F.col("u") != F.col("v"), 1).otherwise(0)).alias("apart"),
         )
         violations += int(m["bad"] or 0)
+        n_apart = int(m["apart"] or 0)
         queries = queries.where(F.col("u") != F.col("v"))
     is_minimal = violations == 0
+    spans = n_apart == 0
+    if n_foreign:
+        spans = not _mismatches(ids, edges, forest_labels, work, []).limit(1).count()
     return spark.createDataFrame(
         [(n_forest, n_components, is_acyclic, spans, is_minimal)],
         "n_forest_edges bigint, n_components bigint, is_acyclic boolean, spans boolean, is_minimal boolean",
@@ -104,22 +120,11 @@ def cross_check_by(
     fwork = work.child("check-forests")
     run = boruvka(forest.select(*by, "lo", "hi", F.col("weight").alias("w")), fwork, by=by, keep_labels=True)
     forest_labels = smallest_member_labels(ids, run.labels, fwork, by)
-    graph_labels = connected_components(
-        ids, edges.select(*by, F.col("lo").alias("src"), F.col("hi").alias("dst")), work, by=by
-    )
     sizes = forest_labels.groupBy(*by).agg(
         F.count(F.lit(1)).alias("n_vertices"), F.count_distinct("component").alias("n_components")
     )
     n_forest = forest.groupBy(*by).agg(F.count(F.lit(1)).alias("n_forest_edges"))
-    mismatched = (
-        forest_labels.join(graph_labels.withColumnRenamed("component", "g"), [*by, "id"])
-        .groupBy(*by)
-        .agg(F.sum(F.when(F.col("component") != F.col("g"), 1).otherwise(0)).alias("n_mismatched"))
-    )
-
-    queries = edges.join(forest.select(*by, "lo", "hi"), [*by, "lo", "hi"], "left_anti").select(
-        *by, "weight", F.col("lo").alias("u"), F.col("hi").alias("v"), F.lit(None).cast("double").alias("m")
-    )
+    queries, n_foreign, _ = _outside(edges, forest, fwork, by)
     bad = []
     for stat in run.rounds:
         r = stat.round
@@ -142,6 +147,8 @@ def cross_check_by(
         queries, _ = fwork.write(queries, f"queries_r{r}")
         bad.append(queries.where((F.col("u") == F.col("v")) & (F.col("weight") < F.col("m"))).select(*by))
         queries = queries.where(F.col("u") != F.col("v"))
+    apart = _mismatches(ids, edges, forest_labels, work, by) if n_foreign else queries
+    mismatched = apart.groupBy(*by).agg(F.count(F.lit(1)).alias("n_mismatched"))
     spark = vertex_ids.sparkSession
     violations = bad[0] if bad else spark.createDataFrame([], ids.select(*by).schema)
     for part in bad[1:]:

@@ -1,7 +1,9 @@
 """The keyed forest check on small hand-made graphs, one fault per key."""
 
+import pytest
+
 from spanforest.plans.iteration import WorkDir
-from spanforest.plans.verify import cross_check_by
+from spanforest.plans.verify import cross_check, cross_check_by
 
 # A square 1-2-3-4 with weights 1, 2, 3 on the path and 4 on the closing edge.
 SQUARE = [(1, 2, 1.0), (2, 3, 2.0), (3, 4, 3.0), (1, 4, 4.0)]
@@ -35,3 +37,23 @@ def test_cross_check_by_flags_each_fault(spark):
     assert got[3]["is_acyclic"] and not got[3]["spans"] and got[3]["n_components"] == 2
     assert not got[4]["is_acyclic"]
     assert got[5] == dict(graph=5, n_forest_edges=0, n_components=1, is_acyclic=True, spans=True, is_minimal=True)
+
+
+@pytest.mark.parametrize(
+    ("forest", "spans", "searched"),
+    [
+        pytest.param(FORESTS[1] + [(5, 6, 1.0)], True, False, id="spans"),
+        pytest.param(FORESTS[3] + [(5, 6, 1.0)], False, False, id="a vertex apart"),
+        pytest.param(FORESTS[1] + [(5, 6, 1.0), (4, 5, 1.0)], False, True, id="an edge that the graph lacks"),
+    ],
+)
+def test_graph_components_are_searched_only_for_foreign_edges(spark, forest, spans, searched):
+    schema = "lo bigint, hi bigint, weight double"
+    work = WorkDir.create(spark, prefix="check-test")
+    ids = spark.createDataFrame([(v,) for v in range(1, 8)], "id bigint")
+    row = cross_check(ids, spark.createDataFrame(SQUARE + [(5, 6, 1.0)], schema), spark.createDataFrame(forest, schema), work).first()
+    assert row.spans == spans and row.is_acyclic
+    assert work.exists("components") == searched
+    keyed = [spark.createDataFrame([(1, *e) for e in edges], f"graph bigint, {schema}") for edges in (SQUARE + [(5, 6, 1.0)], forest)]
+    by_graph = cross_check_by(ids.selectExpr("1L AS graph", "id"), *keyed, WorkDir.create(spark, prefix="check-test"), ["graph"])
+    assert tuple(by_graph.first())[1:] == tuple(row)
