@@ -265,15 +265,11 @@ def single_linkage_clusters(spark: SparkSession, data_dir: str, k: int = 10) ->
     """Single-linkage clusters: the forest with its ``k - 1`` heaviest edges cut.
 
     Every vertex is labelled with the smallest id of its cluster.  The cut
-    edges are the top of ``heaviest_forest_edges`` (a bounded set, joined by
-    broadcast); the clusters are the components of the remaining forest.
+    edges are the top of ``heaviest_forest_edges``; the clusters are the
+    components of the remaining forest.
     """
-    graph, result, work = _forest(spark, data_dir, stored_arcs=False)
-    edges = result.edges.select("lo", "hi", "weight")
-    cut = edges.orderBy(F.col("weight").desc(), "lo", "hi").limit(max(k - 1, 0)).select("lo", "hi")
-    kept = edges.join(F.broadcast(cut), ["lo", "hi"], "left_anti")
-    links = kept.select(F.col("lo").alias("src"), F.col("hi").alias("dst"))
-    labels = label_components(graph.vertex_ids(), links, work)
+    graph, result, work = _forest(spark, data_dir, keep_labels=True, stored_arcs=False)
+    labels = forest_plans.clusters_without(graph, result, work, max(k - 1, 0))
     return labels.select("id", F.col("component").alias("cluster"))
 
 

@@ -15,14 +15,15 @@ from __future__ import annotations
 import time
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spanforest.graph import EDGE_ID, Graph
+from spanforest.graph import EDGE_ID, Graph, vertex_ids_of
 from spanforest.operators.edges import lightest_arcs, lightest_weights, whole_arcs
+from spanforest.operators.skew import hot_keys, split_lookup
 from spanforest.operators.validate import RAISE, valid_arcs
 from spanforest.plans.boruvka import MIN_HOT_DEGREE, ForestRun, RoundStat, boruvka, lookup
-from spanforest.plans.components import smallest_member_labels
+from spanforest.plans.components import connected_components, smallest_member_labels
 from spanforest.plans.iteration import WorkDir
 
 
@@ -116,10 +117,49 @@ def component_labels(graph: Graph, result: ForestResult, work: WorkDir) -> DataF
     return smallest_member_labels(graph.vertex_ids(), result.run.labels, work, [])
 
 
+def light_clusters(graph: Graph, result: ForestResult, work: WorkDir, light: Column) -> DataFrame:
+    """``id, component`` for every vertex when only forest edges whose weight ``w`` is ``light`` link (requires ``keep_labels``).
+
+    The condition must hold up to some weight.  The forest's own rounds tell the
+    clusters, so no edge is followed again.
+    """
+    labels = result.run.light_labels(light) if result.rounds else None
+    return smallest_member_labels(graph.vertex_ids(), labels, work, [], name="light_clusters")
+
+
+def clusters_without(graph: Graph, result: ForestResult, work: WorkDir, k: int, min_hot: int = MIN_HOT_DEGREE) -> DataFrame:
+    """``id, component`` for every vertex once the ``k`` last edges by ``(weight desc, lo, hi)`` are cut (requires ``keep_labels``).
+
+    Edges as heavy as the lightest one cut may stay.  They link the clusters of all
+    lighter edges.
+    """
+    edges = result.edges.select("lo", "hi", "weight")
+    cut = edges.orderBy(F.col("weight").desc(), "lo", "hi").limit(k)
+    cut, m = work.write(cut, "cut_edges", F.min("weight").alias("lightest"))
+    if m["lightest"] is None:
+        return component_labels(graph, result, work)
+    limit = F.lit(m["lightest"])
+    clusters = light_clusters(graph, result, work, F.col("w") < limit)
+    tied = edges.where(F.col("weight") == limit).join(F.broadcast(cut), ["lo", "hi"], "left_anti").select("lo", "hi")
+    tied, m = work.write(tied, "tied_edges", F.count(F.lit(1)).alias("n"))
+    if not m["n"]:
+        return clusters
+    for end in ("lo", "hi"):
+        tied = split_lookup(tied, end, clusters.select("id", F.col("component").alias(f"{end}_in")), work, f"tied_{end}", m["n"], min_hot)
+    links, _ = work.write(tied.select(F.col("lo_in").alias("src"), F.col("hi_in").alias("dst")), "tied_clusters")
+    joined = connected_components(vertex_ids_of(links), links, work.child("tied"), min_hot_degree=min_hot)
+    joined = joined.select("id", F.col("component").alias("joint"))
+    if m["n"] <= min_hot:
+        found = clusters.join(F.broadcast(joined.withColumnRenamed("id", "component")), "component", "left")
+    else:
+        every = clusters.where("id = component").select("id").join(joined, "id", "left")
+        found = split_lookup(clusters.withColumnRenamed("id", "vertex"), "component", every, work, "joined", result.n_vertices, min_hot)
+        found = found.withColumnRenamed("vertex", "id")
+    return found.select("id", F.coalesce("joint", "component").alias("component"))
+
+
 def forest_per_component(graph: Graph, result: ForestResult, work: WorkDir) -> DataFrame:
     """Vertex count, forest edge count and forest weight per component."""
-    from spanforest.operators.skew import hot_keys
-
     labels = component_labels(graph, result, work)
     sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("n_vertices"))
     forest = result.edges.select("lo", "hi", "weight")
