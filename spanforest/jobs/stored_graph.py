@@ -279,14 +279,11 @@ def threshold_clusters(spark: SparkSession, data_dir: str, max_weight: float = 1
     Two vertices share a cluster when a path of arcs no heavier than
     ``max_weight`` joins them.  By the cut property these are the
     components of the forest with its edges above the threshold removed,
-    so the work after the forest is one component pass over at most
-    ``|V| - 1`` edges.  Every vertex is labelled with the smallest id of its
-    cluster.
+    which the forest's own rounds tell.  Every vertex is labelled with the
+    smallest id of its cluster.
     """
-    graph, result, work = _forest(spark, data_dir, stored_arcs=False)
-    kept = result.edges.where(F.col("weight") <= F.lit(float(max_weight)))
-    links = kept.select(F.col("lo").alias("src"), F.col("hi").alias("dst"))
-    labels = label_components(graph.vertex_ids(), links, work)
+    graph, result, work = _forest(spark, data_dir, keep_labels=True, stored_arcs=False)
+    labels = forest_plans.light_clusters(graph, result, work, F.col("w") <= F.lit(float(max_weight)))
     return labels.select("id", F.col("component").alias("cluster"))
 
 
