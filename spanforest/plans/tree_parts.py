@@ -115,7 +115,9 @@ def root_in_parts(
 ) -> DataFrame:
     """What ``root_forest`` returns, with the forest cut into ``parts`` (``id, part``) as by ``tree_parts``.
 
-    ``enter`` and ``leave`` leave out two numbers per tree.
+    ``enter`` and ``leave`` leave out two numbers per tree.  The table ``hanging_parts`` in
+    ``work`` tells of every part but the topmost ones which part is ``above``, how many are
+    (``level``), and at which vertex, its ``entrance``, it hangs there.
     """
     if parts is None:
         return root_forest(forest, roots, work)
@@ -131,15 +133,15 @@ def root_in_parts(
     starts = parts.join(roots.select("id"), "id")
     links = across.select(F.col("a").alias("lo"), F.col("b").alias("hi"), F.lit(0.0).alias("weight"))
     tree = root_forest(links, starts.select(F.col("part").alias("id")), work.child("between"))
-    tree = tree.select(F.col("id").alias("part"), F.col("parent").alias("above"), "enter", "leave").join(sizes, "part")
+    tree = tree.select(F.col("id").alias("part"), F.col("parent").alias("above"), F.col("depth").alias("level"), "enter", "leave").join(sizes, "part")
     tree, _ = work.write(tree, "part_tree")
-    counted = _along(tree, {"so_far": F.col("n")}, work, "vertices_below", 0).groupBy("part", "above", "enter", "leave", "n").agg(
+    counted = _along(tree, {"so_far": F.col("n")}, work, "vertices_below", 0).groupBy("part", "above", "level", "enter", "leave", "n").agg(
         (F.max("so_far") - F.min("so_far")).alias("more")
     )
     joint = [F.least("part", "above").alias("a"), F.greatest("part", "above").alias("b")]
     child_is_lo = F.col("lo_part") == F.col("part")
-    hanging = counted.select("part", "above", "enter", "leave", (F.col("n") + F.col("more")).alias("below"), *joint).join(across, ["a", "b"]).select(
-        "part", "above", "enter", "leave", "below", "weight",
+    hanging = counted.select("part", "above", "level", "enter", "leave", (F.col("n") + F.col("more")).alias("below"), *joint).join(across, ["a", "b"]).select(
+        "part", "above", "level", "enter", "leave", "below", "weight",
         F.when(child_is_lo, F.col("lo")).otherwise(F.col("hi")).alias("entrance"),
         F.when(child_is_lo, F.col("hi")).otherwise(F.col("lo")).alias("joint"),
     )

@@ -55,6 +55,29 @@ def test_small_graphs(spark, edges):
     assert len(found) == len(worst) and {tuple(r[:3]): tuple(r[3:]) for r in found} == worst
 
 
+def test_paths_through_many_small_parts(spark):
+    rng = random.Random(8)
+    tree = {(rng.randrange(max(0, i - 9), i), i, float(rng.randrange(5))) for i in range(1, 150)}
+    tree |= {(i + 1000, i + 1001, 1.0) for i in range(60)} | {(7, i, 0.0) for i in range(200, 230)}
+    taken = {e[:2] for e in tree}
+    pairs = {tuple(sorted(rng.sample(range(150), 2))) for _ in range(60)} | {(1003, 1040), (1020, 1059), (7, 1000), (203, 220), (9, 207)}
+    edges = tree | {(*pair, float(rng.randrange(5, 8))) for pair in pairs - taken}
+    vertices = {v + 2**53 for e in edges for v in e[:2]}
+    edges = {(lo + 2**53, hi + 2**53, w) for lo, hi, w in edges}
+    forest = kruskal(vertices, edges)
+    schema = "lo bigint, hi bigint, weight double"
+    labels = spark.createDataFrame(sorted(components(vertices, edges).items()), "id bigint, component bigint")
+    others = spark.createDataFrame(sorted(edges - forest), schema)
+    want = by_removal(vertices, edges)[0]
+    for most in (12, 40):
+        work = WorkDir.create(spark)
+        forest_rows = spark.createDataFrame(sorted(forest), schema)
+        paths = TreePaths(labels, forest_rows, work, min_hot=10, most=most)
+        found = replacement_edges(paths, forest_rows, others, work).collect()
+        assert len(found) == len(forest) and {tuple(r[:3]): tuple(r[3:]) for r in found} == want
+        assert 0 < paths.part_places.count() < 0.6 * len(forest)  # only these edges are climbed
+
+
 def test_heaviest_edges_come_from_the_rounds_of_the_graph(spark):
     rng = random.Random(3)
     edges = {(*pair, float(rng.randrange(9))) for pair in {tuple(sorted(rng.sample(range(40), 2))) for _ in range(120)}}
