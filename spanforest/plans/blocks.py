@@ -17,6 +17,8 @@ Step 3 needs the furthest neighbours of every subtree (see ``range_extremes``).
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,24 +28,36 @@ from spanforest.plans.components import connected_components
 from spanforest.plans.iteration import WorkDir
 from spanforest.plans.tree_parts import root_in_parts
 
-# Ranges of the highest levels are asked for most.  There are fewer than 4 * 2^16 of them.
-BROADCAST_LEVELS = 16
+STRETCH_LEVELS = 17  # a task looks at 2^17 positions in one go
 
+EXTREMES = "id bigint, low bigint, high bigint"
 
-def range_extremes(values: DataFrame, spans: DataFrame, last: int, broadcast_levels: int = BROADCAST_LEVELS) -> DataFrame:
-    """``id, low, high``: the extremes of ``values(at, low, high)`` from ``enter`` to ``leave`` of each span.
 
-    ``values`` has one row per ``at``, from 0 to ``last``; spans without values give no
-    row.  Positions are grouped in ranges of 1, 2, 4, ... of them.  Any span consists of
-    at most two ranges of each length.  A range of ``2^k`` positions is asked for by at
-    most ``2^(k+1)`` spans if spans begin at different positions and end at different
-    ones, so only the longest ranges are asked for very often; these are broadcast.
+def _within_stretch(values: pd.DataFrame, spans: pd.DataFrame) -> pd.DataFrame:
+    """Extremes of all spans in one stretch of positions.
+
+    A span of any length is covered by two ranges, with a length that is a power of two.
     """
-    levels = last.bit_length()
-    top = max(levels - broadcast_levels, 0)
+    values = values.sort_values("at")
+    low, high = values["low"].to_numpy(), values["high"].to_numpy()
+    begin = np.searchsorted(values["at"], spans["enter"])
+    end = np.searchsorted(values["at"], spans["leave"], side="right")
+    filled = begin < end
+    ids, begin, end = spans["id"].to_numpy()[filled], begin[filled], end[filled]
+    levels = np.frexp(end - begin)[1] - 1
+    lows, highs = np.empty(len(ids), "int64"), np.empty(len(ids), "int64")
+    for level in range(levels.max(initial=-1) + 1):
+        length, here = 1 << level, levels == level
+        lows[here] = np.minimum(low[begin[here]], low[end[here] - length])
+        highs[here] = np.maximum(high[begin[here]], high[end[here] - length])
+        low, high = np.minimum(low[:-length], low[length:]), np.maximum(high[:-length], high[length:])
+    return pd.DataFrame({"id": ids, "low": lows, "high": highs})
+
+
+def _over_stretches(values: DataFrame, spans: DataFrame, last: int) -> DataFrame:
+    """``range_extremes`` over few positions and for few spans: by ranges of 1, 2, 4, ... positions, which are broadcast."""
     ranges = (
-        values.repartitionByRange("at")
-        .select(F.explode(F.sequence(F.lit(0), F.lit(levels))).alias("level"), "at", "low", "high")
+        values.select(F.explode(F.sequence(F.lit(0), F.lit(last.bit_length()))).alias("level"), "at", "low", "high")
         .groupBy("level", F.expr("shiftright(at, level)").alias("range"))
         .agg(F.min("low").alias("low"), F.max("high").alias("high"))
     )
@@ -56,9 +70,27 @@ def range_extremes(values: DataFrame, spans: DataFrame, last: int, broadcast_lev
     )
     ends = F.array(F.when(F.col("first") % 2 == 1, F.col("first")), F.when(F.col("stop") % 2 == 1, F.col("stop") - 1))
     pieces = inner.where("first < stop").select("id", "level", F.explode(ends).alias("range")).where("range is not null")
-    short = pieces.where(F.col("level") < top).join(ranges.where(F.col("level") < top), ["level", "range"])
-    long = pieces.where(F.col("level") >= top).join(F.broadcast(ranges.where(F.col("level") >= top)), ["level", "range"])
-    return short.unionByName(long).groupBy("id").agg(F.min("low").alias("low"), F.max("high").alias("high"))
+    return pieces.join(F.broadcast(ranges), ["level", "range"]).select("id", "low", "high")
+
+
+def range_extremes(values: DataFrame, spans: DataFrame, last: int, levels: int = STRETCH_LEVELS) -> DataFrame:
+    """``id, low, high``: the extremes of ``values(at, low, high)`` from ``enter`` to ``leave`` of each span.
+
+    ``values`` has one row per ``at``, from 0 to ``last``; spans without values give no
+    row.  The positions are cut into stretches of ``2^levels``.  One task finds the extremes
+    of all spans in a stretch.  A span that leaves its first stretch is looked up in the
+    last one, too, and takes the stretches between them as a whole.
+    """
+    stretch = {side: F.shiftright(side, levels) for side in ("at", "enter", "leave")}
+    ends = spans.select("id", "enter", "leave", F.explode(F.array_distinct(F.array(stretch["enter"], stretch["leave"]))).alias("stretch"))
+    begins = F.shiftleft("stretch", levels)
+    ends = ends.select("stretch", "id", F.greatest("enter", begins).alias("enter"), F.least("leave", begins + (1 << levels) - 1).alias("leave"))
+    found = values.withColumn("stretch", stretch["at"]).groupBy("stretch").cogroup(ends.groupBy("stretch")).applyInPandas(_within_stretch, EXTREMES)
+    if last >> levels > 1:
+        whole = values.groupBy(stretch["at"].alias("at")).agg(F.min("low").alias("low"), F.max("high").alias("high"))
+        between = spans.select("id", (stretch["enter"] + 1).alias("enter"), (stretch["leave"] - 1).alias("leave")).where("enter <= leave")
+        found = found.unionByName(_over_stretches(whole, between, last >> levels))
+    return found.groupBy("id").agg(F.min("low").alias("low"), F.max("high").alias("high"))
 
 
 def biconnected_blocks(
@@ -98,6 +130,7 @@ def biconnected_blocks(
 
     seen = [others.select(F.col(f"{a}_enter").alias("at"), F.col(f"{b}_enter").alias("to")) for a, b in (("lo", "hi"), ("hi", "lo"))]
     reach = seen[0].unionByName(seen[1]).groupBy("at").agg(F.min("to").alias("low"), F.max("to").alias("high"))
+    reach, _ = work.write(reach, "neighbours")
     reach, _ = work.write(range_extremes(reach, below, last), "reach")
     inner = placed(below.join(reach, "id").select("id", "parent", "low", "high"), "parent", n)
     upward = inner.where("parent_enter > 0 and (low < parent_enter or high > parent_leave)").select(

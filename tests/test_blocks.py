@@ -116,6 +116,19 @@ def test_extremes_of_ranges(spark):
         assert {r.id: (r.low, r.high) for r in rows} == want and len(rows) == len(want)
 
 
+def test_extremes_of_nested_ranges_over_many_stretches(spark):
+    values = {at: (at * 37 % 101, at * 53 % 103) for at in range(0, 130, 3)}
+    spans = [(i, i, 129 - i) for i in range(65)] + [(100 + i, 16 * i, 16 * i + 15) for i in range(8)]
+    table = spark.createDataFrame([(at, *v) for at, v in values.items()], "at bigint, low bigint, high bigint")
+    asked = spark.createDataFrame(spans, "id bigint, enter bigint, leave bigint")
+    inside = {i: [v for at, v in values.items() if a <= at <= b] for i, a, b in spans}
+    want = {i: (min(v[0] for v in found), max(v[1] for v in found)) for i, found in inside.items() if found}
+    assert {r.id: (r.low, r.high) for r in range_extremes(table, asked, 129, levels=4).collect()} == want
+    # A position is not repeated for every length of range that it lies in.
+    plan = range_extremes(table, asked, 129)._jdf.queryExecution().optimizedPlan().toString()
+    assert "sequence(" not in plan
+
+
 def test_stored_graph_with_odd_rows(spark, data_root):
     data = os.path.join(data_root, "odd")
     nodes, arcs = load_tables(spark, data)
